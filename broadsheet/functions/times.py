@@ -40,10 +40,12 @@ def iso_date(time: str) -> str:
 def lenient_time(text: str) -> str:
     """A plausible time read from ISO text, epoch seconds or epoch milliseconds, else null."""
     number = f"try_cast({text} AS bigint)"
+    # Spark reads an offset only after seconds, which ISO text may leave out.
+    with_seconds = f"overlay({text} PLACING ':00' FROM 17 FOR 0)"
+    iso = f"coalesce(try_cast({text} AS timestamp), try_cast({with_seconds} AS timestamp))"
     low, high = int(_EARLIEST.timestamp()), int(_TOO_LATE.timestamp())
     return f"""
-        CASE WHEN {text} RLIKE r'{_ISO_DATE_TIME}'
-             THEN {if_plausible(f"try_cast({text} AS timestamp)")}
+        CASE WHEN {text} RLIKE r'{_ISO_DATE_TIME}' THEN {if_plausible(iso)}
              WHEN NOT {text} RLIKE r'^[+-]?\\d+\\z' THEN NULL
              WHEN {number} >= {low} AND {number} < {high} THEN timestamp_seconds({number})
              WHEN {number} >= {_FIRST_MILLISECOND_EPOCH} AND {number} < {high * 1000}

@@ -1,5 +1,6 @@
 """Apply a hybrid model to tables of users and articles."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -7,12 +8,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from broadsheet.functions.matrices import as_column, as_matrix
+from broadsheet.functions.matrices import as_column, as_matrix, packed, unpacked
 from broadsheet.model.network import LAYERS, Network
 from broadsheet.session import materialise
 from broadsheet.settings import EMBEDDING_SIZE, VOCABULARY_SIZE
 from broadsheet.sources.tables import SCHEMAS, read_table
 
+_ARTICLE_INPUTS = EMBEDDING_SIZE + VOCABULARY_SIZE
+
+
+def input_matrix(embedding: pa.Array, article_inputs: pa.Array) -> np.ndarray:
+    """The 132 network inputs of a batch of rows from `HybridModel.with_inputs`."""
+    sides = as_matrix(embedding, EMBEDDING_SIZE), unpacked(article_inputs, _ARTICLE_INPUTS)
+    return np.hstack(sides)
+
 
 def network_from_layers(layers: DataFrame) -> Network:
     """Read a network from its table of five layers, weights in row-major order."""
@@ -68,15 +77,21 @@ class HybridModel:
         """Add the `embedding` of each row's user."""
         return _with_embedding(rows, self.user_vectors, "user_id", "embedding")
 
-    def with_inputs(self, pairs: DataFrame) -> DataFrame:
-        """Replace the `content` of pairs by all 132 network `inputs`, as training needs them."""
-        both = _with_embedding(
-            self.with_user_embedding(pairs), self.article_vectors, "page", "_article"
-        )
-        return both.selectExpr(
-            "* EXCEPT (embedding, _article, content)",
-            "concat(embedding, _article, content) AS inputs",
-        )
+    def _with_article_side(self, articles: DataFrame, name: str, encode: Callable) -> DataFrame:
+        embedded = _with_embedding(articles, self.article_vectors, "page", "_article")
+        encoded = embedded.withColumn(name, encode(F.concat("_article", "content")))
+        return encoded.drop("_article", "content")
+
+    def with_inputs(self, pairs: DataFrame, articles: DataFrame) -> DataFrame:
+        """Add what `input_matrix` reads to the pairs whose page is among `articles`."""
+
+        @F.arrow_udf("binary")
+        def article_inputs(inputs: pa.Array) -> pa.Array:
+            return packed(as_matrix(inputs, _ARTICLE_INPUTS))
+
+        contents = articles.select("page", "content")
+        sides = materialise(self._with_article_side(contents, "article_inputs", article_inputs))
+        return self.with_user_embedding(pairs).join(sides, "page")
 
     def with_article_part(self, articles: DataFrame) -> DataFrame:
         """Replace `content` by `article_part`: most of the network's work, done once per page."""
@@ -84,12 +99,9 @@ class HybridModel:
 
         @F.arrow_udf("array<double>")
         def article_part(inputs: pa.Array) -> pa.Array:
-            matrix = as_matrix(inputs, EMBEDDING_SIZE + VOCABULARY_SIZE)
-            return as_column(network.article_part(matrix))
+            return as_column(network.article_part(as_matrix(inputs, _ARTICLE_INPUTS)))
 
-        embedded = _with_embedding(articles, self.article_vectors, "page", "_article")
-        parts = embedded.withColumn("article_part", article_part(F.concat("_article", "content")))
-        return parts.drop("_article", "content")
+        return self._with_article_side(articles, "article_part", article_part)
 
     def with_model_score(self, pairs: DataFrame) -> DataFrame:
         """Replace the `embedding` and `article_part` of pairs by their `model_score`."""

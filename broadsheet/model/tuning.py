@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from broadsheet.functions.matrices import as_column, as_matrix
 from broadsheet.model.network import (
-    INPUT_SIZE,
     N_PARAMETERS,
     Adam,
     Network,
@@ -21,6 +20,7 @@ from broadsheet.model.network import (
     log_loss_sum,
     sigmoid,
 )
+from broadsheet.model.scoring import input_matrix
 from broadsheet.operators.blocks import summed
 from broadsheet.session import materialise
 
@@ -45,7 +45,7 @@ class Progress:
 
     @classmethod
     def start(cls, examples: DataFrame, network: Network) -> "Progress":
-        """Step 0: measure `network` on the examples (inputs, label)."""
+        """Step 0: measure `network` on labelled examples with their inputs."""
         return cls._measured(examples, network, Adam(), [])
 
     def advanced(self, examples: DataFrame) -> "Progress":
@@ -58,8 +58,8 @@ class Progress:
     def _measured(cls, examples: DataFrame, network: Network, adam: Adam, earlier: list):
         def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
             for batch in batches:
-                inputs, labels = as_matrix(batch["inputs"]), np.asarray(batch["label"])
-                loss, gradient, _ = network.gradients(inputs, labels)
+                inputs = input_matrix(batch["embedding"], batch["article_inputs"])
+                loss, gradient, _ = network.gradients(inputs, np.asarray(batch["label"]))
                 yield np.append(gradient, [loss, batch.num_rows])
 
         sums = summed(examples, terms, N_PARAMETERS + 2)
@@ -102,11 +102,12 @@ def refit_last_layer(examples: DataFrame, network: Network, error: float = 1e-6)
     """
 
     @F.arrow_udf("array<double>")
-    def features(inputs: pa.Array) -> pa.Array:
-        hidden = network.features(network.first_sums(as_matrix(inputs, INPUT_SIZE)))
+    def features(embedding: pa.Array, article_inputs: pa.Array) -> pa.Array:
+        hidden = network.features(network.first_sums(input_matrix(embedding, article_inputs)))
         return as_column(np.column_stack([hidden, np.ones(len(hidden))]))
 
-    rows = materialise(examples.select("label", features("inputs").alias("features")))
+    described = examples.withColumn("features", features("embedding", "article_inputs"))
+    rows = materialise(described.select("label", "features"))
     values = np.zeros(len(network.layers["dense_3"][0]) + 1)
     step, lowest = np.zeros_like(values), np.inf
     for _ in range(_MAX_NEWTON_PASSES):

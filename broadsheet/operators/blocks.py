@@ -11,6 +11,8 @@ from broadsheet.session import materialise, task_slots
 
 TILE_ROWS = 4096
 
+_TILE = ["bucket", "down", "across"]
+
 
 def summed(
     rows: DataFrame,
@@ -61,7 +63,6 @@ def in_tiles(
     )
 
     def tiled(side: DataFrame, id_column: str, dealt: str, copied: str):
-        tile = ["bucket", "down", "across"]
         placed = side.join(grids, "bucket").selectExpr(
             *side.columns,
             f"pmod(xxhash64({id_column}), n_{dealt}) AS {dealt}",
@@ -69,12 +70,14 @@ def in_tiles(
         )
         # Both sides may stem from one table; renaming gives each its own columns.
         distinct = placed.toDF(*placed.columns)
-        return distinct.repartition(task_slots(side.sparkSession), *tile).groupBy(*tile)
+        return distinct.repartition(task_slots(side.sparkSession), *_TILE).groupBy(*_TILE)
 
     empty = arrow_schema(schema).empty_table()
 
     def compare_tile(left: pa.Table, right: pa.Table) -> pa.Table:
-        return compare(left, right) if left.num_rows and right.num_rows else empty
+        if not (left.num_rows and right.num_rows):
+            return empty
+        return compare(left.drop_columns(_TILE), right.drop_columns(_TILE))
 
     by_query = tiled(queries, ids[0], dealt="down", copied="across")
     by_candidate = tiled(candidates, ids[1], dealt="across", copied="down")

@@ -21,9 +21,7 @@ from broadsheet.settings import COLD_START_KIND, HYBRID, MODEL_KIND, RERANKED_LI
 _WANTED = f"coalesce(top_k, {RERANKED_LIST_SIZE}) AS k"
 _LISTED_PAGES = f"explode({distinct_pages('candidates')}) AS page"
 _HAS_SHORTLIST = "coalesce(array_size(candidates) > 0, false)"
-_COLUMNS = (
-    "rerank_id rank kind page score model_score popularity recency published_on".split()
-)
+_COLUMNS = "rerank_id rank kind page score model_score popularity recency published_on".split()
 
 # The front end's labels for an article's age, by the most days that each allows.
 _FRESHNESS_LABELS = ((7, "Última semana"), (30, "Último mês"))
@@ -152,12 +150,14 @@ def rank_by_content(requests: DataFrame, reads: DataFrame, articles: DataFrame)
         "map_from_entries(collect_list(if(w IS NULL, NULL, struct(slot, w)))) AS taste",
         "sqrt(sum(w * w)) AS length",
     )
-    unread = f"explode(array_except({distinct_pages('candidates')}, read)) AS page"
-    contenders = requests.join(materialise(profiles), "user_id").selectExpr(
-        "rerank_id", _WANTED, "taste", "length", unread
+    contenders = (
+        requests.selectExpr("rerank_id", "user_id", _WANTED, _LISTED_PAGES)
+        .join(articles, "page")
+        .join(materialise(profiles), "user_id")
+        .where("NOT array_contains(read, page)")
     )
     product = "aggregate(terms, 0D, (total, t) -> total + t.weight * coalesce(taste[t.slot], 0D))"
-    scored = contenders.join(articles, "page").selectExpr(
+    scored = contenders.selectExpr(
         "rerank_id", "k", "page", "record_id", f"coalesce({product} / length, 0D) AS similarity"
     )
     ranked = best_per_group(scored, "rerank_id", "k", [rank_key("similarity"), "record_id"])

@@ -61,7 +61,7 @@ class Vocabulary:
         return spark.createDataFrame(self.table, VOCABULARY_SCHEMA).coalesce(1)
 
     def with_terms(self, articles: DataFrame) -> DataFrame:
-        """Add `terms`, the sparse vector: (term, slot, term_count, weight) in slot order."""
+        """Add `terms`, the sparse vector: (slot, term_count, weight) in slot order."""
         terms = self.table["term"].to_pylist()
         is_known = f"word IN ({', '.join(map(quoted, terms))})" if terms else "false"
         slots = constant({term: slot for slot, term in enumerate(terms)}, "map<string,int>")
@@ -73,7 +73,6 @@ class Vocabulary:
         weighted = f"""aggregate(
             _counted, 0D, (squares, t) -> squares + pow(t.n * {idf}[t.slot], 2),
             squares -> transform(_counted, t -> named_struct(
-                'term', {constant(terms, "array<string>")}[t.slot],
                 'slot', t.slot,
                 'term_count', t.n,
                 'weight', t.n * {idf}[t.slot] / sqrt(squares))))"""
@@ -83,6 +82,12 @@ class Vocabulary:
             .selectExpr("* EXCEPT (_counted)", f"{computed_once(weighted)} AS terms")
         )
 
+    def weights(self, articles: DataFrame) -> DataFrame:
+        """One row per page and vocabulary term in it, with its term_count and weight."""
+        term = constant(self.table["term"].to_pylist(), "array<string>")
+        entries = self.with_terms(articles).selectExpr("page", "inline(terms)")
+        return entries.selectExpr("page", f"{term}[slot] AS term", "term_count", "weight")
+
     def with_content(self, articles: DataFrame) -> DataFrame:
         """Add `terms` and the dense vector `content`, all zeros for a text without known terms."""
         dense = f"""aggregate(

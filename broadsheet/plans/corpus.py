@@ -143,7 +143,8 @@ class Corpus:
     def indexed_contents(self) -> DataFrame:
         """The dense content vectors with article_idx."""
         vocabulary, catalogue = self.together("vocabulary", "indexed_catalogue")
-        return vocabulary.with_content(catalogue).select("page", "article_idx", "content")
+        described = vocabulary.with_content(catalogue)
+        return materialise(described.select("page", "article_idx", "content"))
 
     def recommender(self, model: HybridModel) -> Recommender:
         """`model` with the tables that it must be saved with."""

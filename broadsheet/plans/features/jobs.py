@@ -35,8 +35,7 @@ def tfidf_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weigh each vocabulary term in each catalogue article, as a sparse table."""
     corpus = Corpus.from_tables(spark, data_dir)
-    weighted = corpus.vocabulary.with_terms(corpus.catalogue)
-    return weighted.selectExpr("page", "inline(terms)").drop("slot")
+    return corpus.vocabulary.weights(corpus.catalogue)
 
 
 def content_vectors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

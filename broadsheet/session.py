@@ -19,6 +19,8 @@ SQL_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rows grow a lot when lists are exploded or scored, so small shuffles still use every core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Of a member that a request body repeats, the last one counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Unlike INT96, this type has Parquet statistics, so time filters skip files.
@@ -26,6 +28,7 @@ SQL_SETTINGS = {
     "spark.sql.parquet.compression.codec": "snappy",
 }
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _checkpoint_setup = threading.Lock()
 
 
@@ -46,9 +49,15 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the SQL settings that the jobs rely on to a session made elsewhere."""
     for key, value in SQL_SETTINGS.items():
         spark.conf.set(key, value)
+    if spark.conf.get(_SHUFFLE_PARTITIONS, None) is None and _is_single_machine(spark):
+        spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
     return spark
 
 
+def _is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`, which every executor can reach.
 
@@ -58,12 +67,12 @@ def shared_folder(spark: SparkSession) -> str:
     with _checkpoint_setup:
         named = spark.conf.get("spark.checkpoint.dir", None)
         if context.getCheckpointDir() is None:
-            context.setCheckpointDir(named or _single_machine_folder(context.master))
+            context.setCheckpointDir(named or _single_machine_folder(spark))
         return named or context.getCheckpointDir()
 
 
-def _single_machine_folder(master: str) -> str:
-    if master != "local" and not master.startswith("local["):
+def _single_machine_folder(spark: SparkSession) -> str:
+    if not _is_single_machine(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
     folder = tempfile.mkdtemp(prefix="broadsheet-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
@@ -94,5 +103,5 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 
 def task_slots(spark: SparkSession) -> int:
     """How many tasks a stage gets when its cost lies in arithmetic rather than in its bytes."""
-    chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
+    chosen = spark.conf.get(_SHUFFLE_PARTITIONS, None)
     return max(spark.sparkContext.defaultParallelism, int(chosen or 1))

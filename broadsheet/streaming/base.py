@@ -1,18 +1,18 @@
 """How every streaming job is started, checkpointed and given its batches."""
 
+import uuid
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from broadsheet.sources.versioned import VersionedTable
-
 # State lives on the executors' disks and in the checkpoint, not on their heaps.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -25,6 +25,7 @@ class StreamJob(ABC):
 
     name: str
     output_mode = "append"
+    stateful = False
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -59,10 +60,18 @@ class StreamJob(ABC):
         )
 
     def _handle(self, batch: DataFrame, number: int) -> None:
-        """Store the batch, then apply it from the job's own session.
+        """Apply a batch from the job's own session.
 
-        Storing runs the stateful operators exactly once, in full. It also gets the batch out of
-        the stream's session, in which Spark turns off adaptive execution and with it skew joins.
+        In the stream's session Spark turns off adaptive execution, and with it skew joins. The
+        count commits the state even when all writes are skipped as already done.
         """
-        stored = VersionedTable(self.spark, f"{self.folder}/batches/{number}").replace(batch)
-        self.write(stored.read(), f"batch_{number}")
+        view = f"{self.name}_{uuid.uuid4().hex}"
+        batch.createGlobalTempView(view)
+        rows = self.spark.table(f"global_temp.{view}").persist()
+        try:
+            if self.stateful:
+                rows.count()
+            self.write(rows, f"batch_{number}")
+        finally:
+            rows.unpersist()
+            self.spark.catalog.dropGlobalTempView(view)

@@ -52,6 +52,7 @@ class ArticleFeatures(StreamJob):
 
     name = "article_features"
     output_mode = "update"
+    stateful = True
 
     def __init__(self, spark: SparkSession, folder: str, vocabulary: Vocabulary):
         super().__init__(spark, folder)

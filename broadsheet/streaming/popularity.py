@@ -35,6 +35,7 @@ class HourlyPopularity(StreamJob):
     """Views per page and hour; those without a page or with a doubtful time are set aside."""
 
     name = "hourly_popularity"
+    stateful = True
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -72,6 +73,7 @@ class LivePopularity(StreamJob):
     """History entries plus live views per page. Every batch rescales all pages."""
 
     name = "live_popularity"
+    stateful = True
 
     def __init__(self, spark: SparkSession, folder: str, interactions: DataFrame):
         super().__init__(spark, folder)
@@ -99,6 +101,7 @@ class LiveColdStart(StreamJob):
     """
 
     name = "live_cold_start"
+    stateful = True
 
     def __init__(
         self,
