@@ -15,17 +15,3 @@ def as_column(matrix: np.ndarray) -> pa.ListArray:
     """The rows of a matrix as a column of lists."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
-
-
-def packed(matrix: np.ndarray) -> pa.BinaryArray:
-    """Rows of doubles as binary values, which cross to Python far faster than lists do."""
-    data = pa.py_buffer(np.ascontiguousarray(matrix, dtype=np.float64))
-    rows = pa.Array.from_buffers(pa.binary(8 * matrix.shape[1]), len(matrix), [None, data])
-    return rows.cast(pa.binary())
-
-
-def unpacked(column: pa.BinaryArray, width: int) -> np.ndarray:
-    """The matrix that `packed` stored, without a copy."""
-    rows = column.cast(pa.binary(8 * width))
-    values = np.frombuffer(rows.buffers()[1], np.float64, (rows.offset + len(rows)) * width)
-    return values.reshape(-1, width)[rows.offset :]

@@ -1,6 +1,5 @@
 """Apply a hybrid model to tables of users and articles."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -8,19 +7,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from broadsheet.functions.matrices import as_column, as_matrix, packed, unpacked
-from broadsheet.model.network import LAYERS, Network
+from broadsheet.functions.matrices import as_column, as_matrix
+from broadsheet.model.network import INPUT_SIZE, LAYERS, Network
 from broadsheet.session import materialise
-from broadsheet.settings import EMBEDDING_SIZE, VOCABULARY_SIZE
+from broadsheet.settings import EMBEDDING_SIZE
 from broadsheet.sources.tables import SCHEMAS, read_table
 
-_ARTICLE_INPUTS = EMBEDDING_SIZE + VOCABULARY_SIZE
+# The 132 network inputs of a pair in compact form: most content values are 0 and left out.
+INPUT_COLUMNS = ("embeddings", "slots", "weights")
 
 
-def input_matrix(embedding: pa.Array, article_inputs: pa.Array) -> np.ndarray:
-    """The 132 network inputs of a batch of rows from `HybridModel.with_inputs`."""
-    sides = as_matrix(embedding, EMBEDDING_SIZE), unpacked(article_inputs, _ARTICLE_INPUTS)
-    return np.hstack(sides)
+def input_matrix(embeddings: pa.Array, slots: pa.Array, weights: pa.Array) -> np.ndarray:
+    """The network inputs of a batch of rows with `INPUT_COLUMNS`."""
+    inputs, first_slot = np.zeros((len(embeddings), INPUT_SIZE)), 2 * EMBEDDING_SIZE
+    inputs[:, :first_slot] = as_matrix(embeddings, first_slot)
+    rows = np.asarray(slots.value_parent_indices())
+    inputs[rows, first_slot + np.asarray(slots.flatten())] = np.asarray(weights.flatten())
+    return inputs
 
 
 def network_from_layers(layers: DataFrame) -> Network:
@@ -77,21 +80,20 @@ class HybridModel:
         """Add the `embedding` of each row's user."""
         return _with_embedding(rows, self.user_vectors, "user_id", "embedding")
 
-    def _with_article_side(self, articles: DataFrame, name: str, encode: Callable) -> DataFrame:
-        embedded = _with_embedding(articles, self.article_vectors, "page", "_article")
-        encoded = embedded.withColumn(name, encode(F.concat("_article", "content")))
-        return encoded.drop("_article", "content")
+    def _with_article_embedding(self, articles: DataFrame) -> DataFrame:
+        return _with_embedding(articles, self.article_vectors, "page", "_article")
 
     def with_inputs(self, pairs: DataFrame, articles: DataFrame) -> DataFrame:
-        """Add what `input_matrix` reads to the pairs whose page is among `articles`."""
-
-        @F.arrow_udf("binary")
-        def article_inputs(inputs: pa.Array) -> pa.Array:
-            return packed(as_matrix(inputs, _ARTICLE_INPUTS))
-
-        contents = articles.select("page", "content")
-        sides = materialise(self._with_article_side(contents, "article_inputs", article_inputs))
-        return self.with_user_embedding(pairs).join(sides, "page")
+        """Add `INPUT_COLUMNS` to the pairs whose page is among `articles` (page, content)."""
+        sides = self._with_article_embedding(articles).selectExpr(
+            "page",
+            "_article",
+            "filter(sequence(0, size(content) - 1), slot -> content[slot] != 0) AS slots",
+            "array_remove(content, 0D) AS weights",
+        )
+        both = self.with_user_embedding(pairs).join(materialise(sides), "page")
+        embeddings = "concat(embedding, _article) AS embeddings"
+        return both.selectExpr(*pairs.columns, embeddings, "slots", "weights")
 
     def with_article_part(self, articles: DataFrame) -> DataFrame:
         """Replace `content` by `article_part`: most of the network's work, done once per page."""
@@ -99,9 +101,11 @@ class HybridModel:
 
         @F.arrow_udf("array<double>")
         def article_part(inputs: pa.Array) -> pa.Array:
-            return as_column(network.article_part(as_matrix(inputs, _ARTICLE_INPUTS)))
+            return as_column(network.article_part(as_matrix(inputs, INPUT_SIZE - EMBEDDING_SIZE)))
 
-        return self._with_article_side(articles, "article_part", article_part)
+        embedded = self._with_article_embedding(articles)
+        parts = embedded.withColumn("article_part", article_part(F.concat("_article", "content")))
+        return parts.drop("_article", "content")
 
     def with_model_score(self, pairs: DataFrame) -> DataFrame:
         """Replace the `embedding` and `article_part` of pairs by their `model_score`."""

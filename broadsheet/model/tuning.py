@@ -20,7 +20,7 @@ from broadsheet.model.network import (
     log_loss_sum,
     sigmoid,
 )
-from broadsheet.model.scoring import input_matrix
+from broadsheet.model.scoring import INPUT_COLUMNS, input_matrix
 from broadsheet.operators.blocks import summed
 from broadsheet.session import materialise
 
@@ -58,7 +58,7 @@ class Progress:
     def _measured(cls, examples: DataFrame, network: Network, adam: Adam, earlier: list):
         def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
             for batch in batches:
-                inputs = input_matrix(batch["embedding"], batch["article_inputs"])
+                inputs = input_matrix(*batch.select(INPUT_COLUMNS).columns)
                 loss, gradient, _ = network.gradients(inputs, np.asarray(batch["label"]))
                 yield np.append(gradient, [loss, batch.num_rows])
 
@@ -102,11 +102,11 @@ def refit_last_layer(examples: DataFrame, network: Network, error: float = 1e-6)
     """
 
     @F.arrow_udf("array<double>")
-    def features(embedding: pa.Array, article_inputs: pa.Array) -> pa.Array:
-        hidden = network.features(network.first_sums(input_matrix(embedding, article_inputs)))
+    def features(*inputs: pa.Array) -> pa.Array:
+        hidden = network.features(network.first_sums(input_matrix(*inputs)))
         return as_column(np.column_stack([hidden, np.ones(len(hidden))]))
 
-    described = examples.withColumn("features", features("embedding", "article_inputs"))
+    described = examples.withColumn("features", features(*INPUT_COLUMNS))
     rows = materialise(described.select("label", "features"))
     values = np.zeros(len(network.layers["dense_3"][0]) + 1)
     step, lowest = np.zeros_like(values), np.inf

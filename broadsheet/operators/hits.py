@@ -28,10 +28,15 @@ def timely_views(page_views: DataFrame) -> DataFrame:
     return timely.selectExpr("view_id", "user_id", "page", *_placed("viewed_at"))
 
 
+def _probes(offers: DataFrame) -> DataFrame:
+    """Each offer twice: in its own clock hour, and with `next` set in the following one."""
+    both_hours = "posexplode(array(hour, hour + 1)) AS (next, hour)"
+    return offers.selectExpr("rerank_id", "user_id", "page", "into_hour", both_hours)
+
+
 def within_reach(offers: DataFrame, views: DataFrame) -> DataFrame:
     """The offers of a viewed page to its viewer in the hour of the view or the one before."""
-    cells = views.selectExpr("user_id", "page", "explode(array(hour - 1, hour)) AS hour")
-    return offers.where("page IS NOT NULL").join(cells.distinct(), _CELL, "semi")
+    return _probes(offers).join(views, _CELL, "semi")
 
 
 def count_hits(offers: DataFrame, views: DataFrame) -> DataFrame:
@@ -41,9 +46,8 @@ def count_hits(offers: DataFrame, views: DataFrame) -> DataFrame:
     the start of the next, so the offer is sorted in among the views of both hours and reads its
     hits off running totals.
     """
-    both_hours = "posexplode(array(hour, hour + 1)) AS (next, hour)"
-    probes = offers.selectExpr("rerank_id", "user_id", "page", "into_hour", both_hours)
-    sightings = views.select(*_CELL, "into_hour", "view_id").distinct()
+    probes = _probes(offers)
+    sightings = views.join(probes, _CELL, "semi").select(*_CELL, "into_hour", "view_id").distinct()
     hit = f"struct(hour * {_HOUR} + into_hour AS time, view_id, page)"
     events = stacked(probes, sightings).selectExpr(
         "*",

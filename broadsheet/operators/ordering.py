@@ -15,6 +15,8 @@ BEST_FIRST = (rank_key("score"), "record_id")
 
 # Up to this many best rows are merged in one task; longer rankings are range partitioned.
 MAX_MERGED_ROWS = 10_000
+# That task picks them from at most this many, however many partitions the table has.
+_MAX_MERGE_INPUT = 1_000_000
 
 # monotonically_increasing_id holds the partition above this many bits of row number.
 _ROW_BITS = 33
@@ -55,12 +57,18 @@ def _total_of_earlier_ranges(ranges: DataFrame, amount: str) -> str:
     return f"{constant(offsets, 'array<bigint>')}[_range]"
 
 
+def first_rows(rows: DataFrame, k: int, order: Sequence[str]) -> DataFrame:
+    """The first `k` rows by the ascending expressions `order`, for a small constant `k`."""
+    gathered = rows.coalesce(_MAX_MERGE_INPUT // max(k, 1))
+    return gathered.orderBy(*map(F.expr, order)).limit(max(k, 0))
+
+
 def best_rows(rows: DataFrame, k: int, order: Sequence[str] = BEST_FIRST) -> DataFrame:
     """The first `k` rows in `order`, with their `rank` from 1."""
     if k > MAX_MERGED_ROWS:
         ranked = with_position(rows, order, "rank", start=1).where(f"rank <= {k}")
         return ranked.selectExpr(*rows.columns, "int(rank) AS rank")
-    best = rows.orderBy(*map(F.expr, order)).limit(max(k, 0))
+    best = first_rows(rows, k, order)
     return best.selectExpr("*", f"row_number() OVER (ORDER BY {', '.join(order)}) AS rank")
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from broadsheet.functions.matrices import as_matrix
 from broadsheet.functions.scores import RANK_SCALE
 from broadsheet.operators.blocks import TILE_ROWS, in_tiles
-from broadsheet.operators.ordering import best_per_group, with_position
+from broadsheet.operators.ordering import best_per_group, first_rows, with_position
 from broadsheet.operators.summaries import aggregate, stacked
 from broadsheet.session import materialise, task_slots
 
@@ -63,7 +63,7 @@ class ArticleSearch:
         fields = (f"{n} {kind}" for n, kind in articles.dtypes if n not in ("vector", "promise"))
         self._schema = f"user_id string, k int, rank int, score double, {', '.join(fields)}"
 
-        first = articles.orderBy(*map(F.expr, _MOST_PROMISING_FIRST)).limit(block_size + 1).toArrow()
+        first = first_rows(articles, block_size + 1, _MOST_PROMISING_FIRST).toArrow()
         self._has_more_blocks = first.num_rows > block_size
         self._first_pages = first.select(["page"]).slice(0, block_size)
         self._first_block = self.spark.sparkContext.broadcast(first.slice(0, block_size))
@@ -77,6 +77,8 @@ class ArticleSearch:
         a list's last score by no more than `tolerance` may be skipped; 0 gives the true lists.
         """
         users = users.select("user_id", "k", "embedding")
+        if excluded is not None:
+            excluded = excluded.select("user_id", "page")
         found = self._search_first_block(users, excluded, tolerance)
         if self._has_more_blocks:
             found = materialise(found)
@@ -131,7 +133,8 @@ class ArticleSearch:
         ).where("depth > 0")
         visits = unsettled.selectExpr("* EXCEPT (depth)", "explode(sequence(1L, depth)) AS bucket")
         if excluded is not None:
-            located = excluded.join(blocks.select("page", "bucket"), "page")
+            of_unsettled = excluded.join(unsettled.select("user_id", "depth"), "user_id")
+            located = of_unsettled.join(blocks, "page").where("bucket BETWEEN 1 AND depth")
             visits = _with_exclusions(visits, located, ["user_id", "bucket"])
         return in_tiles(
             visits,

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from broadsheet.functions.matrices import as_matrix
 from broadsheet.operators.blocks import TILE_ROWS, in_tiles, summed
-from broadsheet.operators.ordering import best_per_group
+from broadsheet.operators.ordering import best_per_group, first_rows
 from broadsheet.session import materialise
 from broadsheet.settings import DEFAULT_SEED
 
@@ -86,7 +86,7 @@ def similar_articles(
 
 
 def _sample(vectors: DataFrame, size: int, seed: int) -> pa.Table:
-    return vectors.orderBy(F.expr(f"xxhash64({seed}L, page)")).limit(size).toArrow()
+    return first_rows(vectors, size, [f"xxhash64({seed}L, page)"]).toArrow()
 
 
 def _pieces(matrix: np.ndarray) -> list[np.ndarray]:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from broadsheet.functions.lists import computed_once, constant
 from broadsheet.functions.text import is_blank, quoted, terms_of
+from broadsheet.operators.ordering import first_rows
 from broadsheet.operators.summaries import element_counts, side_by_side, with_scalar
 from broadsheet.settings import VOCABULARY_SIZE
 
@@ -27,7 +28,7 @@ def term_counts(catalogue: DataFrame, stop_words: DataFrame) -> DataFrame:
 
 def top_terms(counts: DataFrame, catalogue: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
     """The vocabulary table: the most frequent terms, with slots in code point order and idf."""
-    chosen = counts.orderBy(["total_count", "term"], ascending=[False, True]).limit(size)
+    chosen = first_rows(counts, size, ["-total_count", "term"])
     return with_scalar(chosen, "n_texts", catalogue, "count(*)").selectExpr(
         "term",
         "row_number() OVER (ORDER BY term) - 1 AS slot",

@@ -35,51 +35,36 @@ class Corpus:
     materialised, so that histories aren't parsed again for each.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        open_histories: Callable[[], DataFrame],
-        open_articles: Callable[[], DataFrame],
-        open_stop_words: Callable[[], DataFrame],
-    ):
+    catalogue_columns = ("page", "record_id", "published_at")
+
+    def __init__(self, spark: SparkSession, data_dir: str | None = None, **given: DataFrame):
+        """Tables `given` by name, such as processed histories, replace those of `data_dir`."""
         self.spark = spark
-        self._open_histories = open_histories
-        self._open_articles = open_articles
-        self._open_stop_words = open_stop_words
-
-    @classmethod
-    def from_tables(cls, spark: SparkSession, data_dir: str) -> "Corpus":
-        """A corpus over the raw tables in `data_dir`."""
-        return cls(
-            spark,
-            lambda: histories.prepare(read_table(spark, data_dir, "reading_histories")),
-            lambda: articles.prepare(read_table(spark, data_dir, "articles")),
-            lambda: read_table(spark, data_dir, "stop_words"),
-        )
+        self.data_dir = data_dir
+        vars(self).update(given)
+
+    def table(self, name: str) -> DataFrame:
+        """One of the raw input tables."""
+        return read_table(self.spark, self.data_dir, name)
 
     def together(self, *names: str) -> list:
-        """Several of the properties below, built concurrently."""
+        """Several properties by name, built concurrently."""
         return concurrently(self.spark, *(partial(getattr, self, name) for name in names))
 
     @on_demand
     def histories(self) -> DataFrame:
         """The processed history table."""
-        return self._open_histories()
+        return histories.prepare(self.table("reading_histories"))
 
     @on_demand
     def articles(self) -> DataFrame:
         """The processed article table."""
-        return self._open_articles()
-
-    @on_demand
-    def stop_words(self) -> DataFrame:
-        """The words that say nothing about an article."""
-        return self._open_stop_words()
+        return articles.prepare(self.table("articles"))
 
     @on_demand
     def catalogue(self) -> DataFrame:
         """The recommendable articles."""
-        return materialise(articles.catalogue(self.articles))
+        return materialise(articles.catalogue(self.articles).select(*self.catalogue_columns))
 
     @on_demand
     def indexed_catalogue(self) -> DataFrame:
@@ -123,6 +108,17 @@ class Corpus:
         popularity = signals.reader_popularity(catalogue, reads)
         return signals.with_relative_recency(catalogue).join(popularity, "page")
 
+
+class TextCorpus(Corpus):
+    """A corpus whose catalogue carries the article text, for the jobs that look at content."""
+
+    catalogue_columns = (*Corpus.catalogue_columns, "content_text")
+
+    @on_demand
+    def stop_words(self) -> DataFrame:
+        """The words that say nothing about an article."""
+        return self.table("stop_words")
+
     @on_demand
     def vocabulary(self) -> Vocabulary:
         """The TF-IDF vocabulary of the catalogue."""

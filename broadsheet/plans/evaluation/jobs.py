@@ -26,7 +26,7 @@ def catalogue_coverage(
     """Measure how much of the catalogue the personal lists reach, overall and by freshness."""
     service = Service(spark, data_dir, clock)
     lists = service.personal_lists()
-    return evaluation.coverage(lists, signals.with_stepped_recency(service.corpus.catalogue, clock))
+    return evaluation.coverage(lists, signals.with_stepped_recency(service.catalogue, clock))
 
 
 def list_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +35,7 @@ def list_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
     ranked, terms = concurrently(
         spark,
         lambda: service.reranker.rank(service.table("rerank_requests")),
-        lambda: service.corpus.article_terms,
+        lambda: service.article_terms,
     )
     return evaluation.diversity(ranked, terms)
 
@@ -44,7 +44,7 @@ def hit_rate(spark: SparkSession, data_dir: str, clock: datetime = DEFAULT_CLOCK
     """Compare how often users go on to view a page of their own list and of the cold-start list."""
     service = Service(spark, data_dir, clock)
     personal = service.personal_lists()
-    cold = ranking.cold_start(service.articles, SERVED_LIST_SIZE)
+    cold = ranking.cold_start(service.servable, SERVED_LIST_SIZE)
     later = views.dated(service.table("page_views")).where(f"viewed_at >= {instant(clock)}")
     of_callers = later.join(service.known_callers, "user_id", "semi")
     return evaluation.hit_rates(personal, cold, of_callers, SERVED_LIST_SIZE)
@@ -65,7 +65,7 @@ def cold_start_backtest(
     spark: SparkSession, data_dir: str, clock: datetime = DEFAULT_CLOCK, n_days: int = 14
 ) -> DataFrame:
     """Replay the cold-start list at each midnight from `clock`, and count its views that day."""
-    corpus = Corpus.from_tables(spark, data_dir)
+    corpus = Corpus(spark, data_dir)
     return evaluation.backtest(
         articles.catalogue(corpus.articles),
         signals.interaction_counts(corpus.histories),

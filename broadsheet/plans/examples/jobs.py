@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from broadsheet.operators import sampling
-from broadsheet.plans.corpus import Corpus
+from broadsheet.plans.corpus import Corpus, TextCorpus
 from broadsheet.plans.examples import stage
 from broadsheet.session import work_folder
 from broadsheet.settings import DEFAULT_SEED, EXAMPLE_BUDGET
@@ -14,26 +14,26 @@ def _quotas(corpus: Corpus) -> DataFrame:
 
 
 def _with_page(drawn: DataFrame, corpus: Corpus) -> DataFrame:
-    return drawn.join(corpus.indexed_catalogue.select("article_idx", "page"), "article_idx")
+    return sampling.with_page(drawn, corpus.indexed_catalogue)
 
 
 def sample_positives(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Draw up to 25 read articles per user, so that heavy readers don't dominate training."""
-    corpus = Corpus.from_tables(spark, data_dir)
+    corpus = Corpus(spark, data_dir)
     drawn = sampling.draw(_quotas(corpus), seed, labels=(sampling.POSITIVE,))
     return _with_page(drawn, corpus).select("user_id", "draw_no", "n_read", "page")
 
 
 def sample_negatives(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Draw for each user as many unread articles as they have positive examples."""
-    corpus = Corpus.from_tables(spark, data_dir)
+    corpus = Corpus(spark, data_dir)
     drawn = sampling.draw(_quotas(corpus), seed, labels=(sampling.NEGATIVE,))
     return _with_page(drawn, corpus).select("user_id", "draw_no", "n_unread", "page")
 
 
 def example_budget(spark: SparkSession, data_dir: str, budget: int = EXAMPLE_BUDGET) -> DataFrame:
     """Mark the users whose examples fit the training budget, never splitting a user."""
-    users = sampling.with_budget(_quotas(Corpus.from_tables(spark, data_dir)), budget)
+    users = sampling.with_budget(_quotas(Corpus(spark, data_dir)), budget)
     return users.select("user_id", "n_positive", "n_negative", "examples_before", "kept")
 
 
@@ -41,14 +41,14 @@ def train_validation_split(
     spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Put the labelled examples in user order and hold out the last fifth for validation."""
-    corpus = Corpus.from_tables(spark, data_dir)
+    corpus = Corpus(spark, data_dir)
     examples = _with_page(sampling.split_by_position(_quotas(corpus), seed), corpus)
     return examples.select("user_id", "label", "draw_no", "position", "split", "page")
 
 
 def example_stats(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Check the drawn examples before fitting: balance, index ranges and repeated pairs."""
-    corpus = Corpus.from_tables(spark, data_dir)
+    corpus = Corpus(spark, data_dir)
     users, catalogue = corpus.together("user_index", "indexed_catalogue")
     examples = sampling.draw(_quotas(corpus).join(users, "user_id"), seed)
     return sampling.example_report(examples, users, catalogue)
@@ -59,5 +59,5 @@ def build_training_examples(
 ) -> DataFrame:
     """Save balanced, labelled examples with their indexes and content vectors."""
     path = f"{work_folder(spark, output_dir)}/examples"
-    saved = stage.build(Corpus.from_tables(spark, data_dir), path, stage.DrawOptions(seed))
-    return saved.tables["examples"]
+    saved = stage.build(TextCorpus(spark, data_dir), path, stage.DrawOptions(seed))
+    return stage.examples_of(saved.tables)

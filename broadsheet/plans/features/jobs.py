@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from broadsheet.operators import articles, readers, tfidf
-from broadsheet.plans.corpus import Corpus
+from broadsheet.plans.corpus import Corpus, TextCorpus
 from broadsheet.session import materialise, work_folder
 from broadsheet.sources.bundles import BundleStore
 from broadsheet.sources.tables import read_table
@@ -11,7 +11,7 @@ from broadsheet.sources.tables import read_table
 
 def article_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the catalogue: the latest validly dated record of each page, with a dense index."""
-    catalogue = articles.catalogue(Corpus.from_tables(spark, data_dir).articles)
+    catalogue = articles.catalogue(Corpus(spark, data_dir).articles)
     indexed = articles.with_index(catalogue)
     return indexed.select("page", "article_idx", "record_id", "published_at", "content_text")
 
@@ -23,24 +23,24 @@ def user_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_read_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve each user's latest usable history to the catalogue articles they have read."""
-    return Corpus.from_tables(spark, data_dir).indexed_reads
+    return Corpus(spark, data_dir).indexed_reads
 
 
 def tfidf_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the 100 most frequent terms of titles and captions, with their idf."""
-    corpus = Corpus.from_tables(spark, data_dir)
+    corpus = TextCorpus(spark, data_dir)
     return tfidf.top_terms(tfidf.term_counts(corpus.catalogue, corpus.stop_words), corpus.catalogue)
 
 
 def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weigh each vocabulary term in each catalogue article, as a sparse table."""
-    corpus = Corpus.from_tables(spark, data_dir)
+    corpus = TextCorpus(spark, data_dir)
     return corpus.vocabulary.weights(corpus.catalogue)
 
 
 def content_vectors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish every article's fixed-length content vector together with its vocabulary."""
-    corpus = Corpus.from_tables(spark, data_dir)
+    corpus = TextCorpus(spark, data_dir)
     tables = {"vectors": corpus.indexed_contents, "vocabulary": corpus.vocabulary.to_frame(spark)}
     store = BundleStore(spark, f"{work_folder(spark, output_dir)}/content_vectors")
     return store.save(tables, {"vector_length": corpus.vocabulary.size}).tables["vectors"]
@@ -48,7 +48,7 @@ def content_vectors(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def content_feature_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how many articles, and how much text, the content features fail to describe."""
-    corpus = Corpus.from_tables(spark, data_dir)
+    corpus = TextCorpus(spark, data_dir)
     counts = materialise(tfidf.term_counts(corpus.catalogue, corpus.stop_words))
     vocabulary = tfidf.Vocabulary.from_frame(tfidf.top_terms(counts, corpus.catalogue))
     return tfidf.feature_quality(corpus.catalogue, counts, vocabulary)

@@ -34,7 +34,7 @@ def merge_views_into_reads(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, n_deliveries: int = 3
 ) -> DataFrame:
     """Merge page views into the stored read sets, so that nothing just read is offered again."""
-    corpus = Corpus.from_tables(spark, data_dir)
+    corpus = Corpus(spark, data_dir)
     reads = stores.LiveReads(spark, work_folder(spark, output_dir))
     if not reads.table.exists():
         reads.start(corpus.reads)
@@ -87,5 +87,5 @@ def refresh_cached_lists(
     cache = stores.ListCache(spark, work_folder(spark, output_dir), SERVED_LIST_SIZE)
     if not cache.table.exists():
         cache.fill(service.personal_lists(min_calls=min_calls))
-    cache.refresh(service.ranker, service.corpus.reads, service.table("page_views"))
+    cache.refresh(service.ranker, service.reads, service.table("page_views"))
     return cache.read()

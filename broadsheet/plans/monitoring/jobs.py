@@ -15,7 +15,7 @@ log = logging.getLogger(__name__)
 
 def serving_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report whether serving is ready: pages per signal, and the ids the saved model lacks."""
-    corpus = Corpus.from_tables(spark, data_dir)
+    corpus = Corpus(spark, data_dir)
     return responses.readiness(
         articles.catalogue(corpus.articles),
         signals.interaction_counts(corpus.histories),

@@ -73,9 +73,7 @@ def reuse_or_rebuild(
     """Hand on the stored tables if the last build left them sound; else build them again."""
     try:
         stored = BundleStore(spark, path).load_last_attempt()
-        counts = stored.metadata.get("counts", {})
-        stored.check_rows("histories", counts.get("n_records"))
-        stored.check_rows("articles", counts.get("n_articles"))
+        stored.check_rows(histories="n_records", articles="n_articles")
         return StageResult("reused", stored)
     except UnusableBundle as reason:
         log.info("Preparing the dataset from the raw files: %s", reason)

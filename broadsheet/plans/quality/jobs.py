@@ -23,12 +23,12 @@ def warn_of_faults(corpus: Corpus) -> DataFrame:
 
 def validate_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check for critical nulls, unequal list lengths and unlisted articles; faults only warn."""
-    return warn_of_faults(Corpus.from_tables(spark, data_dir))
+    return warn_of_faults(Corpus(spark, data_dir))
 
 
 def profile_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise records, users, history lengths, articles and the publication period."""
-    corpus = Corpus.from_tables(spark, data_dir)
+    corpus = Corpus(spark, data_dir)
     return quality.profile(corpus.histories, corpus.articles)
 
 
@@ -40,35 +40,35 @@ def history_size_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def timestamp_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many visit times of each record survive cleaning, and the first and last."""
-    return quality.time_profile(Corpus.from_tables(spark, data_dir).histories)
+    return quality.time_profile(Corpus(spark, data_dir).histories)
 
 
 def array_length_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the processed records whose parallel lists no longer have the same length."""
-    return quality.length_mismatches(Corpus.from_tables(spark, data_dir).histories)
+    return quality.length_mismatches(Corpus(spark, data_dir).histories)
 
 
 def missing_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the pages that histories name but no article record does, with their reading."""
-    corpus = Corpus.from_tables(spark, data_dir)
+    corpus = Corpus(spark, data_dir)
     return quality.unlisted_pages(corpus.histories, corpus.articles)
 
 
 def id_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how well histories and catalogue cover each other, and flag low coverage."""
-    corpus = Corpus.from_tables(spark, data_dir)
+    corpus = Corpus(spark, data_dir)
     return quality.id_overlap(corpus.histories, articles.catalogue(corpus.articles))
 
 
 def training_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide whether the processed data is fit to train on, and give the counts behind that."""
-    corpus = Corpus.from_tables(spark, data_dir)
+    corpus = Corpus(spark, data_dir)
     return quality.training_gate(corpus.histories, corpus.articles)
 
 
 def mapping_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the users, articles and histories that survive indexing; fails if no history does."""
-    corpus = Corpus.from_tables(spark, data_dir)
+    corpus = Corpus(spark, data_dir)
     report = materialise(quality.mapping_report(*corpus.together("histories", "catalogue")))
     if not report.first().n_valid:
         raise ValueError("No user has a usable history.")

@@ -19,7 +19,7 @@ from broadsheet.operators import (
     signals,
     similarity,
 )
-from broadsheet.plans.corpus import Corpus
+from broadsheet.plans.corpus import Corpus, TextCorpus
 from broadsheet.plans.serving.service import Service
 from broadsheet.session import concurrently, materialise, work_folder
 from broadsheet.settings import (
@@ -34,11 +34,12 @@ from broadsheet.sources.versioned import publish
 
 
 def _servable(spark: SparkSession, data_dir: str, clock: datetime) -> DataFrame:
-    corpus = Corpus.from_tables(spark, data_dir)
+    corpus = Corpus(spark, data_dir)
     return ranking.servable(articles.catalogue(corpus.articles), corpus.popularity, clock)
 
 
-def _last_read(records: DataFrame, corpus: Corpus) -> DataFrame:
+def _last_read(corpus: Corpus) -> DataFrame:
+    records = corpus.table("reading_histories")
     typed, catalogue = concurrently(
         corpus.spark, lambda: histories.typed_lists(records), lambda: corpus.catalogue
     )
@@ -63,7 +64,7 @@ def cold_start_by_readers(
     spark: SparkSession, data_dir: str, k: int = RERANKED_LIST_SIZE
 ) -> DataFrame:
     """Choose articles for users without a history, by distinct readers and relative recency."""
-    return ranking.cold_start(Corpus.from_tables(spark, data_dir).reader_signals, k)
+    return ranking.cold_start(Corpus(spark, data_dir).reader_signals, k)
 
 
 def cold_start_with_decay(
@@ -92,19 +93,21 @@ def serve_recommendations(
     clock: datetime = DEFAULT_CLOCK,
 ) -> DataFrame:
     """Answer every logged request and write the responses as JSON. Each user is ranked once."""
-    service, folder = Service(spark, data_dir, clock), work_folder(spark, output_dir)
+    folder = work_folder(spark, output_dir)
+    checked = materialise(requests.checked(read_table(spark, data_dir, "api_requests")))
+    service = Service(spark, data_dir, clock, checked_requests=checked)
 
     def cold_list() -> DataFrame:
         (longest,) = service.callers.where(is_new_user()).selectExpr("max(longest)").first()
-        return ranking.cold_start(service.articles, longest or 0)
+        return ranking.cold_start(service.servable, longest or 0)
 
     personal, cold, _ = concurrently(
         spark,
         lambda: service.personal_lists("longest"),
         cold_list,
-        lambda: publish(requests.rejected(service.checked_requests), f"{folder}/rejected_requests"),
+        lambda: publish(requests.rejected(checked), f"{folder}/rejected_requests"),
     )
-    answers = responses.responses(service.checked_requests, personal, cold)
+    answers = responses.responses(checked, personal, cold)
     weights = {"cold_start": asdict(COLD_START), "hybrid": asdict(HYBRID)}
     stamped = answers.selectExpr(
         "*",
@@ -118,12 +121,10 @@ def user_lookup(spark: SparkSession, data_dir: str, clock: datetime = DEFAULT_CL
     """Give each calling user's kind, history size, last read articles and recommendations."""
     service = Service(spark, data_dir, clock)
     personal, last_read = concurrently(
-        spark,
-        service.personal_lists,
-        lambda: materialise(_last_read(service.table("reading_histories"), service.corpus)),
+        spark, service.personal_lists, lambda: materialise(_last_read(service))
     )
-    cold = ranking.cold_start(service.articles, SERVED_LIST_SIZE)
-    return responses.lookups(service.callers, service.corpus.reads, last_read, personal, cold)
+    cold = ranking.cold_start(service.servable, SERVED_LIST_SIZE)
+    return responses.lookups(service.callers, service.reads, last_read, personal, cold)
 
 
 def rerank_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,26 +142,25 @@ def recommendation_cards(
 
 def content_rerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each shortlist by content alone: its likeness to what the user has read."""
-    reads, terms = Corpus.from_tables(spark, data_dir).together("reads", "article_terms")
+    reads, terms = TextCorpus(spark, data_dir).together("reads", "article_terms")
     return shortlists.rank_by_content(read_table(spark, data_dir, "rerank_requests"), reads, terms)
 
 
 def last_read_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the five catalogue articles that each user read last."""
-    records = read_table(spark, data_dir, "reading_histories")
-    return _last_read(records, Corpus.from_tables(spark, data_dir))
+    return _last_read(Corpus(spark, data_dir))
 
 
 def user_listing(spark: SparkSession, data_dir: str, page_no: int | None = None) -> DataFrame:
     """Build the paged directory of users with their history sizes, or fetch one page of it."""
-    users, reads = Corpus.from_tables(spark, data_dir).together("users", "reads")
+    users, reads = Corpus(spark, data_dir).together("users", "reads")
     listing = responses.directory(readers.history_sizes(users, reads))
     return listing if page_no is None else responses.directory_page(listing, page_no)
 
 
 def unread_candidate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size every known user's pool of candidates, and flag those with nothing left to serve."""
-    corpus = Corpus.from_tables(spark, data_dir)
+    corpus = Corpus(spark, data_dir)
     pool = (
         articles.catalogue(corpus.articles)
         .join(signals.interaction_counts(corpus.histories), "page", "left")
@@ -174,7 +174,7 @@ def model_save_and_load(
 ) -> DataFrame:
     """Save the model with all it needs as one bundle, and score shortlists from that alone."""
     service, path = Service(spark, data_dir), f"{work_folder(spark, output_dir)}/models"
-    service.corpus.recommender(service.model).save(path)
+    service.recommender(service.model).save(path)
 
     loaded = Recommender.load(spark, path)
     pairs = requests.shortlisted_pairs(service.table("rerank_requests"))
@@ -196,9 +196,9 @@ def approx_recommend_all_users(
     service = Service(spark, data_dir, clock)
     pool, users, reads = concurrently(
         spark,
-        lambda: service.articles,
-        lambda: materialise(service.corpus.users),
-        lambda: service.corpus.reads,
+        lambda: service.servable,
+        lambda: materialise(service.users),
+        lambda: service.reads,
     )
     lists = ranking.nearly_best_lists(service.model, pool, users, reads, SERVED_LIST_SIZE)
     path = f"{work_folder(spark, output_dir)}/precomputed_lists"
@@ -209,4 +209,4 @@ def approx_similar_articles(
     spark: SparkSession, data_dir: str, k: int = SERVED_LIST_SIZE
 ) -> DataFrame:
     """Find articles of similar content for every catalogue article that has known terms."""
-    return similarity.similar_articles(Corpus.from_tables(spark, data_dir).contents, k)
+    return similarity.similar_articles(TextCorpus(spark, data_dir).contents, k)

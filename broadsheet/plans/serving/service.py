@@ -7,26 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from broadsheet.model.scoring import HybridModel
 from broadsheet.operators import ranking, requests
 from broadsheet.operators.shortlists import Reranker
-from broadsheet.plans.corpus import Corpus, on_demand
-from broadsheet.session import concurrently, materialise
+from broadsheet.plans.corpus import TextCorpus, on_demand
+from broadsheet.session import materialise
 from broadsheet.settings import DEFAULT_CLOCK, SERVED_LIST_SIZE
-from broadsheet.sources.tables import read_table
 
 RANKING_COLUMNS = ("page", "record_id", "popularity", "recency", "published_on", "content")
 
 
-class Service:
-    """The saved model together with the corpus and the requests in `data_dir`."""
+class Service(TextCorpus):
+    """A corpus together with the saved model and the requests in the same folder."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, clock: datetime = DEFAULT_CLOCK):
-        self.spark = spark
-        self.data_dir = data_dir
+    def __init__(
+        self, spark: SparkSession, data_dir: str, clock: datetime = DEFAULT_CLOCK, **given
+    ):
+        super().__init__(spark, data_dir, **given)
         self.clock = clock
-        self.corpus = Corpus.from_tables(spark, data_dir)
-
-    def table(self, name: str) -> DataFrame:
-        """One of the input tables."""
-        return read_table(self.spark, self.data_dir, name)
 
     @on_demand
     def model(self) -> HybridModel:
@@ -35,7 +30,7 @@ class Service:
 
     @on_demand
     def checked_requests(self) -> DataFrame:
-        """The API requests, decoded and judged."""
+        """The API requests, decoded and checked."""
         return requests.checked(self.table("api_requests"))
 
     @on_demand
@@ -46,43 +41,34 @@ class Service:
     @on_demand
     def known_callers(self) -> DataFrame:
         """The callers who get a personal list."""
-        return materialise(requests.known_callers(self.callers, self.corpus.users))
+        return materialise(requests.known_callers(self.callers, self.users))
 
     @on_demand
-    def articles(self) -> DataFrame:
-        """The servable articles, ready for ranking."""
-        model, (vocabulary, popularity) = concurrently(
-            self.spark, lambda: self.model, lambda: self.corpus.together("vocabulary", "popularity")
-        )
-        servable = ranking.servable(self.corpus.catalogue, popularity, self.clock)
-        described = vocabulary.with_content(servable).select(*RANKING_COLUMNS)
-        return materialise(model.with_article_part(described))
+    def servable(self) -> DataFrame:
+        """The articles that can be served, ready for ranking."""
+        model, vocabulary, popularity = self.together("model", "vocabulary", "popularity")
+        described = vocabulary.with_content(ranking.servable(self.catalogue, popularity, self.clock))
+        return materialise(model.with_article_part(described.select(*RANKING_COLUMNS)))
 
     @on_demand
     def ranker(self) -> ranking.PersonalRanker:
         """The search over the servable articles."""
-        return ranking.PersonalRanker(articles=self.articles, model=self.model)
+        return ranking.PersonalRanker(*self.together("model", "servable"))
 
     @on_demand
     def reranker(self) -> Reranker:
         """The ranker of shortlists."""
-        model, (vocabulary, catalogue) = concurrently(
-            self.spark,
-            lambda: self.model,
-            lambda: self.corpus.together("vocabulary", "reader_signals"),
-        )
+        model, vocabulary, catalogue = self.together("model", "vocabulary", "reader_signals")
         described = vocabulary.with_content(catalogue).select(*RANKING_COLUMNS, "effective_at")
-        return Reranker(model, described, self.corpus.reads)
+        return Reranker(model, described, self.reads)
 
     def personal_lists(self, k: int | str = SERVED_LIST_SIZE, min_calls: int = 1) -> DataFrame:
         """The best unread articles of the known callers; `k` may name a column of `callers`."""
-        ranker, users, reads = concurrently(
-            self.spark, lambda: self.ranker, lambda: self.known_callers, lambda: self.corpus.reads
-        )
+        ranker, users, reads = self.together("ranker", "known_callers", "reads")
         return ranker.top(users.where(f"n_calls >= {min_calls}"), k, reads)
 
     def shortlist_scores(self) -> DataFrame:
         """The model score of every user and catalogue article that share a shortlist."""
-        model, contents = concurrently(self.spark, lambda: self.model, lambda: self.corpus.contents)
+        model, contents = self.together("model", "contents")
         pairs = requests.shortlisted_pairs(self.table("rerank_requests"))
         return model.score(pairs, contents).select("user_id", "page", "model_score")

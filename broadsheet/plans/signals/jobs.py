@@ -22,12 +22,12 @@ def _visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def interaction_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each page's popularity from 0 to 1 by its number of history entries."""
-    return Corpus.from_tables(spark, data_dir).popularity
+    return Corpus(spark, data_dir).popularity
 
 
 def reader_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each catalogue article's popularity from 0 to 1 by its distinct readers."""
-    records, catalogue = Corpus.from_tables(spark, data_dir).together("histories", "catalogue")
+    records, catalogue = Corpus(spark, data_dir).together("histories", "catalogue")
     pages = catalogue.select("page")
     return signals.reader_popularity(pages, readers.read_sets(records, pages))
 
@@ -51,7 +51,7 @@ def publish_serving_signals(
     clock: datetime = DEFAULT_CLOCK,
 ) -> DataFrame:
     """Publish every page's publication time, popularity and recency for serving."""
-    corpus = Corpus.from_tables(spark, data_dir)
+    corpus = Corpus(spark, data_dir)
     table = signals.serving_signals(articles.catalogue(corpus.articles), corpus.popularity, clock)
     return publish(table, f"{work_folder(spark, output_dir)}/serving_signals")
 

@@ -30,14 +30,16 @@ class Bundle:
     tables: Tables
     metadata: dict
 
-    def check_rows(self, table: str, expected: int | None) -> None:
-        """Fail unless every file of `table` opens and they hold the `expected` rows, not none."""
-        try:
-            found = self.tables[table].count()
-        except (PySparkException, Py4JJavaError) as error:
-            raise UnusableBundle(f"{self.path}/{table} is unreadable") from error
-        if not found or found != expected:
-            raise UnusableBundle(f"{self.path}/{table} holds {found} rows of {expected}")
+    def check_rows(self, **counted_as: str) -> None:
+        """Fail unless each named table opens and has rows, as many as its entry in 'counts'."""
+        for table, count in counted_as.items():
+            expected = self.metadata.get("counts", {}).get(count)
+            try:
+                found = self.tables[table].count()
+            except (PySparkException, Py4JJavaError) as error:
+                raise UnusableBundle(f"{self.path}/{table} is unreadable") from error
+            if not found or found != expected:
+                raise UnusableBundle(f"{self.path}/{table} holds {found} rows of {expected}")
 
 
 class BundleStore:

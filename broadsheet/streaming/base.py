@@ -62,15 +62,15 @@ class StreamJob(ABC):
     def _handle(self, batch: DataFrame, number: int) -> None:
         """Apply a batch from the job's own session.
 
-        In the stream's session Spark turns off adaptive execution, and with it skew joins. The
-        count commits the state even when all writes are skipped as already done.
+        In the stream's session Spark turns off adaptive execution, and with it skew joins.
         """
         view = f"{self.name}_{uuid.uuid4().hex}"
         batch.createGlobalTempView(view)
-        rows = self.spark.table(f"global_temp.{view}").persist()
+        rows = self.spark.table(f"global_temp.{view}")
         try:
             if self.stateful:
-                rows.count()
+                # State is committed by reading the batch in full, even if no write is left to do.
+                rows.persist().count()
             self.write(rows, f"batch_{number}")
         finally:
             rows.unpersist()

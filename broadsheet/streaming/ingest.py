@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from broadsheet.operators import articles, histories, views
 from broadsheet.operators.summaries import aggregate, stacked
 from broadsheet.operators.tfidf import Vocabulary
-from broadsheet.session import concurrently
+from broadsheet.session import concurrently, materialise
 from broadsheet.settings import SERVED_LIST_SIZE
 from broadsheet.sources.versioned import VersionedTable
 from broadsheet.streaming.base import StreamJob
@@ -90,7 +90,8 @@ class LastRead(StreamJob):
         return views.dated(page_views).selectExpr("user_id", "page", "viewed_at AS last_viewed_at")
 
     def write(self, batch: DataFrame, label: str) -> None:
-        self.lists.add(views.latest_pages(self.lists.with_stored(batch), self.k), label)
+        newest = materialise(views.latest_pages(batch, self.k))
+        self.lists.add(views.latest_pages(self.lists.with_stored(newest), self.k), label)
 
     def result(self) -> DataFrame:
         return self.lists.read()

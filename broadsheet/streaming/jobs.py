@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from broadsheet.functions.times import instant
 from broadsheet.operators import readers, signals
 from broadsheet.operators.tfidf import Vocabulary
-from broadsheet.plans.corpus import Corpus
+from broadsheet.plans.corpus import Corpus, TextCorpus
 from broadsheet.plans.serving.service import Service
 from broadsheet.session import concurrently, work_folder
 from broadsheet.settings import DEFAULT_CLOCK
@@ -45,7 +45,7 @@ def _replay(
 
 
 def _interactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return signals.interaction_counts(Corpus.from_tables(spark, data_dir).histories)
+    return signals.interaction_counts(Corpus(spark, data_dir).histories)
 
 
 def stream_history_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +85,7 @@ def stream_article_features(
     """Give arriving articles content vectors, with the vocabulary of those before `clock`."""
 
     def job(folder: str) -> StreamJob:
-        corpus = Corpus.from_tables(spark, data_dir)
+        corpus = TextCorpus(spark, data_dir)
         earlier = corpus.catalogue.where(f"published_at < {instant(clock)}")
         fitted = Vocabulary.fit(earlier, corpus.stop_words)
         saved = publish(fitted.to_frame(spark), f"{folder}/vocabulary")

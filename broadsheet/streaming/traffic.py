@@ -91,7 +91,7 @@ class ShortlistHits(StreamJob):
             hits.within_reach(offers, fresh.where("view_id IS NOT NULL")),
         )
         recounted = offers.join(touched.select("rerank_id").distinct(), "rerank_id", "semi")
-        self.table.add(hits.count_hits(recounted, views), label)
+        self.table.add(hits.count_hits(materialise(recounted), views), label)
 
     def result(self) -> DataFrame:
         return self.table.read()

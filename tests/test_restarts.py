@@ -11,7 +11,7 @@ from broadsheet.model import tracking
 from broadsheet.model.store import Recommender
 from broadsheet.operators import run_metrics, views
 from broadsheet.plans import deployment
-from broadsheet.plans.corpus import Corpus
+from broadsheet.plans.corpus import TextCorpus
 from broadsheet.plans.examples import stage
 from broadsheet.plans.maintenance import stores
 from broadsheet.plans.preparation import dataset
@@ -85,7 +85,7 @@ def test_the_dataset_is_reused_only_while_sound(spark, folders, tmp_path):
 
 def test_examples_are_reused_only_for_the_same_data_and_seed(spark, folders, tmp_path):
     def action(data_dir: str, seed: int = 1) -> str:
-        corpus = Corpus.from_tables(spark, data_dir)
+        corpus = TextCorpus(spark, data_dir)
         return stage.reuse_or_rebuild(corpus, f"{tmp_path}/out", stage.DrawOptions(seed)).action
 
     tables = {name: rows[::-1] for name, rows in small_tables.odd_rows().items()}

@@ -16,12 +16,12 @@ from tests.comparison import assert_same_rows, run_sql
 
 
 def interactions(service: Service):
-    return signals.interaction_counts(service.corpus.histories)
+    return signals.interaction_counts(service.histories)
 
 
 def early_vocabulary(service: Service):
-    earlier = service.corpus.catalogue.where("published_at < '2025-03-01'")
-    return Vocabulary.fit(earlier, service.corpus.stop_words)
+    earlier = service.catalogue.where("published_at < '2025-03-01'")
+    return Vocabulary.fit(earlier, service.stop_words)
 
 
 # For each statement: the job, its feeds, and what else it is built from.
@@ -33,7 +33,7 @@ JOBS = {
     "stream_live_popularity": (popularity.LivePopularity, ["page_views"], interactions),
     "stream_cold_start_top": (popularity.LiveColdStart, ["articles", "page_views"], interactions),
     "stream_rerank": (traffic.LiveRerank, ["rerank_requests"], lambda s: s.reranker),
-    "stream_request_monitor": (traffic.RequestMonitor, ["api_requests"], lambda s: s.corpus.users),
+    "stream_request_monitor": (traffic.RequestMonitor, ["api_requests"], lambda s: s.users),
     "stream_shortlist_hits": (traffic.ShortlistHits, ["rerank_requests", "page_views"]),
 }
 
