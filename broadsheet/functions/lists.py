@@ -15,6 +15,13 @@ def json_list(text: str, element_type: str) -> str:
     return f"CASE WHEN {closed} THEN {parsed} END"
 
 
+def time_list(text: str) -> str:
+    """`text` as a JSON array of epoch seconds and ISO date-times; null if it is anything else."""
+    # Spark would also accept a bare year or date, and date a bare time of day today.
+    partial_time = quoted(r"""[\[,]\s*["'](?!\d{4}-\d\d-\d\d[ T]\d)""")
+    return f"CASE WHEN NOT {text} RLIKE {partial_time} THEN {json_list(text, 'timestamp')} END"
+
+
 def delimited_list(text: str) -> str:
     """`text` without brackets or white space, split at commas; quotes and empty pieces stay."""
     return rf"split(regexp_replace({null_if_empty(text)}, r'[\[\]\s]', ''), ',')"

@@ -60,7 +60,10 @@ def fit_tastes(reads: DataFrame, articles: DataFrame) -> DataFrame:
     means = sums / max(sums[-1, -1], 1)
     mean_profile = means[:-1, -1]
     covariances = means[:-1, :-1] - np.outer(mean_profile, means[-1, :-1])
-    weights = np.linalg.solve(covariances[:, size:] + RIDGE * np.eye(size), covariances[:, :size])
+    # Not `solve`: at this size its threaded LU deadlocks in OpenBLAS 0.3.30 once the process has
+    # forked, as PySpark does to start the JVM.
+    penalised = covariances[:, size:] + RIDGE * np.eye(size)
+    weights = np.linalg.lstsq(penalised, covariances[:, :size])[0]
 
     @F.arrow_udf("array<double>")
     def taste(read: pa.Array) -> pa.Array:

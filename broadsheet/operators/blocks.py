@@ -51,7 +51,8 @@ def in_tiles(
     rows on each side. So a hot bucket spreads over many tasks, and pairs never become rows.
     """
     sides = stacked(
-        queries.selectExpr("bucket", "1 AS query"), candidates.selectExpr("bucket", "1 AS candidate")
+        queries.selectExpr("bucket", "1 AS query"),
+        candidates.selectExpr("bucket", "1 AS candidate"),
     )
     grids = materialise(
         aggregate(

@@ -8,6 +8,7 @@ from broadsheet.functions.lists import (
     delimited_list,
     json_list,
     loose_pieces,
+    time_list,
 )
 from broadsheet.functions.text import null_if_empty, trimmed
 from broadsheet.functions.times import if_plausible, is_plausible, lenient_time
@@ -17,7 +18,7 @@ JSON_PAGES = json_list("history", "string")
 SPLIT_PAGES = delimited_list("history")
 
 _USER = f"{null_if_empty('user_id')} AS user_id"
-_TIMES = json_list("timestamp_history", "timestamp")
+_TIMES = time_list("timestamp_history")
 
 # What was measured at each visit, and how to read it from the export.
 MEASURES = {
@@ -131,7 +132,7 @@ def formats(records: DataFrame) -> DataFrame:
 
 
 def with_outcome(records: DataFrame) -> DataFrame:
-    """Judge each record alone: add its `read_pages` and 'accepted' or what makes it unusable."""
+    """Check each record alone: add its `read_pages` and 'accepted' or what makes it unusable."""
     parsed = records.selectExpr("*", f"{computed_once(clean_pages(JSON_PAGES))} AS read_pages")
     return parsed.selectExpr(
         "*",

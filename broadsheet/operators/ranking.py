@@ -135,19 +135,18 @@ def nearly_best_lists(
     is run with that figure as its guarantee instead.
     """
     lot = [f"xxhash64({seed}L, user_id)", "user_id"]
-    panels = materialise(
-        best_rows(users, 2 * panel_size, lot).selectExpr("user_id", f"rank > {panel_size} AS judge")
-    )
+    drawn = best_rows(users, 2 * panel_size, lot)
+    panels = materialise(drawn.selectExpr("user_id", f"rank > {panel_size} AS control"))
     true_lists = materialise(
         PersonalRanker(model, articles).top(panels, k, excluded).join(panels, "user_id")
     )
-    ranker = PersonalRanker(model, articles, favourites=true_lists.where("NOT judge"))
+    ranker = PersonalRanker(model, articles, favourites=true_lists.where("NOT control"))
     lists = materialise(ranker.top(users, k, excluded, tolerance=max_loss))
 
-    judged = lists.join(panels.where("judge"), "user_id", "semi")
+    measured = lists.join(panels.where("control"), "user_id", "semi")
     means = side_by_side(
-        true_lists.where("judge").selectExpr("coalesce(avg(score), 0D) AS best"),
-        judged.selectExpr("coalesce(avg(score), 0D) AS found"),
+        true_lists.where("control").selectExpr("coalesce(avg(score), 0D) AS best"),
+        measured.selectExpr("coalesce(avg(score), 0D) AS found"),
     ).first()
     if means.best - means.found <= max_mean_loss / 2:
         return lists

@@ -1,4 +1,4 @@
-"""Decode and judge the requests that the recommendation API receives."""
+"""Decode and check the requests that the recommendation API receives."""
 
 from pyspark.sql import DataFrame
 
@@ -22,7 +22,8 @@ def checked(requests: DataFrame) -> DataFrame:
         return f"try_variant_get(_sealed, '${path}', '{data_type}')"
 
     members = f"""struct(
-        {part("[1]", "string")} = {seal} AND size({part("[0]", "map<string,variant>")}) > 0 AS sound,
+        {part("[1]", "string")} = {seal}
+            AND size({part("[0]", "map<string,variant>")}) > 0 AS sound,
         schema_of_variant({part(f"[0].{USER_MEMBER}")}) AS user_type,
         schema_of_variant({part(f"[0].{COUNT_MEMBER}")}) AS count_type,
         {part(f"[0].{USER_MEMBER}", "string")} AS user_id,

@@ -19,22 +19,30 @@ USERS_PER_PAGE = 20
 LINKED_PAGES = 2
 
 _ALL_NEW_USERS = quoted(NEW_USER_PREFIX)
+_RECORD = ("kind", "page", "score", "model_score", "popularity", "recency")
+
+
+def _both_kinds(personal: DataFrame, cold: DataFrame) -> DataFrame:
+    """The rows of both kinds of list, each with its `kind`; cold ones have no model_score."""
+    return stacked(
+        personal.selectExpr("*", f"'{MODEL_KIND}' AS kind"),
+        cold.selectExpr("*", f"'{COLD_START_KIND}' AS kind"),
+    )
 
 
 def _with_lists(rows: DataFrame, personal: DataFrame, cold: DataFrame) -> DataFrame:
-    """Add the `pages` and `scores` of each row's user, empty if there are none.
+    """Add the `recommendations` of each row's user, best first and empty if there are none.
 
     All new users share one list, filed under the bare prefix of their ids.
     """
-    ranked = stacked(
-        personal.select("user_id", "rank", "page", "score"),
-        cold.selectExpr(f"{_ALL_NEW_USERS} AS user_id", "rank", "page", "score"),
-    ).withColumnRenamed("user_id", "owner")
-    lists = materialise(as_lists(ranked, "owner", pages="page", scores="score"))
-    owned = rows.selectExpr("*", f"if({is_new_user()}, {_ALL_NEW_USERS}, user_id) AS owner")
-    return owned.join(lists, "owner", "left").selectExpr(
-        *rows.columns, "coalesce(pages, array()) AS pages", "coalesce(scores, array()) AS scores"
+    shared = cold.selectExpr("*", f"{_ALL_NEW_USERS} AS user_id")
+    records = _both_kinds(personal, shared).selectExpr(
+        "user_id AS owner", "rank", f"struct({', '.join(_RECORD)}, published_on) AS record"
     )
+    lists = materialise(as_lists(records, "owner", records="record"))
+    owned = rows.selectExpr("*", f"if({is_new_user()}, {_ALL_NEW_USERS}, user_id) AS owner")
+    listed = owned.join(lists, "owner", "left")
+    return listed.selectExpr(*rows.columns, "coalesce(records, array()) AS recommendations")
 
 
 def responses(checked: DataFrame, personal: DataFrame, cold: DataFrame) -> DataFrame:
@@ -42,12 +50,11 @@ def responses(checked: DataFrame, personal: DataFrame, cold: DataFrame) -> DataF
     listed = _with_lists(checked.select("request_id", "valid", "user_id", "n"), personal, cold)
     return listed.selectExpr(
         "request_id",
-        "CASE WHEN NOT valid THEN 400 WHEN size(pages) = 0 THEN 404 ELSE 200 END AS status",
+        "if(NOT valid, 400, if(size(recommendations) = 0, 404, 200)) AS status",
         "user_id",
         f"{user_kind()} AS user_kind",
-        "if(valid, least(n, size(pages)), NULL) AS n_returned",
-        "slice(pages, 1, n) AS pages",
-        "slice(scores, 1, n) AS scores",
+        "if(valid, least(n, size(recommendations)), NULL) AS n_returned",
+        "slice(recommendations, 1, n) AS recommendations",
     )
 
 
@@ -61,22 +68,19 @@ def lookups(
     return listed.join(pasts, "user_id", "left").selectExpr(
         "user_id",
         f"{user_kind()} AS user_kind",
-        "if(size(pages) = 0, 404, 200) AS status",
+        "if(size(recommendations) = 0, 404, 200) AS status",
         f"if({is_new_user()}, 0, coalesce(count, 0)) AS n_history",
         f"if({is_new_user()}, NULL, coalesce(last_pages, array())) AS last_pages",
-        "pages",
+        "recommendations.page AS pages",
     )
 
 
-def recommendations(callers: DataFrame, personal: DataFrame, cold: DataFrame, k: int) -> DataFrame:
-    """One row per caller and rank: the personal lists, and the `k` cold rows for each new user."""
-    newcomers = callers.where(is_new_user()).selectExpr(
-        "user_id", f"'{COLD_START_KIND}' AS kind", f"explode(sequence(1, {k})) AS rank"
-    )
-    both = stacked(personal.selectExpr("*", f"'{MODEL_KIND}' AS kind"), newcomers.join(cold, "rank"))
-    return both.select(
-        "user_id", "rank", "kind", "page", "score", "model_score", "popularity", "recency"
-    )
+def recommendations(
+    newcomers: DataFrame, personal: DataFrame, cold: DataFrame, k: int
+) -> DataFrame:
+    """One row per user and rank: the personal lists, and the `k` cold rows for each newcomer."""
+    places = newcomers.selectExpr("user_id", f"explode(sequence(1, {k})) AS rank")
+    return _both_kinds(personal, places.join(cold, "rank")).select("user_id", "rank", *_RECORD)
 
 
 def directory(history_sizes: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from broadsheet.functions.scores import is_finite
 from broadsheet.functions.text import trimmed
+from broadsheet.operators.ordering import with_position
 from broadsheet.operators.summaries import aggregate
 
 LOGGED_COLUMNS = ("run_id", "logged_at", "metric_name", "metric_text")
@@ -44,6 +45,21 @@ def by_run(latest: DataFrame) -> DataFrame:
     )
 
 
+def leaderboard(latest: DataFrame) -> DataFrame:
+    """All runs ranked by their lowest validation loss; those without one come last."""
+    is_loss = f"metric_name RLIKE r'{_VALIDATION_LOSS}'"
+    runs = aggregate(
+        latest,
+        ["run_id"],
+        f"min(latest_value) FILTER (WHERE {is_loss}) AS best_val_loss",
+        "any(endswith(metric_name, '_final')) AS finished",
+        "max(latest_at) AS last_value_at",
+        "sum(n_skipped) AS n_skipped",
+    )
+    order = ["isnull(best_val_loss)", "best_val_loss", "run_id"]
+    return with_position(runs, order, "rank", start=1)
+
+
 def early_stopping(latest: DataFrame, patience: int = 2) -> DataFrame:
     """Where early stopping ends each run and which epoch it keeps; a run has under 10,000."""
     epochs = latest.selectExpr(
@@ -54,13 +70,13 @@ def early_stopping(latest: DataFrame, patience: int = 2) -> DataFrame:
     in_order = "PARTITION BY run_id ORDER BY epoch ROWS"
     best_before = f"min(loss) OVER ({in_order} BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     recent_gain = f"any(improves) OVER ({in_order} {patience - 1} PRECEDING)"
-    judged = (
+    marked = (
         epochs.selectExpr("*", f"coalesce(loss < {best_before}, true) AS improves")
         .selectExpr("*", f"if({recent_gain}, NULL, epoch) AS stalled")
         .selectExpr("*", "min(stalled) OVER (PARTITION BY run_id) AS stop")
     )
     runs = aggregate(
-        judged,
+        marked,
         ["run_id"],
         "int(count(*)) AS n_epochs",
         "min(stop) AS stop_epoch",

@@ -115,7 +115,7 @@ class Reranker:
         """Search once per user, however often they ask."""
         lists = self._whole_catalogue.top(aggregate(requests, ["user_id"], "max(k) AS k"), "k")
         asked = requests.select("rerank_id", "user_id", "kind", "k")
-        return asked.join(lists, "user_id").where("rank <= k")
+        return asked.join(materialise(lists), "user_id").where("rank <= k")
 
 
 def cards(ranked: DataFrame, clock: datetime) -> DataFrame:

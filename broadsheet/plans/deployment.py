@@ -1,17 +1,22 @@
-"""The commands that work on delivered CSV files rather than on a folder of tables."""
+"""The commands that work on delivered files and live feeds, and that list what they made."""
+
+from datetime import datetime
 
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 
 from broadsheet.model import tracking
-from broadsheet.model.training import TrainingOptions
+from broadsheet.model.averaging import TrainingOptions
 from broadsheet.operators import quality
 from broadsheet.operators.summaries import report
 from broadsheet.plans.examples.stage import DrawOptions
 from broadsheet.plans.preparation import dataset
+from broadsheet.plans.serving.service import Service
 from broadsheet.plans.training import workflow
-from broadsheet.settings import DEFAULT_SEED
+from broadsheet.settings import DEFAULT_CLOCK, DEFAULT_SEED
 from broadsheet.sources.bundles import BundleStore
+from broadsheet.streaming import feeds
+from broadsheet.streaming.jobs import STREAMS
 
 
 def prepare(spark: SparkSession, histories: str, articles: str, output_dir: str) -> DataFrame:
@@ -50,3 +55,24 @@ def models(spark: SparkSession, output_dir: str) -> DataFrame:
 def runs(spark: SparkSession, output_dir: str) -> DataFrame:
     """List the training runs, and how each of them ended."""
     return tracking.run_outcomes(tracking.read_events(spark, f"{output_dir}/runs"))
+
+
+def follow(
+    spark: SparkSession,
+    stream: str,
+    feeds_dir: str,
+    data_dir: str,
+    output_dir: str,
+    every: str | None = None,
+    clock: datetime = DEFAULT_CLOCK,
+) -> DataFrame:
+    """Run a streaming job on the files that land in `<feeds_dir>/<table>/`.
+
+    It catches up and stops, or with an interval such as '1 minute' keeps running.
+    """
+    if stream not in STREAMS:
+        raise ValueError(f"No stream is called {stream}; choose from {', '.join(STREAMS)}")
+    job = STREAMS[stream](Service(spark, data_dir, clock), output_dir)
+    watched = (feeds.watch(spark, t, f"{feeds_dir}/{t}", job.file_format) for t in job.feeds)
+    job.start(*watched, every=every).awaitTermination()
+    return job.result()

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH marked AS (
     SELECT model_score, model_score > 0.5 AS predicted,
            EXISTS (FROM distinct_views v WHERE v.user_id = p.user_id AND v.page = p.page) AS viewed
     FROM score_pairs p
@@ -13,4 +13,4 @@ SELECT count(*) AS n_pairs,
        coalesce(avg(predicted::INT) FILTER (viewed), 0) AS recall,
        avg(-ln(least(greatest(if(viewed, model_score, 1 - model_score), 1e-7), 1 - 1e-7)))
            AS log_loss
-FROM judged
+FROM marked

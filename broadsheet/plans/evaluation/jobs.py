@@ -1,4 +1,4 @@
-"""Jobs that judge the model in service and its lists."""
+"""Jobs that measure the model in service and its lists."""
 
 from datetime import datetime
 
@@ -20,6 +20,23 @@ def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.classification_metrics(views.with_label(service.shortlist_scores(), viewed))
 
 
+def signal_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how well the model, popularity and recency each tell viewed pairs from others.
+
+    Unlike accuracy, the area under the ROC curve needs no threshold, so it shows whether the
+    saved model still orders shortlists better than the signals that cost nothing.
+    """
+    service = Service(spark, data_dir)
+    scores, by_page = concurrently(
+        spark,
+        service.shortlist_scores,
+        lambda: materialise(service.reader_signals.select("page", "popularity", "recency")),
+    )
+    viewed = views.viewed_pairs(service.table("page_views"))
+    labelled = views.with_label(scores.join(by_page, "page"), viewed)
+    return evaluation.area_under_curve(labelled, ["model_score", "popularity", "recency"])
+
+
 def catalogue_coverage(
     spark: SparkSession, data_dir: str, clock: datetime = DEFAULT_CLOCK
 ) -> DataFrame:

@@ -184,9 +184,8 @@ class ListCache:
 
     def refresh(self, ranker: PersonalRanker, reads: DataFrame, page_views: DataFrame) -> None:
         """Rank again, without all they have seen, the users who viewed a page on their list."""
-        cached = self.read()
-        of_cached = page_views.join(self.table.read(), "user_id", "semi")
-        viewed = materialise(views.viewed_pairs(of_cached))
+        cached = materialise(self.read().select("user_id", "page"))
+        viewed = materialise(views.viewed_pairs(page_views.join(cached, "user_id", "semi")))
         stale = materialise(cached.join(viewed, ["user_id", "page"]).select("user_id").distinct())
         ranked = ranker.top(stale, self.k, stacked(reads.select("user_id", "page"), viewed))
         lists = as_lists(ranked, "user_id", pages="page", scores="score")

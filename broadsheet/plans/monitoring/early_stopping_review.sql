@@ -3,13 +3,13 @@ WITH losses AS (
            try_cast(regexp_extract(metric_name, '^epoch_([1-9]\d{0,3})_val_loss$', 1) AS INT) AS n
     FROM log_run_metrics
     WHERE n IS NOT NULL AND loss IS NOT NULL
-), judged AS (
+), marked AS (
     SELECT *, NOT EXISTS (
         FROM losses e WHERE e.run_id = l.run_id AND e.n < l.n AND e.loss <= l.loss) AS improves
     FROM losses l
 ), paired AS (
     SELECT *, NOT improves AND NOT lag(improves) OVER (PARTITION BY run_id ORDER BY n) AS stops
-    FROM judged
+    FROM marked
 ), stopped AS (
     SELECT *, min(n) FILTER (stops) OVER (PARTITION BY run_id) AS stop_epoch FROM paired
 )

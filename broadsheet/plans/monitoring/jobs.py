@@ -66,3 +66,9 @@ def early_stopping_review(spark: SparkSession, data_dir: str, patience: int = 2)
     """Find from logged validation losses where early stopping ends each run, and its best epoch."""
     values = run_metrics.with_value(read_table(spark, data_dir, "run_metrics"))
     return run_metrics.early_stopping(run_metrics.latest_values(values), patience)
+
+
+def compare_training_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank past training runs by their best validation loss, and flag those that broke off."""
+    values = run_metrics.with_value(read_table(spark, data_dir, "run_metrics"))
+    return run_metrics.leaderboard(run_metrics.latest_values(values))

@@ -3,7 +3,7 @@ WITH bodies AS (
            CASE WHEN json_valid(payload) AND regexp_matches(payload, '^\s*\{\s*"')
                 THEN payload::JSON END AS body
     FROM api_requests
-), judged AS (
+), marked AS (
     SELECT request_id, body, try_cast(body ->> 'n_recomendacoes' AS INT) AS wanted,
            CASE WHEN body IS NULL THEN 'no_json'
                 WHEN NOT json_exists(body, '$.id_usuario') THEN 'missing_user'
@@ -16,4 +16,4 @@ WITH bodies AS (
 SELECT request_id, reason IS NULL AS valid, reason,
        CASE WHEN valid THEN body ->> 'id_usuario' END AS user_id,
        CASE WHEN valid THEN coalesce(wanted, 5) END AS n
-FROM judged
+FROM marked

@@ -114,7 +114,27 @@ def serve_recommendations(
         "current_timestamp() AS responded_at",
         f"{constant(weights, 'map<string,map<string,double>>')} AS weights",
     )
-    return publish(stamped, f"{folder}/responses", file_format="json").select(*answers.columns)
+    return publish(stamped, f"{folder}/responses", file_format="json").selectExpr(
+        "* EXCEPT (recommendations, responded_at, weights)",
+        "recommendations.page AS pages",
+        "recommendations.score AS scores",
+    )
+
+
+def recommend_with_fallback(
+    spark: SparkSession, data_dir: str, k: int = SERVED_LIST_SIZE, clock: datetime = DEFAULT_CLOCK
+) -> DataFrame:
+    """Give every caller a list: a personal one if they have read anything, else the cold one.
+
+    Unlike the API, this leaves no unknown id without an answer, and never asks the model about a
+    user of whom it knows nothing.
+    """
+    service = Service(spark, data_dir, clock)
+    ranker, callers, reads = service.together("ranker", "callers", "reads")
+    known = materialise(requests.known_callers(callers, reads.select("user_id").distinct()))
+    others = callers.where("user_id != ''").join(known, "user_id", "anti")
+    cold = ranking.cold_start(service.servable, k)
+    return responses.recommendations(others, ranker.top(known, k, reads), cold, k)
 
 
 def user_lookup(spark: SparkSession, data_dir: str, clock: datetime = DEFAULT_CLOCK) -> DataFrame:

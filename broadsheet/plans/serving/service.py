@@ -47,8 +47,9 @@ class Service(TextCorpus):
     def servable(self) -> DataFrame:
         """The articles that can be served, ready for ranking."""
         model, vocabulary, popularity = self.together("model", "vocabulary", "popularity")
-        described = vocabulary.with_content(ranking.servable(self.catalogue, popularity, self.clock))
-        return materialise(model.with_article_part(described.select(*RANKING_COLUMNS)))
+        articles = ranking.servable(self.catalogue, popularity, self.clock)
+        described = vocabulary.with_content(articles).select(*RANKING_COLUMNS)
+        return materialise(model.with_article_part(described))
 
     @on_demand
     def ranker(self) -> ranking.PersonalRanker:

@@ -20,6 +20,13 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
+def first_match(spark: SparkSession, pattern: str) -> str | None:
+    """One path that matches a glob pattern, without fetching the names of the others."""
+    file_system, location = _locate(spark, pattern)
+    found = file_system.globStatus(location)
+    return found[0].getPath().toString() if found else None
+
+
 def committed_size(spark: SparkSession, folder: str) -> int | None:
     """The bytes in `folder`, or None unless the Spark write into it was committed."""
     file_system, marker = _locate(spark, f"{folder}/_SUCCESS")

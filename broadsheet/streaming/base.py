@@ -2,10 +2,14 @@
 
 import uuid
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from broadsheet.plans.serving.service import Service
+from broadsheet.sources.versioned import VersionedTable
+
 # State lives on the executors' disks and in the checkpoint, not on their heaps.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -24,12 +28,24 @@ class StreamJob(ABC):
     """
 
     name: str
+    feeds: tuple[str, ...]
+    file_format = "parquet"
     output_mode = "append"
     stateful = False
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
+    def __init__(self, service: Service, folder: str):
+        self.service = service
+        self.spark = service.spark
         self.folder = f"{folder}/{self.name}"
+        self.open()
+
+    def stored(self, name: str, key: Sequence[str] = ()) -> VersionedTable:
+        """One of the job's own tables."""
+        return VersionedTable(self.spark, f"{self.folder}/{name}", key)
+
+    @abstractmethod
+    def open(self) -> None:
+        """Open the job's tables, and load from the service what it needs before the first batch."""
 
     def transform(self, *feeds: DataFrame) -> DataFrame:
         """The streaming part of the job, including whatever state Spark keeps for it."""

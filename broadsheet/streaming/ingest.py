@@ -1,13 +1,13 @@
 """Streaming jobs that turn arriving records into tables for training and serving."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from broadsheet.functions.times import instant
 from broadsheet.operators import articles, histories, views
 from broadsheet.operators.summaries import aggregate, stacked
 from broadsheet.operators.tfidf import Vocabulary
 from broadsheet.session import concurrently, materialise
 from broadsheet.settings import SERVED_LIST_SIZE
-from broadsheet.sources.versioned import VersionedTable
 from broadsheet.streaming.base import StreamJob
 
 
@@ -15,11 +15,12 @@ class HistoryIngest(StreamJob):
     """Appends the visits of arriving history records, and quarantines the unusable records."""
 
     name = "history_ingest"
+    feeds = ("reading_histories",)
+    file_format = "csv"
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.visits = VersionedTable(spark, f"{self.folder}/visits")
-        self.quarantine = VersionedTable(spark, f"{self.folder}/quarantine")
+    def open(self) -> None:
+        self.visits = self.stored("visits")
+        self.quarantine = self.stored("quarantine")
 
     def write(self, batch: DataFrame, label: str) -> None:
         records = histories.with_outcome(batch).drop("read_pages")
@@ -47,17 +48,22 @@ class HistoryIngest(StreamJob):
 class ArticleFeatures(StreamJob):
     """Content vectors of new and edited articles, under a vocabulary that stays frozen.
 
-    Spark keeps each page's latest record as state and passes on only the pages of a batch.
+    The vocabulary is fitted once, on the articles published before the clock. Spark keeps each
+    page's latest record as state and passes on only the pages of a batch.
     """
 
     name = "article_features"
+    feeds = ("articles",)
     output_mode = "update"
     stateful = True
 
-    def __init__(self, spark: SparkSession, folder: str, vocabulary: Vocabulary):
-        super().__init__(spark, folder)
-        self.vocabulary = vocabulary
-        self.features = VersionedTable(spark, f"{self.folder}/features", key=["page"])
+    def open(self) -> None:
+        saved = self.stored("vocabulary")
+        if not saved.exists():
+            earlier = self.service.catalogue.where(f"published_at < {instant(self.service.clock)}")
+            saved.replace(Vocabulary.fit(earlier, self.service.stop_words).to_frame(self.spark))
+        self.vocabulary = Vocabulary.from_frame(saved.read())
+        self.features = self.stored("features", key=["page"])
 
     def transform(self, article_records: DataFrame) -> DataFrame:
         return articles.catalogue(articles.prepare(article_records))
@@ -80,18 +86,18 @@ class LastRead(StreamJob):
     """
 
     name = "last_read"
+    feeds = ("page_views",)
 
-    def __init__(self, spark: SparkSession, folder: str, k: int = SERVED_LIST_SIZE):
-        super().__init__(spark, folder)
-        self.k = k
-        self.lists = VersionedTable(spark, f"{self.folder}/lists", key=["user_id"])
+    def open(self) -> None:
+        self.lists = self.stored("lists", key=["user_id"])
 
     def transform(self, page_views: DataFrame) -> DataFrame:
         return views.dated(page_views).selectExpr("user_id", "page", "viewed_at AS last_viewed_at")
 
     def write(self, batch: DataFrame, label: str) -> None:
-        newest = materialise(views.latest_pages(batch, self.k))
-        self.lists.add(views.latest_pages(self.lists.with_stored(newest), self.k), label)
+        newest = materialise(views.latest_pages(batch, SERVED_LIST_SIZE))
+        merged = views.latest_pages(self.lists.with_stored(newest), SERVED_LIST_SIZE)
+        self.lists.add(merged, label)
 
     def result(self) -> DataFrame:
         return self.lists.read()

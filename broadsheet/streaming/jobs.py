@@ -1,124 +1,83 @@
 """Run each streaming job over stored tables and return its final result.
 
 The tables land in several deliveries. The job is started after each and stops when it has caught
-up, so every batch but the first resumes from the checkpoint. On a live folder, call the job's
-`start` with `feeds.watch` instead.
+up, so every batch but the first resumes from the checkpoint. For live folders, see the command
+`follow`.
 """
 
-from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from broadsheet.functions.times import instant
-from broadsheet.operators import readers, signals
-from broadsheet.operators.tfidf import Vocabulary
-from broadsheet.plans.corpus import Corpus, TextCorpus
 from broadsheet.plans.serving.service import Service
 from broadsheet.session import concurrently, work_folder
 from broadsheet.settings import DEFAULT_CLOCK
-from broadsheet.sources.tables import read_table
-from broadsheet.sources.versioned import publish
 from broadsheet.streaming import ingest, popularity, traffic
 from broadsheet.streaming.base import StreamJob
 from broadsheet.streaming.feeds import Replay
 
 DELIVERIES = 3
 
+STREAMS = {job.name: job for job in StreamJob.__subclasses__()}
 
-def _replay(
-    spark: SparkSession,
-    data_dir: str,
-    tables: list[str],
-    make_job: Callable[[str], StreamJob],
-    file_format: str = "parquet",
-) -> DataFrame:
-    job, *feeds = concurrently(
-        spark,
-        partial(make_job, work_folder(spark)),
-        *(partial(Replay, spark, data_dir, name, DELIVERIES, file_format) for name in tables),
+
+def _replay(job_class: type[StreamJob], service: Service) -> DataFrame:
+    spark, file_format = service.spark, job_class.file_format
+    replays = (
+        partial(Replay, spark, service.data_dir, table, DELIVERIES, file_format)
+        for table in job_class.feeds
     )
+    job, *feeds = concurrently(spark, partial(job_class, service, work_folder(spark)), *replays)
     for number in range(DELIVERIES):
         job.start(*(feed.land(number) for feed in feeds)).awaitTermination()
     return job.result()
 
 
-def _interactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return signals.interaction_counts(Corpus(spark, data_dir).histories)
-
-
 def stream_history_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take in history CSV files as they land: append their visits, quarantine the rest."""
-    job = partial(ingest.HistoryIngest, spark)
-    return _replay(spark, data_dir, ["reading_histories"], job, file_format="csv")
+    return _replay(ingest.HistoryIngest, Service(spark, data_dir))
 
 
 def stream_hourly_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count views per page and hour, despite repeated, late and wrongly timed views."""
-    return _replay(spark, data_dir, ["page_views"], partial(popularity.HourlyPopularity, spark))
+    return _replay(popularity.HourlyPopularity, Service(spark, data_dir))
 
 
 def stream_live_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the popularity signal current by adding live views to the counts from the histories."""
-
-    def job(folder: str) -> StreamJob:
-        return popularity.LivePopularity(spark, folder, _interactions(spark, data_dir))
-
-    return _replay(spark, data_dir, ["page_views"], job)
+    return _replay(popularity.LivePopularity, Service(spark, data_dir))
 
 
 def stream_cold_start_top(
     spark: SparkSession, data_dir: str, clock: datetime = DEFAULT_CLOCK
 ) -> DataFrame:
     """Keep the list for new users current as articles are published and views come in."""
-
-    def job(folder: str) -> StreamJob:
-        return popularity.LiveColdStart(spark, folder, _interactions(spark, data_dir), clock)
-
-    return _replay(spark, data_dir, ["articles", "page_views"], job)
+    return _replay(popularity.LiveColdStart, Service(spark, data_dir, clock))
 
 
 def stream_article_features(
     spark: SparkSession, data_dir: str, clock: datetime = DEFAULT_CLOCK
 ) -> DataFrame:
     """Give arriving articles content vectors, with the vocabulary of those before `clock`."""
-
-    def job(folder: str) -> StreamJob:
-        corpus = TextCorpus(spark, data_dir)
-        earlier = corpus.catalogue.where(f"published_at < {instant(clock)}")
-        fitted = Vocabulary.fit(earlier, corpus.stop_words)
-        saved = publish(fitted.to_frame(spark), f"{folder}/vocabulary")
-        return ingest.ArticleFeatures(spark, folder, Vocabulary.from_frame(saved))
-
-    return _replay(spark, data_dir, ["articles"], job)
+    return _replay(ingest.ArticleFeatures, Service(spark, data_dir, clock))
 
 
 def stream_last_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each user's five most recently viewed pages current."""
-    return _replay(spark, data_dir, ["page_views"], partial(ingest.LastRead, spark))
+    return _replay(ingest.LastRead, Service(spark, data_dir))
 
 
 def stream_rerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer a stream of shortlist requests with the saved model, each exactly once."""
-
-    def job(folder: str) -> StreamJob:
-        return traffic.LiveRerank(spark, folder, Service(spark, data_dir).reranker)
-
-    return _replay(spark, data_dir, ["rerank_requests"], job)
+    return _replay(traffic.LiveRerank, Service(spark, data_dir))
 
 
 def stream_request_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the request log: hourly traffic and latency by rejection reason or kind of user."""
-
-    def job(folder: str) -> StreamJob:
-        users = readers.known_users(read_table(spark, data_dir, "reading_histories"))
-        return traffic.RequestMonitor(spark, folder, users)
-
-    return _replay(spark, data_dir, ["api_requests"], job)
+    return _replay(traffic.RequestMonitor, Service(spark, data_dir))
 
 
 def stream_shortlist_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match each shortlist request with the views that its user makes in the next hour."""
-    job = partial(traffic.ShortlistHits, spark)
-    return _replay(spark, data_dir, ["rerank_requests", "page_views"], job)
+    return _replay(traffic.ShortlistHits, Service(spark, data_dir))

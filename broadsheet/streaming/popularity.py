@@ -4,23 +4,21 @@ A copy of a view may come at any time, and no late view may be lost. A watermark
 of the two, so the ids of all counted views stay in the state store, spread evenly by view_id.
 """
 
-from datetime import datetime
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from broadsheet.functions.text import trimmed
 from broadsheet.functions.times import instant
 from broadsheet.operators import articles, ranking, signals, views
 from broadsheet.operators.summaries import aggregate, stacked, with_scalar
 from broadsheet.session import concurrently
-from broadsheet.settings import DEFAULT_CLOCK, SERVED_LIST_SIZE
-from broadsheet.sources.versioned import VersionedTable
+from broadsheet.settings import SERVED_LIST_SIZE
 from broadsheet.streaming.base import StreamJob
 
 _TOTALS = ("sum(n_history) AS n_history", "sum(n_views) AS n_views")
 
 
-def _from_histories(interactions: DataFrame) -> DataFrame:
+def _from_histories(histories: DataFrame) -> DataFrame:
+    interactions = signals.interaction_counts(histories)
     return interactions.selectExpr("page", "n_interactions AS n_history", "0L AS n_views")
 
 
@@ -35,12 +33,12 @@ class HourlyPopularity(StreamJob):
     """Views per page and hour; those without a page or with a doubtful time are set aside."""
 
     name = "hourly_popularity"
+    feeds = ("page_views",)
     stateful = True
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.counts = VersionedTable(spark, f"{self.folder}/counts", key=["hour_start", "page"])
-        self.set_aside = VersionedTable(spark, f"{self.folder}/set_aside")
+    def open(self) -> None:
+        self.counts = self.stored("counts", key=["hour_start", "page"])
+        self.set_aside = self.stored("set_aside")
 
     def transform(self, page_views: DataFrame) -> DataFrame:
         return views.tidied(page_views.dropDuplicates(["view_id"])).selectExpr(
@@ -73,12 +71,13 @@ class LivePopularity(StreamJob):
     """History entries plus live views per page. Every batch rescales all pages."""
 
     name = "live_popularity"
+    feeds = ("page_views",)
     stateful = True
 
-    def __init__(self, spark: SparkSession, folder: str, interactions: DataFrame):
-        super().__init__(spark, folder)
-        self.table = VersionedTable(spark, f"{self.folder}/popularity")
-        self._publish(_from_histories(interactions), "start")
+    def open(self) -> None:
+        self.table = self.stored("popularity")
+        if not self.table.exists():
+            self._publish(_from_histories(self.service.histories), "start")
 
     def transform(self, page_views: DataFrame) -> DataFrame:
         return _from_views(page_views).where("page IS NOT NULL").drop("received_at")
@@ -101,22 +100,14 @@ class LiveColdStart(StreamJob):
     """
 
     name = "live_cold_start"
+    feeds = ("articles", "page_views")
     stateful = True
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        interactions: DataFrame,
-        first_clock: datetime = DEFAULT_CLOCK,
-        k: int = SERVED_LIST_SIZE,
-    ):
-        super().__init__(spark, folder)
-        self.first_clock = first_clock
-        self.k = k
-        self.pages = VersionedTable(spark, f"{self.folder}/pages")
-        self.top = VersionedTable(spark, f"{self.folder}/top")
-        self.pages.replace(_from_histories(interactions), "start")
+    def open(self) -> None:
+        self.pages = self.stored("pages")
+        self.top = self.stored("top")
+        if not self.pages.exists():
+            self.pages.replace(_from_histories(self.service.histories), "start")
 
     def transform(self, article_records: DataFrame, page_views: DataFrame) -> DataFrame:
         published = article_records.where(f"{articles.REJECTION} IS NULL").selectExpr(
@@ -137,10 +128,11 @@ class LiveColdStart(StreamJob):
         pages = self.pages.replace(merged, label).read()
         seen = pages.where("page IS NOT NULL AND n_history + n_views > 0")
         popular = signals.with_popularity(seen, "n_history + n_views")
-        clock = f"coalesce(max(received_at), {instant(self.first_clock)})"
+        clock = f"coalesce(max(received_at), {instant(self.service.clock)})"
         clocked = with_scalar(popular.where("record_id IS NOT NULL"), "as_of", pages, clock)
         aged = signals.with_stepped_recency(clocked, "as_of")
-        self.top.replace(ranking.cold_start(aged, self.k, "as_of").drop("published_on"), label)
+        best = ranking.cold_start(aged, SERVED_LIST_SIZE, "as_of")
+        self.top.replace(best.drop("published_on"), label)
 
     def result(self) -> DataFrame:
         return self.top.read()

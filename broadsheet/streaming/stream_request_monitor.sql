@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH marked AS (
     SELECT date_trunc('hour', received_at) AS hour_start,
            CASE WHEN NOT valid THEN reason
                 WHEN starts_with(user_id, 'novo_usuario_') THEN 'new_user'
@@ -10,5 +10,5 @@ WITH judged AS (
     LEFT JOIN user_index USING (user_id)
 )
 SELECT hour_start, outcome, count(*) AS n_requests, avg(ms) AS mean_ms, max(ms) AS max_ms
-FROM judged
+FROM marked
 GROUP BY ALL

@@ -1,12 +1,10 @@
 """Streaming jobs that answer and watch requests."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from broadsheet.operators import hits, requests
-from broadsheet.operators.shortlists import Reranker
 from broadsheet.operators.summaries import aggregate, stacked
 from broadsheet.session import materialise
-from broadsheet.sources.versioned import VersionedTable
 from broadsheet.streaming.base import StreamJob
 
 
@@ -14,11 +12,11 @@ class LiveRerank(StreamJob):
     """Appends one answer per shortlist request, from a ranker that is loaded beforehand."""
 
     name = "live_rerank"
+    feeds = ("rerank_requests",)
 
-    def __init__(self, spark: SparkSession, folder: str, reranker: Reranker):
-        super().__init__(spark, folder)
-        self.reranker = reranker
-        self.responses = VersionedTable(spark, f"{self.folder}/responses")
+    def open(self) -> None:
+        self.reranker = self.service.reranker
+        self.responses = self.stored("responses")
 
     def write(self, batch: DataFrame, label: str) -> None:
         self.responses.add(self.reranker.answers(batch), label)
@@ -31,12 +29,12 @@ class RequestMonitor(StreamJob):
     """Audits every API request, and keeps traffic and latency per hour and outcome."""
 
     name = "request_monitor"
+    feeds = ("api_requests",)
 
-    def __init__(self, spark: SparkSession, folder: str, known_users: DataFrame):
-        super().__init__(spark, folder)
-        self.known_users = materialise(known_users)
-        self.audit = VersionedTable(spark, f"{self.folder}/audit")
-        self.hours = VersionedTable(spark, f"{self.folder}/hours", key=["hour_start", "outcome"])
+    def open(self) -> None:
+        self.known_users = materialise(self.service.users)
+        self.audit = self.stored("audit")
+        self.hours = self.stored("hours", key=["hour_start", "outcome"])
 
     def transform(self, api_requests: DataFrame) -> DataFrame:
         return requests.checked(api_requests)
@@ -72,11 +70,11 @@ class ShortlistHits(StreamJob):
     """
 
     name = "shortlist_hits"
+    feeds = ("rerank_requests", "page_views")
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.events = VersionedTable(spark, f"{self.folder}/events")
-        self.table = VersionedTable(spark, f"{self.folder}/hits", key=["rerank_id"])
+    def open(self) -> None:
+        self.events = self.stored("events")
+        self.table = self.stored("hits", key=["rerank_id"])
 
     def transform(self, rerank_requests: DataFrame, page_views: DataFrame) -> DataFrame:
         return stacked(hits.offers(rerank_requests), hits.timely_views(page_views))

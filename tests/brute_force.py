@@ -101,7 +101,8 @@ def hybrid_scores(data_dir: str) -> pd.DataFrame:
 
 def without_read(scores: pd.DataFrame, data_dir: str) -> pd.DataFrame:
     """A table of users by pages with NaN for the pairs in the read sets."""
-    read = rows("user_read_sets", data_dir).pivot(index="user_id", columns="page", values="user_idx")
+    reads = rows("user_read_sets", data_dir)
+    read = reads.pivot(index="user_id", columns="page", values="user_idx")
     return scores.mask(read.reindex_like(scores).notna())
 
 

@@ -120,7 +120,8 @@ def test_neighbours_among_many_copies_and_small_tiles(scattered):
     best = best_values(pd.DataFrame(values @ values.T).mask(np.eye(300, dtype=bool)), 5)
     assert len(found) == 1500 and not found.duplicated(["page", "neighbour"]).any()
     assert (found.page != found.neighbour).all()
-    assert (found.similarity >= cells(best, numbers(found.page), found["rank"]) - 0.02).mean() >= 0.9
+    wanted = cells(best, numbers(found.page), found["rank"])
+    assert (found.similarity >= wanted - 0.02).mean() >= 0.9
 
 
 def test_draws_are_even_and_ignore_partitioning(spark, scattered):
@@ -149,7 +150,8 @@ def test_large_audiences_are_estimated_closely_whatever_the_repeats(spark):
         "timestamp_seconds(id DIV 30000 * 86400) AS viewed_at",
     )
     found = views.daily_readers(feed).orderBy("day").toPandas()
-    assert found.equals(views.daily_readers(feed.union(feed).repartition(3)).orderBy("day").toPandas())
+    repeated = feed.union(feed).repartition(3)
+    assert found.equals(views.daily_readers(repeated).orderBy("day").toPandas())
     assert list(found.n_views) == [30_000] * 3
     np.testing.assert_allclose(found.readers, 30_000, rtol=0.04)
     np.testing.assert_allclose(found.readers_to_date, [30_000, 50_000, 50_000], rtol=0.04)
@@ -160,7 +162,9 @@ def test_a_hot_page_is_split_between_tasks(scattered):
     scattered.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
     scattered.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
     histories = scattered.range(20_000, numPartitions=8).selectExpr(
-        "id AS record_id", "string(id) AS user_id", "array('0', string(id), string(id + 1)) AS pages"
+        "id AS record_id",
+        "string(id) AS user_id",
+        "array('0', string(id), string(id + 1)) AS pages",
     )
     catalogue = materialise(scattered.range(20_001).selectExpr("string(id) AS page").distinct())
     reads = readers.read_sets(histories, catalogue)

@@ -20,7 +20,8 @@ def test_scores_follow_the_layers_and_respect_their_bound(seed, weight_size, inp
     random = np.random.default_rng(seed)
     network = Network(random.normal(scale=weight_size, size=N_PARAMETERS))
     inputs = random.normal(scale=input_size, size=(200, INPUT_SIZE))
-    scores = network.scores(network.user_part(inputs[:, :16]) + network.article_part(inputs[:, 16:]))
+    first_sums = network.user_part(inputs[:, :16]) + network.article_part(inputs[:, 16:])
+    scores = network.scores(first_sums)
     wanted = 1 / (1 + np.exp(-brute_force.logits(parts(network), inputs)))
     np.testing.assert_allclose(scores, wanted, atol=1e-11)
     assert scores.max() <= network.highest_score()

@@ -160,11 +160,12 @@ def test_percentiles_lie_at_their_places(found, rows):
 @runs("train_embeddings", "sample")
 def test_embeddings_predict_later_views(found, rows, data_dir):
     reads = rows("user_read_sets")
-    users, articles = (found[found.kind == k].set_index("id").embedding for k in ("user", "article"))
+    vectors = found.set_index(["kind", "id"]).embedding
+    users, articles = vectors["user"], vectors["article"]
     assert sorted(users.index) == sorted(set(reads.user_id))
     assert sorted(articles.index) == sorted(set(reads.page))
     pairs = pd.DataFrame(shortlisted(rows, users.index, articles.index), columns=PAIR)
-    pairs["affinity"] = (np.stack(users[pairs.user_id]) * np.stack(articles[pairs.page])).sum(axis=1)
+    pairs["affinity"] = np.vecdot(np.stack(users[pairs.user_id]), np.stack(articles[pairs.page]))
     assert_beats_reader_count(pairs, "affinity", reads, rows, data_dir, least=0.7)
 
 

@@ -58,6 +58,7 @@ def test_only_plausible_times_among_the_first_fifty_stay(spark):
         ],
         str([-1] * 49 + [60, 120]): [utc(1970, 1, 1, 0, 1)],
         '[60, "soon"]': [],
+        '[60, "12:30:00"]': [],
         "[60.5]": [],
         None: [],
     }

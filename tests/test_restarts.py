@@ -36,7 +36,7 @@ def snapshot(folder: Path) -> dict[Path, int]:
 
 def test_upserts_apply_once_and_a_failed_write_changes_nothing(spark, tmp_path):
     def rows(*keys: int, value: str):
-        return spark.sql(f"SELECT explode(array{keys + keys[:1]}) AS key, {value} AS value").distinct()
+        return spark.range(min(keys), max(keys) + 1).selectExpr("id AS key", f"{value} AS value")
 
     table = VersionedTable(spark, str(tmp_path), key=["key"], max_parts=2)
     table.add(rows(1, 2, value="'first'"), "one").add(rows(2, 3, value="'second'"), "two")
@@ -101,7 +101,8 @@ def test_files_merge_in_any_order_and_only_once(spark, tmp_path):
     edits = [article("a", at(), "first"), article(" a", at(), "edit"), article("a", None, "bad")]
     articles = stores.CurrentArticles(spark, str(tmp_path))
     merged = articles.merge_files(frame(spark, "articles", numbered(edits, 1)), [3, 2, 1, 2])
-    assert tuples(merged.select("page", "title", "first_file_no", "n_records")) == [("a", "edit", 1, 2)]
+    outcome = merged.select("page", "title", "first_file_no", "n_records")
+    assert tuples(outcome) == [("a", "edit", 1, 2)]
     assert tuples(articles.rejects.read().select("title", "reason")) == [("bad", "no_date")]
 
     sent = [history("u", ["a"]), history("u", [" b", None, "b"]), history("u", "[c]")]

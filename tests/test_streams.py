@@ -6,42 +6,30 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from broadsheet.operators import signals
-from broadsheet.operators.tfidf import Vocabulary
+from broadsheet import cli
 from broadsheet.plans.serving.service import Service
 from broadsheet.sql_statements import load_statements
 from broadsheet.streaming import feeds, ingest, popularity, traffic
 from tests import small_tables
 from tests.comparison import assert_same_rows, run_sql
 
-
-def interactions(service: Service):
-    return signals.interaction_counts(service.histories)
-
-
-def early_vocabulary(service: Service):
-    earlier = service.catalogue.where("published_at < '2025-03-01'")
-    return Vocabulary.fit(earlier, service.stop_words)
-
-
-# For each statement: the job, its feeds, and what else it is built from.
 JOBS = {
-    "stream_history_ingest": (ingest.HistoryIngest, ["reading_histories"]),
-    "stream_article_features": (ingest.ArticleFeatures, ["articles"], early_vocabulary),
-    "stream_last_read": (ingest.LastRead, ["page_views"]),
-    "stream_hourly_popularity": (popularity.HourlyPopularity, ["page_views"]),
-    "stream_live_popularity": (popularity.LivePopularity, ["page_views"], interactions),
-    "stream_cold_start_top": (popularity.LiveColdStart, ["articles", "page_views"], interactions),
-    "stream_rerank": (traffic.LiveRerank, ["rerank_requests"], lambda s: s.reranker),
-    "stream_request_monitor": (traffic.RequestMonitor, ["api_requests"], lambda s: s.users),
-    "stream_shortlist_hits": (traffic.ShortlistHits, ["rerank_requests", "page_views"]),
+    "stream_history_ingest": ingest.HistoryIngest,
+    "stream_article_features": ingest.ArticleFeatures,
+    "stream_last_read": ingest.LastRead,
+    "stream_hourly_popularity": popularity.HourlyPopularity,
+    "stream_live_popularity": popularity.LivePopularity,
+    "stream_cold_start_top": popularity.LiveColdStart,
+    "stream_rerank": traffic.LiveRerank,
+    "stream_request_monitor": traffic.RequestMonitor,
+    "stream_shortlist_hits": traffic.ShortlistHits,
 }
 
 
 @pytest.mark.parametrize("statement", JOBS)
 def test_disorder_and_a_failure_lose_and_repeat_nothing(spark, folders, tmp_path, statement):
-    job_class, tables, *makers = JOBS[statement]
-    arguments = [make(Service(spark, folders["odd"])) for make in makers]
+    job_class, service = JOBS[statement], Service(spark, folders["odd"])
+    tables = job_class.feeds
     rows = small_tables.odd_rows()
     for name in tables:
         random.Random(2).shuffle(rows[name])
@@ -62,11 +50,20 @@ def test_disorder_and_a_failure_lose_and_repeat_nothing(spark, folders, tmp_path
             raise RuntimeError("stopped")
 
     deliver(0)
-    run(job_class(spark, str(tmp_path), *arguments))
+    run(job_class(service, str(tmp_path)))
     deliver(1)
     with pytest.raises(StreamingQueryException, match="stopped"):
-        run(StopsBeforeCommit(spark, str(tmp_path), *arguments))
-    resumed = job_class(spark, str(tmp_path), *arguments)
+        run(StopsBeforeCommit(service, str(tmp_path)))
+    resumed = job_class(service, str(tmp_path))
     run(resumed)
     wanted = run_sql(load_statements()[statement], folders["odd"])
     assert_same_rows(resumed.result().toArrow(), wanted)
+
+
+def test_following_a_live_folder(spark, folders, tmp_path):
+    views = small_tables.odd_rows()["page_views"]
+    small_tables.write(tmp_path / "page_views", {"page_views": views})
+    places = [str(tmp_path), folders["odd"], f"{tmp_path}/out"]
+    cli.main(["follow", "last_read", *places, "--result", f"{tmp_path}/lists"])
+    wanted = run_sql(load_statements()["stream_last_read"], folders["odd"])
+    assert_same_rows(pq.read_table(tmp_path / "lists"), wanted)
