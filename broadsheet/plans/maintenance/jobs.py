@@ -1,6 +1,6 @@
 """Jobs that keep stored tables current. Run again on the same `output_dir`, they continue."""
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,7 +63,8 @@ def export_histories_from_views(
 ) -> DataFrame:
     """Write each user's views as one history record in CSV, and return them as parsed back."""
     records = views.as_history_records(read_table(spark, data_dir, "page_views"))
-    pattern = exports.write_export(records, f"{work_folder(spark, output_dir)}/history_export")
+    folder = f"{work_folder(spark, output_dir)}/history_exports/{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+    pattern = exports.write_export(records, folder)
     written = spark.read.schema(HISTORY_FIELDS).options(**exports.READ_OPTIONS).csv(pattern)
     return histories.typed_lists(written, histories.JSON_PAGES).selectExpr(
         "user_id",
