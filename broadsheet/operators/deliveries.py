@@ -1,16 +1,30 @@
 """Cut a stored feed into the deliveries in which it is worked off."""
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 
 
-def with_delivery(rows: DataFrame, arrival: str, n_deliveries: int) -> DataFrame:
-    """Add `delivery`, from 0: about equal shares of the rows by the whole number `arrival`."""
+def _borders(rows: DataFrame, arrival: str, n_deliveries: int) -> list[int]:
+    """The values of the whole number `arrival` that cut the rows into about equal shares."""
     shares = ", ".join(f"{at / n_deliveries}D" for at in range(1, n_deliveries + 1))
     (ends,) = rows.selectExpr(f"percentile_approx({arrival}, array({shares}), 100)").first()
-    passed = (f"int({arrival} > {end}L)" for end in (ends or [])[:-1])
+    return (ends or [])[:-1]
+
+
+def with_delivery(rows: DataFrame, arrival: str, n_deliveries: int) -> DataFrame:
+    """Add `delivery`, from 0, rising with the whole number `arrival`."""
+    passed = (f"int({arrival} > {border}L)" for border in _borders(rows, arrival, n_deliveries))
     return rows.selectExpr("*", f"int({' + '.join(passed) or 0}) AS delivery")
 
 
+def by_time(rows: DataFrame, time: str, n_deliveries: int) -> list[DataFrame]:
+    """The deliveries in order, each as a range of the column `time` that a scan can skip to."""
+    borders = _borders(rows, f"unix_micros({time})", n_deliveries)
+    passed = ["true", *(f"{time} > timestamp_micros({border})" for border in borders), "false"]
+    return [rows.where(f"{start} AND NOT {end}") for start, end in pairwise(passed)]
+
+
 def file_numbers(records: DataFrame) -> list[int]:
     """The numbers of the export files that `records` came in, ascending."""
     return sorted(row.file_no for row in records.select("file_no").distinct().collect())

@@ -37,8 +37,8 @@ class Corpus:
 
     catalogue_columns = ("page", "record_id", "published_at")
 
-    def __init__(self, spark: SparkSession, data_dir: str | None = None, **given: DataFrame):
-        """Tables `given` by name, such as processed histories, replace those of `data_dir`."""
+    def __init__(self, spark: SparkSession, data_dir: str | None = None, **given):
+        """Properties `given` by name, such as processed histories, are used as they are."""
         self.spark = spark
         self.data_dir = data_dir
         vars(self).update(given)

@@ -11,14 +11,36 @@ from broadsheet.operators import quality
 from broadsheet.operators.summaries import report
 from broadsheet.plans.examples.stage import DrawOptions
 from broadsheet.plans.preparation import dataset
+from broadsheet.plans.quality.jobs import profile_dataset
 from broadsheet.plans.serving.service import Service
 from broadsheet.plans.training import workflow
-from broadsheet.settings import DEFAULT_CLOCK, DEFAULT_SEED
+from broadsheet.settings import DEFAULT_CLOCK, DEFAULT_SEED, SERVED_LIST_SIZE
+from broadsheet.sources import exports
 from broadsheet.sources.bundles import BundleStore
+from broadsheet.sources.tables import SCHEMAS
 from broadsheet.streaming import feeds
 from broadsheet.streaming.jobs import STREAMS
 
 
+def _stop_words(spark: SparkSession, language: str) -> DataFrame:
+    words = StopWordsRemover.loadDefaultStopWords(language)
+    return report(spark, [(word,) for word in words], SCHEMAS["stop_words"])
+
+
+def import_exports(
+    spark: SparkSession, histories: str, articles: str, data_dir: str, language: str = "portuguese"
+) -> DataFrame:
+    """Start a new folder of input tables from the CSV files that match two patterns."""
+    tables = {
+        "reading_histories": exports.read_histories(spark, histories),
+        "articles": exports.read_articles(spark, articles),
+        "stop_words": _stop_words(spark, language),
+    }
+    for name, rows in tables.items():
+        rows.write.parquet(f"{data_dir}/{name}.parquet")
+    return profile_dataset(spark, data_dir)
+
+
 def prepare(spark: SparkSession, histories: str, articles: str, output_dir: str) -> DataFrame:
     """Process the CSV files that match two patterns, replace the dataset and show its profile."""
     tables = dataset.build(spark, histories, articles, f"{output_dir}/dataset").tables
@@ -35,12 +57,23 @@ def train(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Train and publish a model. Run `prepare` first if the files changed since the last run."""
-    words = [(word,) for word in StopWordsRemover.loadDefaultStopWords(language)]
     options = TrainingOptions(seed=seed), DrawOptions(seed, budget=budget)
-    workflow.train(histories, articles, report(spark, words, "word string"), output_dir, *options)
+    workflow.train(histories, articles, _stop_words(spark, language), output_dir, *options)
     return models(spark, output_dir)
 
 
+def recommend(
+    spark: SparkSession,
+    output_dir: str,
+    user_id: str,
+    k: int = SERVED_LIST_SIZE,
+    clock: datetime = DEFAULT_CLOCK,
+) -> DataFrame:
+    """Show one user's list from the current model."""
+    caller = report(spark, [(user_id,)], "user_id string")
+    return workflow.recommend(caller, output_dir, k, clock).orderBy("rank").limit(k)
+
+
 def models(spark: SparkSession, output_dir: str) -> DataFrame:
     """List the published models, and which of them is the current one."""
     store, rows = BundleStore(spark, f"{output_dir}/models"), []
@@ -65,6 +98,7 @@ def follow(
     output_dir: str,
     every: str | None = None,
     clock: datetime = DEFAULT_CLOCK,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Run a streaming job on the files that land in `<feeds_dir>/<table>/`.
 
@@ -72,7 +106,7 @@ def follow(
     """
     if stream not in STREAMS:
         raise ValueError(f"No stream is called {stream}; choose from {', '.join(STREAMS)}")
-    job = STREAMS[stream](Service(spark, data_dir, clock), output_dir)
+    job = STREAMS[stream](Service(spark, data_dir, clock, model_dir), output_dir)
     watched = (feeds.watch(spark, t, f"{feeds_dir}/{t}", job.file_format) for t in job.feeds)
     job.start(*watched, every=every).awaitTermination()
     return job.result()

@@ -13,20 +13,22 @@ from broadsheet.settings import DEFAULT_CLOCK, SERVED_LIST_SIZE
 from broadsheet.sources.tables import read_table
 
 
-def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def classification_metrics(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Measure the saved model's loss, accuracy, precision and recall against later views."""
-    service = Service(spark, data_dir)
+    service = Service(spark, data_dir, model_dir=model_dir)
     viewed = views.viewed_pairs(service.table("page_views"))
     return evaluation.classification_metrics(views.with_label(service.shortlist_scores(), viewed))
 
 
-def signal_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+def signal_auc(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Measure how well the model, popularity and recency each tell viewed pairs from others.
 
     Unlike accuracy, the area under the ROC curve needs no threshold, so it shows whether the
     saved model still orders shortlists better than the signals that cost nothing.
     """
-    service = Service(spark, data_dir)
+    service = Service(spark, data_dir, model_dir=model_dir)
     scores, by_page = concurrently(
         spark,
         service.shortlist_scores,
@@ -38,17 +40,20 @@ def signal_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalogue_coverage(
-    spark: SparkSession, data_dir: str, clock: datetime = DEFAULT_CLOCK
+    spark: SparkSession,
+    data_dir: str,
+    clock: datetime = DEFAULT_CLOCK,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Measure how much of the catalogue the personal lists reach, overall and by freshness."""
-    service = Service(spark, data_dir, clock)
+    service = Service(spark, data_dir, clock, model_dir)
     lists = service.personal_lists()
     return evaluation.coverage(lists, signals.with_stepped_recency(service.catalogue, clock))
 
 
-def list_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
+def list_diversity(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Measure how varied in content each ranked shortlist is."""
-    service = Service(spark, data_dir)
+    service = Service(spark, data_dir, model_dir=model_dir)
     ranked, terms = concurrently(
         spark,
         lambda: service.reranker.rank(service.table("rerank_requests")),
@@ -57,9 +62,14 @@ def list_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.diversity(ranked, terms)
 
 
-def hit_rate(spark: SparkSession, data_dir: str, clock: datetime = DEFAULT_CLOCK) -> DataFrame:
+def hit_rate(
+    spark: SparkSession,
+    data_dir: str,
+    clock: datetime = DEFAULT_CLOCK,
+    model_dir: str | None = None,
+) -> DataFrame:
     """Compare how often users go on to view a page of their own list and of the cold-start list."""
-    service = Service(spark, data_dir, clock)
+    service = Service(spark, data_dir, clock, model_dir)
     personal = service.personal_lists()
     cold = ranking.cold_start(service.servable, SERVED_LIST_SIZE)
     later = views.dated(service.table("page_views")).where(f"viewed_at >= {instant(clock)}")
@@ -67,9 +77,9 @@ def hit_rate(spark: SparkSession, data_dir: str, clock: datetime = DEFAULT_CLOCK
     return evaluation.hit_rates(personal, cold, of_callers, SERVED_LIST_SIZE)
 
 
-def signal_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+def signal_ablation(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Show what each signal adds, by ranking the same shortlists with each and with both blends."""
-    service = Service(spark, data_dir)
+    service = Service(spark, data_dir, model_dir=model_dir)
     shortlists = service.table("rerank_requests")
     viewed = views.viewed_pairs(service.table("page_views"))
     pairs = requests.shortlisted_pairs(shortlists).join(viewed, ["user_id", "page"])

@@ -38,11 +38,8 @@ def merge_views_into_reads(
     reads = stores.LiveReads(spark, work_folder(spark, output_dir))
     if not reads.table.exists():
         reads.start(corpus.reads)
-    feed = deliveries.with_delivery(
-        read_table(spark, data_dir, "page_views"), "unix_micros(received_at)", n_deliveries
-    )
-    for number in range(n_deliveries):
-        reads.merge(feed.where(f"delivery = {number}"), corpus.catalogue)
+    for delivery in deliveries.by_time(corpus.table("page_views"), "received_at", n_deliveries):
+        reads.merge(delivery, corpus.catalogue)
     return reads.table.read()
 
 
@@ -82,9 +79,10 @@ def refresh_cached_lists(
     output_dir: str | None = None,
     clock: datetime = DEFAULT_CLOCK,
     min_calls: int = 5,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Cache the lists of frequent callers, and refresh only those that views have made stale."""
-    service = Service(spark, data_dir, clock)
+    service = Service(spark, data_dir, clock, model_dir)
     cache = stores.ListCache(spark, work_folder(spark, output_dir), SERVED_LIST_SIZE)
     if not cache.table.exists():
         cache.fill(service.personal_lists(min_calls=min_calls))

@@ -74,16 +74,20 @@ def cold_start_with_decay(
     return ranking.decayed_ranking(_servable(spark, data_dir, clock))
 
 
-def score_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_pairs(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Score every shortlisted pair of user and article with the saved network."""
-    return Service(spark, data_dir).shortlist_scores()
+    return Service(spark, data_dir, model_dir=model_dir).shortlist_scores()
 
 
 def hybrid_top_articles(
-    spark: SparkSession, data_dir: str, k: int = SERVED_LIST_SIZE, clock: datetime = DEFAULT_CLOCK
+    spark: SparkSession,
+    data_dir: str,
+    k: int = SERVED_LIST_SIZE,
+    clock: datetime = DEFAULT_CLOCK,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Find each known caller's true best unread articles by model, popularity and recency."""
-    return Service(spark, data_dir, clock).personal_lists(k)
+    return Service(spark, data_dir, clock, model_dir).personal_lists(k)
 
 
 def serve_recommendations(
@@ -91,11 +95,12 @@ def serve_recommendations(
     data_dir: str,
     output_dir: str | None = None,
     clock: datetime = DEFAULT_CLOCK,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Answer every logged request and write the responses as JSON. Each user is ranked once."""
     folder = work_folder(spark, output_dir)
     checked = materialise(requests.checked(read_table(spark, data_dir, "api_requests")))
-    service = Service(spark, data_dir, clock, checked_requests=checked)
+    service = Service(spark, data_dir, clock, model_dir, checked_requests=checked)
 
     def cold_list() -> DataFrame:
         (longest,) = service.callers.where(is_new_user()).selectExpr("max(longest)").first()
@@ -122,14 +127,18 @@ def serve_recommendations(
 
 
 def recommend_with_fallback(
-    spark: SparkSession, data_dir: str, k: int = SERVED_LIST_SIZE, clock: datetime = DEFAULT_CLOCK
+    spark: SparkSession,
+    data_dir: str,
+    k: int = SERVED_LIST_SIZE,
+    clock: datetime = DEFAULT_CLOCK,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Give every caller a list: a personal one if they have read anything, else the cold one.
 
     Unlike the API, this leaves no unknown id without an answer, and never asks the model about a
     user of whom it knows nothing.
     """
-    service = Service(spark, data_dir, clock)
+    service = Service(spark, data_dir, clock, model_dir)
     ranker, callers, reads = service.together("ranker", "callers", "reads")
     known = materialise(requests.known_callers(callers, reads.select("user_id").distinct()))
     others = callers.where("user_id != ''").join(known, "user_id", "anti")
@@ -137,9 +146,14 @@ def recommend_with_fallback(
     return responses.recommendations(others, ranker.top(known, k, reads), cold, k)
 
 
-def user_lookup(spark: SparkSession, data_dir: str, clock: datetime = DEFAULT_CLOCK) -> DataFrame:
+def user_lookup(
+    spark: SparkSession,
+    data_dir: str,
+    clock: datetime = DEFAULT_CLOCK,
+    model_dir: str | None = None,
+) -> DataFrame:
     """Give each calling user's kind, history size, last read articles and recommendations."""
-    service = Service(spark, data_dir, clock)
+    service = Service(spark, data_dir, clock, model_dir)
     personal, last_read = concurrently(
         spark, service.personal_lists, lambda: materialise(_last_read(service))
     )
@@ -147,17 +161,22 @@ def user_lookup(spark: SparkSession, data_dir: str, clock: datetime = DEFAULT_CL
     return responses.lookups(service.callers, service.reads, last_read, personal, cold)
 
 
-def rerank_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def rerank_candidates(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Rank each request's shortlist with the model, falling back to the cold-start list."""
-    service = Service(spark, data_dir)
+    service = Service(spark, data_dir, model_dir=model_dir)
     return service.reranker.rank(service.table("rerank_requests"))
 
 
 def recommendation_cards(
-    spark: SparkSession, data_dir: str, clock: datetime = DEFAULT_CLOCK
+    spark: SparkSession,
+    data_dir: str,
+    clock: datetime = DEFAULT_CLOCK,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Prepare ranked shortlists for display, with rounded figures and a freshness label."""
-    return shortlists.cards(rerank_candidates(spark, data_dir), clock)
+    return shortlists.cards(rerank_candidates(spark, data_dir, model_dir), clock)
 
 
 def content_rerank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,9 +230,10 @@ def approx_recommend_all_users(
     data_dir: str,
     output_dir: str | None = None,
     clock: datetime = DEFAULT_CLOCK,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Precompute five articles for every known user, within a bounded loss of the true best."""
-    service = Service(spark, data_dir, clock)
+    service = Service(spark, data_dir, clock, model_dir)
     pool, users, reads = concurrently(
         spark,
         lambda: service.servable,

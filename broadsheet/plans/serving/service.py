@@ -5,21 +5,35 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from broadsheet.model.scoring import HybridModel
+from broadsheet.model.store import Recommender
 from broadsheet.operators import ranking, requests
 from broadsheet.operators.shortlists import Reranker
+from broadsheet.operators.tfidf import Vocabulary
 from broadsheet.plans.corpus import TextCorpus, on_demand
-from broadsheet.session import materialise
+from broadsheet.session import configure, materialise
 from broadsheet.settings import DEFAULT_CLOCK, SERVED_LIST_SIZE
 
 RANKING_COLUMNS = ("page", "record_id", "popularity", "recency", "published_on", "content")
 
 
 class Service(TextCorpus):
-    """A corpus together with the saved model and the requests in the same folder."""
+    """A corpus together with the requests in its folder and the model that answers them.
+
+    That is the model in the folder's saved tables, or else the current one of the model store
+    `model_dir`, which brings along the vocabulary it was trained with.
+    """
 
     def __init__(
-        self, spark: SparkSession, data_dir: str, clock: datetime = DEFAULT_CLOCK, **given
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        clock: datetime = DEFAULT_CLOCK,
+        model_dir: str | None = None,
+        **given,
     ):
+        if model_dir is not None:
+            saved = Recommender.load(configure(spark), model_dir)
+            given |= {"model": saved.model, "vocabulary": Vocabulary.from_frame(saved.vocabulary)}
         super().__init__(spark, data_dir, **given)
         self.clock = clock
 

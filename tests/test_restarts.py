@@ -168,6 +168,14 @@ def test_from_exported_views_to_recommendations(spark, folders, tmp_path, caplog
     kinds = spark.read.parquet(f"{tmp_path}/lists").select("kind").distinct()
     assert tuples(kinds) == [("cold_start",), ("modelo",)]
 
+    call = {"request_id": 1, "payload": '{"id_usuario": "ana"}'}
+    tables = small_tables.write(tmp_path / "tables", {"api_requests": [call]})
+    deployment.import_exports(spark, histories, articles, tables)
+    served = cli.TABLE_JOBS["recommend_with_fallback"](spark, tables, model_dir=f"{output}/models")
+    asked = deployment.recommend(spark, output, "ana").toArrow()
+    assert set(asked["kind"].to_pylist()) == {"modelo"}
+    assert_same_rows(served.toArrow(), asked)
+
 
 def test_a_cluster_needs_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=None)
