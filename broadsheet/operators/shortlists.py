@@ -23,6 +23,9 @@ _LISTED_PAGES = f"explode({distinct_pages('candidates')}) AS page"
 _HAS_SHORTLIST = "coalesce(array_size(candidates) > 0, false)"
 _COLUMNS = "rerank_id rank kind page score model_score popularity recency published_on".split()
 
+# A wanted length above this is first cut down to the size of the catalogue.
+_USUAL_LENGTH = 100
+
 # The front end's labels for an article's age, by the most days that each allows.
 _FRESHNESS_LABELS = ((7, "Última semana"), (30, "Último mês"))
 _OLDER_LABEL = "Mais antigo"
@@ -48,10 +51,6 @@ class Reranker:
     def _whole_catalogue(self) -> ranking.PersonalRanker:
         return ranking.PersonalRanker(self.model, self.articles)
 
-    @cached_property
-    def _n_articles(self) -> int:
-        return self.articles.count()
-
     def routed(self, requests: DataFrame) -> DataFrame:
         """The requests with their `kind`, wanted length `k` and the user's embedding."""
         return requests.join(self.readers, "user_id", "left").selectExpr(
@@ -93,29 +92,27 @@ class Reranker:
         wanted = routed.where("k > 0")
         is_cold = f"kind = '{COLD_START_KIND}'"
         is_open = f"kind = '{MODEL_KIND}' AND NOT {_HAS_SHORTLIST}"
-        longest_cold, n_open = wanted.selectExpr(
-            f"max(k) FILTER (WHERE {is_cold})", f"count_if({is_open})"
+        longest_cold, longest_open = wanted.selectExpr(
+            f"max(k) FILTER (WHERE {is_cold})", f"max(k) FILTER (WHERE {is_open})"
         ).first()
 
         scored = self.contenders(wanted).selectExpr("*", f"{blended(HYBRID)} AS score")
         routes = [best_per_group(scored, "rerank_id", "k")]
         if longest_cold:
-            routes.append(self._cold_lists(wanted.where(is_cold), longest_cold))
-        if n_open:
-            routes.append(self._open_lists(wanted.where(is_open)))
+            shared = ranking.cold_start(self.articles, longest_cold)
+            routes.append(self._places(wanted.where(is_cold), longest_cold).join(shared, "rank"))
+        if longest_open:
+            users = aggregate(wanted.where(is_open), ["user_id"], "max(k) AS k")
+            places = self._places(wanted.where(is_open), longest_open)
+            routes.append(places.join(self._whole_catalogue.top(users, "k"), ["user_id", "rank"]))
         return stacked(*routes).select(*_COLUMNS)
 
-    def _cold_lists(self, requests: DataFrame, longest: int) -> DataFrame:
-        longest = min(longest, max(self._n_articles, 1))
-        ranks = f"explode(sequence(1, least(k, {longest}))) AS rank"
-        best = ranking.cold_start(self.articles, longest)
-        return requests.selectExpr("rerank_id", "kind", ranks).join(best, "rank")
-
-    def _open_lists(self, requests: DataFrame) -> DataFrame:
-        """Search once per user, however often they ask."""
-        lists = self._whole_catalogue.top(aggregate(requests, ["user_id"], "max(k) AS k"), "k")
-        asked = requests.select("rerank_id", "user_id", "kind", "k")
-        return asked.join(materialise(lists), "user_id").where("rank <= k")
+    def _places(self, requests: DataFrame, longest: int) -> DataFrame:
+        """One row per request and rank to fill, from a list that is ranked once for all of them."""
+        if longest > _USUAL_LENGTH:
+            longest = max(self.articles.count(), 1)
+        ranks = f"explode(sequence(1, int(least(k, {longest})))) AS rank"
+        return requests.selectExpr("rerank_id", "user_id", "kind", ranks)
 
 
 def cards(ranked: DataFrame, clock: datetime) -> DataFrame:

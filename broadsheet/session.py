@@ -21,6 +21,8 @@ SQL_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Rows grow a lot when lists are exploded or scored, so small shuffles still use every core.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Checkpoints inherit inflated size estimates, for which Spark would add scans to build these.
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "false",
     # Of a member that a request body repeats, the last one counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Unlike INT96, this type has Parquet statistics, so time filters skip files.

@@ -36,10 +36,13 @@ def scattered(spark):
 
 @pytest.fixture(scope="session")
 def folders(tmp_path_factory):
-    """'sample' holds the generated tables, 'odd' a few hand-made rows full of edge cases."""
+    """The generated 'sample', a few 'odd' rows full of edge cases, and 'planted' tastes."""
     return {
         "sample": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"),
         "odd": small_tables.write(tmp_path_factory.mktemp("odd"), small_tables.odd_rows()),
+        "planted": small_tables.write(
+            tmp_path_factory.mktemp("planted"), small_tables.planted_rows()
+        ),
     }
 
 

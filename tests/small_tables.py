@@ -227,3 +227,37 @@ def odd_rows() -> dict[str, list[dict]]:
         "stop_words": [{"word": word} for word in ("de", "de", "do", "o")],
         "run_metrics": _metrics(),
     }
+
+
+def planted_rows() -> dict[str, list[dict]]:
+    """The odd rows, plus four topics whose readers mostly keep to their own.
+
+    A fifth of the articles are in no history, and some users have only a first week of views.
+    """
+    random, tables = np.random.default_rng(2), odd_rows()
+    pages = [f"page{n}" for n in range(120)]
+    n_read, n_topics = 96, 4
+
+    def liked(topic: int, offered) -> list[str]:
+        chances = [0.4 if n % n_topics == topic else 0.01 for n in offered]
+        return [pages[n] for n, chance in zip(offered, chances) if random.random() < chance]
+
+    def add_views(user_id: str, viewed: list[str], day: int) -> None:
+        views = tables["page_views"]
+        for page in viewed:
+            views.append(view(len(views), user_id, page, at(days=day)))
+
+    for n, page in enumerate(pages):
+        words = (f"topic{n % n_topics}word{word}" for word in random.integers(12, size=5))
+        tables["articles"].append(article(page, at(days=-n), " ".join(words)))
+    for n in range(460):
+        user_id, topic = f"user{n}", n % n_topics
+        if n < 400:
+            tables["reading_histories"].append(history(user_id, liked(topic, range(n_read))))
+        else:
+            add_views(user_id, liked(topic, range(n_read)), day=6)
+        offered = random.choice(len(pages), 20, replace=False)
+        tables["rerank_requests"].append(shortlist(100 + n, user_id, [pages[i] for i in offered]))
+        add_views(user_id, liked(topic, offered), day=7)
+    exports = ("articles", "reading_histories")
+    return tables | {name: numbered(tables[name], per_file=200) for name in exports}

@@ -157,7 +157,7 @@ def test_percentiles_lie_at_their_places(found, rows):
             assert value in allowed if timed else math.isnan(value)
 
 
-@runs("train_embeddings", "sample")
+@runs("train_embeddings", "planted", "sample")
 def test_embeddings_predict_later_views(found, rows, data_dir):
     reads = rows("user_read_sets")
     vectors = found.set_index(["kind", "id"]).embedding
@@ -169,7 +169,7 @@ def test_embeddings_predict_later_views(found, rows, data_dir):
     assert_beats_reader_count(pairs, "affinity", reads, rows, data_dir, least=0.7)
 
 
-@runs("collaborative_top_articles", "sample")
+@runs("collaborative_top_articles", "planted", "sample")
 def test_collaborative_lists_beat_chance(found, rows):
     reads = rows("user_read_sets")
     n_contenders = reads.page.nunique() - reads.user_id.value_counts()
@@ -183,7 +183,7 @@ def test_collaborative_lists_beat_chance(found, rows):
     assert len(pairs_of(found) & reachable) >= 3 * by_chance
 
 
-@runs("score_new_users", "sample")
+@runs("score_new_users", "planted", "sample")
 def test_a_week_of_views_personalises_new_users(found, rows, data_dir):
     reads, views = rows("user_read_sets"), rows("distinct_views").dropna(subset="user_id")
     first_week = views.viewed_at.between("2025-03-01", "2025-03-08", inclusive="left")
@@ -192,7 +192,7 @@ def test_a_week_of_views_personalises_new_users(found, rows, data_dir):
     assert_beats_reader_count(found, "affinity", early.drop_duplicates(PAIR), rows, data_dir, 0.65)
 
 
-@runs("score_unread_articles", "sample")
+@runs("score_unread_articles", "planted", "sample")
 def test_text_alone_predicts_views_of_unread_articles(found, rows, data_dir):
     reads = rows("user_read_sets")
     unread = set(rows("article_catalogue").page) - set(reads.page)
@@ -202,7 +202,7 @@ def test_text_alone_predicts_views_of_unread_articles(found, rows, data_dir):
     assert area_under_curve(was_viewed(known, data_dir), known.affinity) >= 0.65
 
 
-@runs("train_recommender", "sample")
+@runs("train_recommender", "planted", "sample")
 def test_the_trained_model_predicts_later_views(found, rows, data_dir):
     reads = rows("user_read_sets")
     assert pairs_of(found) == shortlisted(rows, reads.user_id, rows("article_catalogue").page)
@@ -228,7 +228,7 @@ def test_every_caller_gets_the_right_kind_of_list(found, rows):
     np.testing.assert_allclose(personal.score, 0.6 * personal.model_score + shared)
 
 
-@pytest.mark.parametrize("folder", ["sample"])
+@pytest.mark.parametrize("folder", ["planted", "sample"])
 @pytest.mark.parametrize("job", ["training_history", "train_joint_network"])
 def test_training_generalises_to_held_out_examples(found):
     assert list(found.round_no) == list(range(1, len(found) + 1)) and len(found) <= 5

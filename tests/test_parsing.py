@@ -4,7 +4,7 @@ from datetime import UTC, datetime
 
 import pytest
 
-from broadsheet.operators import histories, quality, requests, signals
+from broadsheet.operators import articles, histories, quality, requests, signals
 from broadsheet.plans.preparation import dataset
 from broadsheet.sources import exports
 from tests.comparison import assert_same_rows
@@ -136,3 +136,18 @@ def test_signals_of_indistinguishable_articles(spark):
     same = spark.createDataFrame([("a", 3, at()), ("b", 3, at())], ["page", "n", "published_at"])
     scored = signals.with_relative_recency(signals.with_popularity(same, "n"))
     assert {(row.popularity, row.recency) for row in scored.collect()} == {(0.5, 0.0)}
+
+
+@pytest.mark.parametrize(
+    "sent, issued, verdict",
+    [
+        ([], at(), "no_histories"),
+        ([history("u", ["a"])], None, "no_articles"),
+        ([history("u", None)], at(), "no_valid_history"),
+        ([history(None, [None])], at(), "ok"),
+    ],
+)
+def test_the_training_gate_names_what_is_lacking(spark, sent, issued, verdict):
+    listed = articles.prepare(frame(spark, "articles", numbered([article(None, issued)])))
+    gate = quality.training_gate(histories.prepare(records(spark, *sent)), listed)
+    assert gate.first().verdict == verdict
