@@ -36,10 +36,10 @@ def read_articles(spark: SparkSession, pattern: str) -> DataFrame:
 
 
 def _read_export(spark: SparkSession, pattern: str, fields: str) -> DataFrame:
-    sample = files.first_match(configure(spark), pattern)
-    if sample is None:
+    paths = files.matching(configure(spark), pattern)
+    if not paths:
         raise FileNotFoundError(f"No file matches {pattern}")
-    header = spark.read.text(sample).first()
+    header = spark.read.text(paths[0]).first()
     reader = spark.read.options(**READ_OPTIONS)
     if header and "record_id" in header.value.partition(",")[0]:
         return reader.schema(f"{RECORD_NUMBERS}, {fields}").csv(pattern)

@@ -9,30 +9,37 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
+def _java(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, class_name)
+
+
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The sorted paths that match a glob pattern."""
+    """The sorted paths that match a glob pattern, fetched from the JVM in one piece."""
     file_system, location = _locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
+    statuses = file_system.globStatus(location)
+    if not statuses:
+        return []
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    return sorted(_java(spark, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0"))
 
 
-def first_match(spark: SparkSession, pattern: str) -> str | None:
-    """One path that matches a glob pattern, without fetching the names of the others."""
-    file_system, location = _locate(spark, pattern)
-    found = file_system.globStatus(location)
-    return found[0].getPath().toString() if found else None
+def is_committed(spark: SparkSession, folder: str) -> bool:
+    """Whether the Spark write into `folder` ran to its end."""
+    file_system, marker = _locate(spark, f"{folder}/_SUCCESS")
+    return file_system.exists(marker)
 
 
 def committed_size(spark: SparkSession, folder: str) -> int | None:
-    """The bytes in `folder`, or None unless the Spark write into it was committed."""
-    file_system, marker = _locate(spark, f"{folder}/_SUCCESS")
-    if not file_system.exists(marker):
+    """The bytes in `folder`, or None unless the write into it was committed."""
+    if not is_committed(spark, folder):
         return None
-    return file_system.getContentSummary(marker.getParent()).getLength()
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

@@ -6,7 +6,7 @@ writer at a time.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,7 +54,7 @@ class VersionedTable:
 
     def exists(self) -> bool:
         """Whether any write has been committed."""
-        return bool(self.versions())
+        return any(self._live())
 
     def has(self, label: str) -> bool:
         """Whether a write with this label has been committed."""
@@ -70,13 +70,13 @@ class VersionedTable:
         """Append or upsert `rows`."""
         if not self.has(label):
             number = self._write(rows, "part", label)
-            if self.key and number > self.max_parts and len(self._live()) > self.max_parts:
+            if self.key and number > self.max_parts and len(list(self._live())) > self.max_parts:
                 self.replace(self.read())
         return self
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those whose key occurs in `keys`."""
-        live = self._live()
+        live = list(self._live())
         rows = self._scan(live)
         if keys is not None:
             wanted = keys.select(*self.key).distinct()
@@ -104,10 +104,13 @@ class VersionedTable:
     def _labelled(self, label: str) -> list[Version]:
         return [v for v in self._matching(f"*-{label}/_SUCCESS") if v.label == label]
 
-    def _live(self) -> list[Version]:
-        versions = self.versions()
-        start = max((at for at, version in enumerate(versions) if version.whole), default=0)
-        return versions[start:]
+    def _live(self) -> Iterator[Version]:
+        """The committed versions from the newest back to the latest whole one."""
+        for version in reversed(self._matching("*")):
+            if files.is_committed(self.spark, version.path):
+                yield version
+                if version.whole:
+                    return
 
     def _scan(self, versions: list[Version]) -> DataFrame:
         if not versions:
