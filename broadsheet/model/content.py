@@ -77,7 +77,7 @@ def fit_tastes(reads: DataFrame, articles: DataFrame) -> DataFrame:
 def affinities(pairs: DataFrame, tastes: DataFrame, articles: DataFrame) -> DataFrame:
     """The `affinity` of the pairs whose user has a taste and whose page is among `articles`."""
     return (
-        pairs.join(articles.select("page", "terms"), "page")
+        pairs.join(materialise(articles.select("page", "terms")), "page")
         .join(tastes, "user_id")
         .selectExpr(
             "user_id",

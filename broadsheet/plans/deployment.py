@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 
-from broadsheet.model import tracking
+from broadsheet.model import tracking, training
 from broadsheet.model.averaging import TrainingOptions
 from broadsheet.operators import quality
 from broadsheet.operators.summaries import report
@@ -54,11 +54,22 @@ def train(
     output_dir: str,
     language: str = "portuguese",
     budget: int | None = None,
+    joint: bool = False,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Train and publish a model. Run `prepare` first if the files changed since the last run."""
-    options = TrainingOptions(seed=seed), DrawOptions(seed, budget=budget)
-    workflow.train(histories, articles, _stop_words(spark, language), output_dir, *options)
+    """Train and publish a model. Run `prepare` first if the files changed since the last run.
+
+    `budget` limits the number of examples, and `joint` trains the embeddings with the network.
+    """
+    workflow.train(
+        histories,
+        articles,
+        _stop_words(spark, language),
+        output_dir,
+        TrainingOptions(seed=seed),
+        DrawOptions(seed, budget=budget),
+        training.fit_jointly if joint else training.fit_in_two_stages,
+    )
     return models(spark, output_dir)
 
 

@@ -10,7 +10,7 @@ from broadsheet.operators import ranking, requests
 from broadsheet.operators.shortlists import Reranker
 from broadsheet.operators.tfidf import Vocabulary
 from broadsheet.plans.corpus import TextCorpus, on_demand
-from broadsheet.session import configure, materialise
+from broadsheet.session import materialise
 from broadsheet.settings import DEFAULT_CLOCK, SERVED_LIST_SIZE
 
 RANKING_COLUMNS = ("page", "record_id", "popularity", "recency", "published_on", "content")
@@ -32,7 +32,7 @@ class Service(TextCorpus):
         **given,
     ):
         if model_dir is not None:
-            saved = Recommender.load(configure(spark), model_dir)
+            saved = Recommender.load(spark, model_dir)
             given |= {"model": saved.model, "vocabulary": Vocabulary.from_frame(saved.vocabulary)}
         super().__init__(spark, data_dir, **given)
         self.clock = clock

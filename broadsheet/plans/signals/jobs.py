@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from broadsheet.operators import articles, histories, readers, signals
 from broadsheet.plans.corpus import Corpus
+from broadsheet.plans.preparation import dataset
 from broadsheet.session import work_folder
 from broadsheet.settings import DEFAULT_CLOCK
 from broadsheet.sources.tables import read_table
@@ -49,9 +50,14 @@ def publish_serving_signals(
     data_dir: str,
     output_dir: str | None = None,
     clock: datetime = DEFAULT_CLOCK,
+    dataset_dir: str | None = None,
 ) -> DataFrame:
-    """Publish every page's publication time, popularity and recency for serving."""
-    corpus = Corpus(spark, data_dir)
+    """Publish every page's publication time, popularity and recency for serving.
+
+    The two processed tables are read from `dataset_dir`, or else derived from the raw ones.
+    """
+    processed = dataset.load(spark, dataset_dir).tables if dataset_dir else {}
+    corpus = Corpus(spark, data_dir, **processed)
     table = signals.serving_signals(articles.catalogue(corpus.articles), corpus.popularity, clock)
     return publish(table, f"{work_folder(spark, output_dir)}/serving_signals")
 

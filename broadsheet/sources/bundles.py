@@ -12,7 +12,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from broadsheet.session import concurrently
+from broadsheet.session import concurrently, configure
 from broadsheet.sources import files
 
 Tables = dict[str, DataFrame]
@@ -46,7 +46,7 @@ class BundleStore:
     """The versions of one bundle in a folder."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
+        self.spark = configure(spark)
         self.path = path
 
     def save(self, tables: Tables, details: dict | Callable[[Tables], dict]) -> Bundle:

@@ -7,11 +7,15 @@ from pyspark.errors import AnalysisException
 
 from broadsheet.operators import responses
 from broadsheet.plans.examples.jobs import example_budget
+from broadsheet.plans.preparation.jobs import prepare_dataset
 from broadsheet.plans.serving.jobs import serve_recommendations
 from broadsheet.plans.serving.service import Service
+from broadsheet.plans.signals.jobs import publish_serving_signals
+from broadsheet.plans.training.jobs import score_new_users, score_unread_articles
 from broadsheet.sources.versioned import VersionedTable
 from broadsheet.streaming.popularity import HourlyPopularity
 from tests import small_tables
+from tests.comparison import assert_same_rows
 
 
 def test_responses_are_written_in_full_and_rejections_aside(spark, folders, tmp_path):
@@ -70,3 +74,28 @@ def test_doubtful_views_get_their_reason(spark, folders, tmp_path):
         16: "no_page",
         17: "no_page",
     }
+
+
+def test_signals_from_the_stored_dataset_equal_those_from_raw_tables(spark, folders, tmp_path):
+    prepare_dataset(spark, folders["odd"], str(tmp_path))
+    stored = publish_serving_signals(spark, "no raw tables", dataset_dir=f"{tmp_path}/dataset")
+    assert_same_rows(stored.toArrow(), publish_serving_signals(spark, folders["odd"]).toArrow())
+
+
+def test_later_articles_are_scored_without_training_again(spark, folders, tmp_path):
+    (before,) = score_unread_articles(spark, folders["odd"], str(tmp_path)).collect()
+    tables = small_tables.odd_rows()
+    same_known_words = small_tables.article("later", small_tables.at(), "SOL agora gol")
+    tables["articles"] = small_tables.numbered([*tables["articles"], same_known_words])
+    tables["rerank_requests"] = [small_tables.shortlist(1, "ana", ["later"])]
+    today = small_tables.write(tmp_path / "today", tables)
+    (after,) = score_unread_articles(spark, today, str(tmp_path), train=False).collect()
+    assert (before.page, after.page, after.affinity) == ("unread", "later", before.affinity)
+
+
+def test_new_users_are_appended_to_the_saved_embeddings(spark, folders, tmp_path):
+    score_new_users(spark, folders["odd"], str(tmp_path))
+    table = VersionedTable(spark, f"{tmp_path}/user_embeddings")
+    trained = spark.read.parquet(table.versions()[0].path).collect()
+    assert [row.user_id for row in table.read().collect() if row not in trained] == ["new"]
+    assert table.read().count() == len(trained) + 1

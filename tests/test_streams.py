@@ -67,3 +67,18 @@ def test_following_a_live_folder(spark, folders, tmp_path):
     cli.main(["follow", "last_read", *places, "--result", f"{tmp_path}/lists"])
     wanted = run_sql(load_statements()["stream_last_read"], folders["odd"])
     assert_same_rows(pq.read_table(tmp_path / "lists"), wanted)
+
+
+def test_a_running_stream_takes_in_each_file_as_it_lands(spark, folders, tmp_path):
+    (tmp_path / "feed").mkdir()
+    job = popularity.HourlyPopularity(Service(spark, folders["odd"]), str(tmp_path))
+    running = job.start(feeds.watch(spark, "page_views", f"{tmp_path}/feed"), every="1 second")
+    try:
+        for n_views in (1, 2):
+            views = [small_tables.view(n, "u", "a", small_tables.at()) for n in range(n_views)]
+            pq.write_table(small_tables.table("page_views", views), tmp_path / "draft")
+            (tmp_path / "draft").rename(tmp_path / "feed" / f"{n_views}.parquet")
+            running.processAllAvailable()
+            assert job.result().first().n_views == n_views
+    finally:
+        running.stop()
