@@ -1,5 +1,9 @@
 """The live feed of page views, in which a view may be delivered any number of times."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from broadsheet.functions.scores import is_finite
@@ -9,6 +13,20 @@ from broadsheet.operators.ordering import best_per_group
 from broadsheet.operators.summaries import aggregate
 
 
+def once_each(feed: DataFrame) -> DataFrame:
+    """A stream of views without the copies of any view that it has passed on before.
+
+    Streaming deduplication combines nothing before its shuffle. Copies within an Arrow batch are
+    dropped first, so that a view resent in a loop doesn't flood one task.
+    """
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["view_id"], return_index=True)[1])
+
+    return feed.mapInArrow(thinned, feed.schema).dropDuplicates(["view_id"])
+
+
 def tidied(views: DataFrame) -> DataFrame:
     """All views, with pages trimmed and a missing user or page as null."""
     return views.selectExpr(

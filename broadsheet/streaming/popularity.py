@@ -23,10 +23,8 @@ def _from_histories(histories: DataFrame) -> DataFrame:
 
 
 def _from_views(page_views: DataFrame) -> DataFrame:
-    once = views.tidied(page_views).select("view_id", "page", "received_at")
-    return once.dropDuplicates(["view_id"]).selectExpr(
-        "page", "received_at", "0L AS n_history", "1L AS n_views"
-    )
+    once = views.once_each(views.tidied(page_views).select("view_id", "page", "received_at"))
+    return once.selectExpr("page", "received_at", "0L AS n_history", "1L AS n_views")
 
 
 class HourlyPopularity(StreamJob):
@@ -41,7 +39,8 @@ class HourlyPopularity(StreamJob):
         self.set_aside = self.stored("set_aside")
 
     def transform(self, page_views: DataFrame) -> DataFrame:
-        return views.tidied(page_views.dropDuplicates(["view_id"])).selectExpr(
+        needed = page_views.select("view_id", "user_id", "page", "viewed_at", "received_at")
+        return views.tidied(views.once_each(needed)).selectExpr(
             "*",
             """CASE WHEN page IS NULL THEN 'no_page'
                     WHEN viewed_at IS NULL THEN 'no_time'

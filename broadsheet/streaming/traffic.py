@@ -80,7 +80,7 @@ class ShortlistHits(StreamJob):
         return stacked(hits.offers(rerank_requests), hits.timely_views(page_views))
 
     def write(self, batch: DataFrame, label: str) -> None:
-        fresh = self.events.add(batch, label).read_label(label)
+        fresh = self.events.add(batch.distinct(), label).read_label(label)
         first, last = fresh.selectExpr("coalesce(min(hour), 0)", "coalesce(max(hour), 0)").first()
         nearby = self.events.read().where(f"hour >= {first - 1} AND hour <= {last + 1}")
         offers, views = nearby.where("rerank_id IS NOT NULL"), nearby.where("view_id IS NOT NULL")
