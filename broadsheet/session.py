@@ -5,8 +5,9 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -31,6 +32,9 @@ SQL_SETTINGS = {
 }
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Small row groups bound the memory of writers and readers of long texts and vectors.
+_ASIDE_OPTIONS = {"compression": "zstd", "parquet.block.size": str(16 << 20)}
 _checkpoint_setup = threading.Lock()
 
 
@@ -97,6 +101,34 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def set_aside(rows: DataFrame) -> DataFrame:
+    """Like `materialise`, for large tables: write `rows` as Parquet and read them back.
+
+    Readers then skip the columns they don't need, and joins are planned with the true size. The
+    shuffle files behind the table go at once, and the table itself when the application ends.
+    """
+    spark = rows.sparkSession
+    folder = f"{shared_folder(spark).rstrip('/')}/aside-{uuid.uuid4().hex}"
+    with _dropping_shuffle_files(spark):
+        rows.write.options(**_ASIDE_OPTIONS).parquet(folder)
+    location = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    location.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(location)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    if before == "true":
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together and return their results in order."""
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:
