@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from broadsheet.llm import documents
 from broadsheet.operators.ordering import best_per_group, first_rows
 
-_MAX_STEPS = 3000
-_TOLERANCE = 1e-7
+_MAX_STEPS = 1000
+_JOINING_FEATURES = 20
+_TOLERANCE = 5e-7
 
 
 def fold(n_folds: int) -> Column:
@@ -46,24 +47,49 @@ def fit_logistic(
 ) -> tuple[float, np.ndarray]:
     """The intercept and weights of least mean log-loss plus `lasso` times the weights' L1 norm.
 
-    A row stands for `counts` examples. The method is accelerated proximal gradient descent with
-    restarts. Without rows, all weights are 0.
+    A row stands for `counts` examples. Features join the fit a few at a time, the steepest first,
+    until none that is left out could lower the objective. Without rows, all weights are 0.
     """
     if not len(targets):
         return 0.0, np.zeros(features.shape[1])
     shares = np.full(len(targets), 1 / len(targets)) if counts is None else counts / counts.sum()
-    means = shares @ features
-    design = np.c_[np.ones(len(targets)), features - means]
-    step = 4 / np.linalg.eigvalsh(design.T * shares @ design)[-1]
-    shrink = np.r_[0, np.full(len(means), step * lasso)]
-    weights = ahead = np.zeros(design.shape[1])
-    run = 0
+    means = np.einsum("r,rf->f", shares, features)
+    design = np.vstack([np.ones(len(targets)), features.T - means[:, None]])
+    weights, used = np.zeros(len(design)), np.array([0])
+    while True:
+        weights[used] = _descend(design[used], targets, shares, weights[used], lasso)
+        excess = np.abs(_slopes(design, targets, shares, weights)) - lasso
+        excess[used] = 0
+        steepest = np.argsort(-excess, kind="stable")[:_JOINING_FEATURES]
+        if excess[steepest[0]] <= _TOLERANCE:
+            return float(weights[0] - means @ weights[1:]), weights[1:]
+        used = np.r_[used, steepest[excess[steepest] > _TOLERANCE]]
+
+
+def _slopes(
+    design: np.ndarray, targets: np.ndarray, shares: np.ndarray, weights: np.ndarray
+) -> np.ndarray:
+    # Not `@`: on a busy machine, BLAS threads wait on each other far longer than they multiply.
+    errors = sigmoid(np.einsum("f,fr->r", weights, design)) - targets
+    return np.einsum("fr,r->f", design, shares * errors)
+
+
+def _descend(
+    design: np.ndarray, targets: np.ndarray, shares: np.ndarray, weights: np.ndarray, lasso: float
+) -> np.ndarray:
+    """Accelerated proximal gradient descent with restarts; the step adapts to the curvature."""
+    penalties = np.r_[0, np.full(len(weights) - 1, lasso)]
+    ahead, step, run = weights, 1.0, 0
     for _ in range(_MAX_STEPS):
-        moved = ahead - step * (shares * (sigmoid(design @ ahead) - targets)) @ design
-        moved = np.sign(moved) * np.maximum(np.abs(moved) - shrink, 0)
-        settled = np.abs(moved - ahead).max() < step * _TOLERANCE
-        run = 0 if (ahead - moved) @ (moved - weights) > 0 else run + 1
-        weights, ahead = moved, moved + run / (run + 3) * (moved - weights)
-        if settled:
-            break
-    return float(weights[0] - means @ weights[1:]), weights[1:]
+        slopes = _slopes(design, targets, shares, ahead)
+        moved = ahead - step * slopes
+        moved = np.sign(moved) * np.maximum(np.abs(moved) - step * penalties, 0)
+        change = moved - ahead
+        if np.abs(change).max() < step * _TOLERANCE:
+            return moved
+        if step * (_slopes(design, targets, shares, moved) - slopes) @ change > change @ change:
+            step /= 2
+            continue
+        run = 0 if change @ (moved - weights) < 0 else run + 1
+        weights, ahead, step = moved, moved + run / (run + 3) * (moved - weights), step * 1.1
+    return weights
