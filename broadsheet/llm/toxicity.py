@@ -34,6 +34,9 @@ _SCORES = (
 )
 _NOT_A_LETTER = r"[^\pL\pM\pN]+"
 _MAX_TERM_CHARACTERS = 64
+# A term must be this many times as common in toxic examples; in a large sample, even the slight
+# lean of an everyday word is significant.
+_LEAST_LIFT = 4
 # Added to the cosine distance, so that an identical example doesn't outvote all others.
 _NEAREST_DISTANCE = 0.1
 
@@ -142,7 +145,10 @@ def _with_least_shingle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Record
 
 
 def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Array:
-    """The terms most tied to label 1 by the G-test, of those whose G exceeds 2 ln(examples)."""
+    """The terms most tied to label 1 by the G statistic.
+
+    Among n unrelated terms, the largest G is about 2 ln n by chance, so a term must exceed that.
+    """
     n_examples, n_toxic = examples.selectExpr("count(*)", "count_if(label = 1)").first()
     if not 0 < n_toxic < n_examples:
         return pa.array([], pa.string())
@@ -172,9 +178,12 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Array:
         .where(F.length("term") <= _MAX_TERM_CHARACTERS)
         .groupBy("term")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .where(f"toxic * {n_clean} > clean * {n_toxic} AND {g} > {2 * math.log(n_examples)}")
+        .where("toxic + clean > 1")
+        .transform(set_aside)
     )
-    return first_rows(tested, max_terms, [f"-{g}", "term"]).toArrow()["term"].combine_chunks()
+    lifted = tested.where(f"toxic / {n_toxic} >= {_LEAST_LIFT} * clean / {n_clean}")
+    telling = lifted.where(f"{g} > {2 * math.log(tested.count() + 1)}")
+    return first_rows(telling, max_terms, [f"-{g}", "term"]).toArrow()["term"].combine_chunks()
 
 
 def _inverse_frequencies(docs: DataFrame, terms: pa.Array) -> np.ndarray:
