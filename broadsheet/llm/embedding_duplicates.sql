@@ -3,8 +3,8 @@ WITH RECURSIVE numbered AS MATERIALIZED (
 ), usable AS MATERIALIZED (
     SELECT * FROM numbered
     WHERE vec_id IS NOT NULL
-      AND len(list_filter(vector, x -> isfinite(x))) = len(vector)
-      AND len(list_filter(vector, x -> x != 0)) > 0
+      AND len(list_filter(vector, lambda x: isfinite(x))) = len(vector)
+      AND len(list_filter(vector, lambda x: x != 0)) > 0
 ), links AS MATERIALIZED (
     SELECT a.place, a.vec_id, b.vec_id AS other_id
     FROM usable a JOIN usable b ON a.label = b.label AND a.place != b.place
