@@ -3,23 +3,51 @@
 import json
 
 from broadsheet.functions.text import null_if_empty, quoted, trimmed
+from broadsheet.functions.times import ISO_DATE_TIME
 
 _JSON_OPTIONS = "map('allowNonNumericNumbers', 'false', 'timeZone', 'UTC')"
 
+# The forms of list elements. Possessive quantifiers keep the stack flat however long a list is.
+_STRING = r""""(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+'"""
+_NUMBER = r"[-+.\deE]++"
+_TIME = rf"""-?\d++|"{ISO_DATE_TIME}"|'{ISO_DATE_TIME}'"""
+# The times that Spark reads as they are: those with seconds, and numbers that don't overflow.
+_PLAIN_TIME = rf"(?=-?\d{{1,12}}+(?!\d)|[\"'].{{16}}:)(?:{_TIME})"
+
+
+def _is_list_of(text: str, element: str) -> str:
+    """Whether all of `text` is one array of nulls and elements that match a pattern.
+
+    from_json alone stops at the first closing bracket, and turns any value into a string.
+    """
+    item = rf"(?:{element}|null)\s*+"
+    return f"{text} RLIKE " + quoted(rf"^\s*+\[\s*+(?:{item}(?:,\s*+{item})*+)?\]\s*+\z")
+
+
+def _parsed(text: str, element_type: str) -> str:
+    return f"from_json({text}, 'array<{element_type}>', {_JSON_OPTIONS})"
+
 
 def json_list(text: str, element_type: str) -> str:
-    """`text` as a JSON array, single quotes allowed; null if malformed or wrongly typed."""
-    # from_json stops at the closing bracket and would accept whatever follows it.
-    closed = rf"substring_index({text}, ']', -1) RLIKE r'^\s*\z'"
-    parsed = f"from_json({text}, 'array<{element_type}>', {_JSON_OPTIONS})"
-    return f"CASE WHEN {closed} THEN {parsed} END"
+    """`text` as a JSON array of strings or numbers; null if malformed or wrongly typed.
+
+    Single quotes and null elements are allowed.
+    """
+    element = _STRING if element_type == "string" else _NUMBER
+    return f"CASE WHEN {_is_list_of(text, element)} THEN {_parsed(text, element_type)} END"
 
 
 def time_list(text: str) -> str:
-    """`text` as a JSON array of epoch seconds and ISO date-times; null if it is anything else."""
-    # Spark would also accept a bare year or date, and date a bare time of day today.
-    partial_time = quoted(r"""[\[,]\s*["'](?!\d{4}-\d\d-\d\d[ T]\d)""")
-    return f"CASE WHEN NOT {text} RLIKE {partial_time} THEN {json_list(text, 'timestamp')} END"
+    """`text` as a JSON array of epoch seconds and ISO date-times; null if it is anything else.
+
+    A number that is too large for a timestamp becomes null in its place.
+    """
+    in_range = rf"regexp_replace({text}, r'([\[,\s])-?[1-9]\d{{12,}}', '$1null')"
+    with_seconds = rf"regexp_replace({in_range}, r'([ T]\d\d:\d\d)(?!:)', '$1:00')"
+    readable = f"""
+        CASE WHEN {_is_list_of(text, _PLAIN_TIME)} THEN {text}
+             WHEN {_is_list_of(text, _TIME)} THEN {with_seconds} END"""
+    return _parsed(readable, "timestamp")
 
 
 def delimited_list(text: str) -> str:

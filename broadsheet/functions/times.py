@@ -4,11 +4,12 @@ from datetime import UTC, datetime
 
 from broadsheet.settings import MAX_YEAR, MIN_YEAR
 
+ISO_DATE_TIME = r"\d{4}-\d\d-\d\d[ T]\d\d:\d\d(?::\d\d(?:\.\d+)?)?(?:Z|[+-]\d\d(?::?\d\d)?)?"
+MICROSECONDS_PER_DAY = 86_400_000_000
+
 _EARLIEST = datetime(MIN_YEAR, 1, 1, tzinfo=UTC)
 _TOO_LATE = datetime(MAX_YEAR + 1, 1, 1, tzinfo=UTC)
 _FIRST_MILLISECOND_EPOCH = 100_000_000_000
-_ISO_DATE_TIME = r"^\d{4}-\d\d-\d\d[ T]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?\z"
-_MICROSECONDS_PER_DAY = 86_400_000_000
 
 
 def instant(moment: datetime) -> str:
@@ -29,7 +30,7 @@ def if_plausible(time: str) -> str:
 
 def age_in_days(time: str, clock: str) -> str:
     """Unrounded days from `time` to `clock`, negative for the future."""
-    return f"((unix_micros({clock}) - unix_micros({time})) / {_MICROSECONDS_PER_DAY}D)"
+    return f"((unix_micros({clock}) - unix_micros({time})) / {MICROSECONDS_PER_DAY}D)"
 
 
 def iso_date(time: str) -> str:
@@ -45,7 +46,7 @@ def lenient_time(text: str) -> str:
     iso = f"coalesce(try_cast({text} AS timestamp), try_cast({with_seconds} AS timestamp))"
     low, high = int(_EARLIEST.timestamp()), int(_TOO_LATE.timestamp())
     return f"""
-        CASE WHEN {text} RLIKE r'{_ISO_DATE_TIME}' THEN {if_plausible(iso)}
+        CASE WHEN {text} RLIKE r'^{ISO_DATE_TIME}\\z' THEN {if_plausible(iso)}
              WHEN NOT {text} RLIKE r'^[+-]?\\d+\\z' THEN NULL
              WHEN {number} >= {low} AND {number} < {high} THEN timestamp_seconds({number})
              WHEN {number} >= {_FIRST_MILLISECOND_EPOCH} AND {number} < {high * 1000}

@@ -17,11 +17,13 @@ WITH texts AS (
                  WHEN json_type(item) IN ('BIGINT', 'UBIGINT') THEN 'whole'
                  WHEN json_type(item) = 'DOUBLE' THEN 'fraction'
                  WHEN try_cast(item ->> '$' AS TIMESTAMP) IS NOT NULL THEN 'time'
+                 WHEN json_type(item) = 'VARCHAR' THEN 'text'
                  ELSE 'other' END FOR item IN items] AS kinds
     FROM arrays
 ), typed AS (
     SELECT record_id,
-           any_value(words) FILTER (field = 'history') AS json_pages,
+           any_value(words) FILTER (field = 'history'
+               AND list_has_all(['null', 'time', 'text'], kinds)) AS json_pages,
            any_value(words) FILTER (field = 'timestamp_history'
                AND list_has_all(['null', 'whole', 'time'], kinds)) AS times,
            any_value(words) FILTER (field = 'number_of_clicks_history'

@@ -1,10 +1,13 @@
 """The CSV files in which histories and articles are delivered.
 
-Fields are matched by position. A file may start with the columns record_id and file_no; where
-it doesn't, records are numbered by file name and then by their place in the file.
+Fields are matched by position, and all files of a delivery must have the same header. It may start
+with the columns record_id and file_no; where it doesn't, records are numbered by file name and
+then by their place in the file.
 """
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType
 
 from broadsheet.operators.ordering import with_position
 from broadsheet.session import configure
@@ -18,9 +21,11 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-READ_OPTIONS = _DIALECT | {"multiLine": True}
+READ_OPTIONS = _DIALECT | {"multiLine": True, "enforceSchema": False}
 WRITE_OPTIONS = _DIALECT | {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
+FIELDS = {"reading_histories": HISTORY_FIELDS, "articles": ARTICLE_FIELDS}
+
 # monotonically_increasing_id counts the rows of a task in its lowest 33 bits.
 _ROWS_PER_TASK = 1 << 33
 
@@ -35,35 +40,63 @@ def read_articles(spark: SparkSession, pattern: str) -> DataFrame:
     return _read_export(spark, pattern, ARTICLE_FIELDS)
 
 
-def _read_export(spark: SparkSession, pattern: str, fields: str) -> DataFrame:
-    paths = files.matching(configure(spark), pattern)
-    if not paths:
-        raise FileNotFoundError(f"No file matches {pattern}")
-    header = spark.read.text(paths[0]).first()
-    reader = spark.read.options(**READ_OPTIONS)
-    if header and "record_id" in header.value.partition(",")[0]:
-        return reader.schema(f"{RECORD_NUMBERS}, {fields}").csv(pattern)
-    return _numbered(reader.schema(fields).csv(pattern), pattern)
-
-
-def _numbered(records: DataFrame, pattern: str) -> DataFrame:
-    """Number records in delivery order. A multi-line file is never split between tasks."""
-    listing = records.sparkSession.read.format("binaryFile").load(pattern)
-    file_numbers = with_position(
-        listing.selectExpr("_metadata.file_path AS file"), ["file"], "file_no", start=1
-    )
-    placed = records.selectExpr(
-        "*",
-        "_metadata.file_path AS file",
-        f"monotonically_increasing_id() & {_ROWS_PER_TASK - 1} AS place",
-    )
-    return placed.join(file_numbers, "file").selectExpr(
+def open_export(spark: SparkSession, reader, pattern: str, fields: str) -> DataFrame:
+    """Open export files with a batch or stream `reader`; unnumbered records come with their `file`.
+
+    The first header that is found settles the layout, or if there is none yet, the one that
+    `write_export` gives numbered records. Reading a file with any other header fails.
+    """
+    numbered, plain = StructType.fromDDL(f"{RECORD_NUMBERS}, {fields}"), StructType.fromDDL(fields)
+    header = _first_header(spark, pattern) or numbered.names
+    layout = numbered if header[0].lower() == "record_id" else plain
+    if len(header) != len(layout):
+        raise ValueError(f"Expected the fields {layout.names} in {pattern}, but found {header}")
+    as_named = StructType([StructField(name, of.dataType) for name, of in zip(header, layout)])
+    records = reader.schema(as_named).options(**READ_OPTIONS).csv(pattern)
+    if layout is numbered:
+        return records.toDF(*layout.names)
+    return records.select("*", "_metadata.file_path").toDF(*layout.names, "file")
+
+
+def file_numbers(listed: DataFrame, start: int = 1) -> DataFrame:
+    """Give each distinct `file` a `file_no`, in the order of their names."""
+    return with_position(listed.select("file").distinct(), ["file"], "file_no", start)
+
+
+def with_numbers(records: DataFrame, numbers: DataFrame) -> DataFrame:
+    """Replace the `file` of freshly opened records by record_id and file_no, in delivery order.
+
+    A multi-line file is never split between tasks, so its rows are counted in order.
+    """
+    place = f"monotonically_increasing_id() & {_ROWS_PER_TASK - 1} AS place"
+    placed = records.selectExpr("*", place).join(numbers, "file")
+    return placed.selectExpr(
         f"file_no * {_ROWS_PER_TASK} + place AS record_id",
         "int(file_no) AS file_no",
-        *records.columns,
+        *records.drop("file").columns,
     )
 
 
+def _first_header(spark: SparkSession, pattern: str) -> list[str]:
+    """The header of some file that isn't empty, if there is one. Nothing else of it is read."""
+    try:
+        return spark.read.options(**READ_OPTIONS).csv(pattern).columns
+    except AnalysisException as error:
+        if error.getCondition() not in ("UNABLE_TO_INFER_SCHEMA", "PATH_NOT_FOUND"):
+            raise
+        return []
+
+
+def _read_export(spark: SparkSession, pattern: str, fields: str) -> DataFrame:
+    if not files.matching(configure(spark), pattern):
+        raise FileNotFoundError(f"No file matches {pattern}")
+    records = open_export(spark, spark.read, pattern, fields)
+    if "file" not in records.columns:
+        return records
+    listing = spark.read.format("binaryFile").load(pattern)
+    return with_numbers(records, file_numbers(listing.selectExpr("_metadata.file_path AS file")))
+
+
 def write_export(records: DataFrame, folder: str) -> str:
     """Write records as CSV files with headers into a new folder, and return their pattern.
 

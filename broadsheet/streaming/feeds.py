@@ -24,10 +24,14 @@ def watch(
     file_format: str = "parquet",
     max_files_per_batch: int = 1000,
 ) -> DataFrame:
-    """The files that match `pattern` as a stream, with the declared schema of `table`."""
-    options = exports.READ_OPTIONS if file_format == "csv" else {}
-    reader = configure(spark).readStream.schema(SCHEMAS[table]).options(**options)
-    return reader.option("maxFilesPerTrigger", max_files_per_batch).load(pattern, file_format)
+    """The files that match `pattern` as a stream, with the declared schema of `table`.
+
+    CSV files may have either layout of `exports.open_export`.
+    """
+    reader = configure(spark).readStream.option("maxFilesPerTrigger", max_files_per_batch)
+    if file_format == "csv":
+        return exports.open_export(spark, reader, pattern, exports.FIELDS[table])
+    return reader.schema(SCHEMAS[table]).load(pattern, file_format)
 
 
 class Replay:

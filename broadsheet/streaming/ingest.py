@@ -8,6 +8,7 @@ from broadsheet.operators.summaries import aggregate, stacked
 from broadsheet.operators.tfidf import Vocabulary
 from broadsheet.session import concurrently, materialise
 from broadsheet.settings import SERVED_LIST_SIZE
+from broadsheet.sources import exports
 from broadsheet.streaming.base import StreamJob
 
 
@@ -21,9 +22,18 @@ class HistoryIngest(StreamJob):
     def open(self) -> None:
         self.visits = self.stored("visits")
         self.quarantine = self.stored("quarantine")
+        self.files = self.stored("files")
+
+    def _numbered(self, batch: DataFrame, label: str) -> DataFrame:
+        """Number the files of a plain export on from those of earlier batches."""
+        if "file" not in batch.columns:
+            return batch
+        n_earlier = self.files.read().count() if self.files.exists() else 0
+        self.files.add(exports.file_numbers(batch, start=n_earlier + 1), label)
+        return materialise(exports.with_numbers(batch, self.files.read_label(label)))
 
     def write(self, batch: DataFrame, label: str) -> None:
-        records = histories.with_outcome(batch).drop("read_pages")
+        records = histories.with_outcome(self._numbered(batch, label)).drop("read_pages")
         sound = histories.typed_lists(records.where("outcome = 'accepted'"), histories.JSON_PAGES)
         concurrently(
             self.spark,

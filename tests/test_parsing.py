@@ -40,6 +40,33 @@ def test_both_list_formats(spark):
     assert dict(zip(cases, found)) == cases
 
 
+def test_only_one_whole_array_of_strings_is_json(spark):
+    malformed = ["[1, 2]", "[true]", '[["a","b"]]', '[{"x":1}]', '["a"] ["b"]', '["a"]]']
+    malformed += ['["a"], "b"]', '["a", 2]', '["a",]', "[,]", '["a\\"]']
+    cases = dict.fromkeys(malformed) | {'["a]", "[\\"b\\\\", \'1\']': ["a]", '["b\\', "1"]}
+    parsed = histories.formats(records(spark, *(history("u", text) for text in cases)))
+    assert dict(zip(cases, column(parsed, "json_pages"))) == cases
+
+
+def test_a_number_list_is_whole_or_null(spark):
+    cases = dict.fromkeys(["[1][2]", "[1]]", "[[1]]", '["1"]', "[1.5]", "[true]", "[1 2]", "[1,]"])
+    cases |= {"[3000000000]": None, " [-1, null,2]\n": [-1, None, 2], "[]": []}
+    rows = (history("u", ["a"], number_of_clicks_history=text) for text in cases)
+    assert column(histories.prepare(records(spark, *rows)), "clicks") == list(cases.values())
+
+
+def test_a_bare_number_leaves_an_export_delimited(spark):
+    prepared = histories.prepare(records(spark, history("u", "[404]"), history("v", "[a, b]")))
+    assert column(prepared, "pages") == [["404"], ["a", "b"]]
+
+
+def test_lists_of_many_thousand_elements(spark):
+    pages = [f"p{n}" for n in range(30_000)] + ['\\"' * 30_000]
+    (typed,) = histories.typed_lists(records(spark, history("u", pages))).collect()
+    assert typed.pages == pages and typed.clicks == list(range(len(pages)))
+    assert len(typed.times) == len(typed.scroll_percentage) == len(pages)
+
+
 def test_an_export_without_json_is_split_at_commas(spark):
     texts = ["[a, b]", "c,\td", "[]", "", None]
     prepared = histories.prepare(records(spark, *(history("u", text) for text in texts)))
@@ -57,6 +84,13 @@ def test_only_plausible_times_among_the_first_fifty_stay(spark):
             utc(2030, 12, 31, 23, 59, 59),
         ],
         str([-1] * 49 + [60, 120]): [utc(1970, 1, 1, 0, 1)],
+        """["2025-02-03T04:05Z", '2025-02-03 04:05-03:00', "2025-02-03 04:05"]""": [
+            utc(2025, 2, 3, 4, 5),
+            utc(2025, 2, 3, 7, 5),
+            utc(2025, 2, 3, 4, 5),
+        ],
+        f"[18446744073710, -18446744073709,{10**30}, 60]": [utc(1970, 1, 1, 0, 1)],
+        "[60][120]": [],
         '[60, "soon"]': [],
         '[60, "12:30:00"]': [],
         "[60.5]": [],
@@ -123,6 +157,20 @@ def test_plain_export_files_are_numbered_in_delivery_order(spark, tmp_path):
     assert found["title"].to_pylist() == [None, "kept", None, None]
 
 
+def test_every_file_must_have_the_layout_of_the_first_with_a_header(spark, tmp_path):
+    fields = ",".join(f"field{n}" for n in range(10))
+    (tmp_path / "1.csv").write_text("")
+    (tmp_path / "2.csv").write_text(f"record_id,file_no,{fields}\n7,2,ana,member,1,[a],,,,,,\n")
+    found = exports.read_histories(spark, f"{tmp_path}/*.csv").first()
+    assert (found.record_id, found.user_id, found.history) == (7, "ana", "[a]")
+
+    (tmp_path / "3.csv").write_text(f"{fields}\nbia,member,1,[a],,,,,,\n")
+    with pytest.raises(Exception, match="CSV header"):
+        exports.read_histories(spark, f"{tmp_path}/*.csv").select("user_id").collect()
+    with pytest.raises(ValueError, match="Expected the fields"):
+        exports.read_articles(spark, f"{tmp_path}/3.csv")
+
+
 def test_missing_input_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         exports.read_histories(spark, f"{tmp_path}/*.csv")

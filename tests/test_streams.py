@@ -7,7 +7,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from broadsheet import cli
+from broadsheet.plans import deployment
 from broadsheet.plans.serving.service import Service
+from broadsheet.sources.versioned import VersionedTable
 from broadsheet.sql_statements import load_statements
 from broadsheet.streaming import feeds, ingest, popularity, traffic
 from tests import small_tables
@@ -82,3 +84,19 @@ def test_a_running_stream_takes_in_each_file_as_it_lands(spark, folders, tmp_pat
             assert job.result().first().n_views == n_views
     finally:
         running.stop()
+
+
+def test_plain_history_exports_are_numbered_as_they_land(spark, folders, tmp_path):
+    (tmp_path / "reading_histories").mkdir()
+    header = ",".join(f"field{n}" for n in range(10))
+    for name, user_id in (("b", "ana"), ("a", "bia")):
+        record = f"""{user_id},member,2,"['a', 'b']",,"[3, 4]",,,,"""
+        (tmp_path / "reading_histories" / f"{name}.csv").write_text(f"{header}\n{record}\n")
+        deployment.follow(spark, "history_ingest", str(tmp_path), folders["odd"], f"{tmp_path}/out")
+    visits = VersionedTable(spark, f"{tmp_path}/out/history_ingest/visits").read()
+    assert sorted(map(tuple, visits.select("file_no", "user_id", "page", "clicks").collect())) == [
+        (1, "ana", "a", 3),
+        (1, "ana", "b", 4),
+        (2, "bia", "a", 3),
+        (2, "bia", "b", 4),
+    ]
