@@ -78,8 +78,10 @@ class Progress:
         return {name: values.tolist() for name, values in arrays.items()} | {"losses": self.losses}
 
     @classmethod
-    def from_document(cls, saved: dict) -> "Progress":
-        """The state that `to_document` described."""
+    def from_document(cls, saved: dict) -> "Progress | None":
+        """The state that `to_document` described, or None if a part of it is missing."""
+        if not {"weights", "mean", "square", "gradient", "losses"} <= saved.keys():
+            return None
         adam = Adam(np.array(saved["mean"]), np.array(saved["square"]), len(saved["losses"]) - 1)
         losses = [tuple(step) for step in saved["losses"]]
         return cls(Network(np.array(saved["weights"])), adam, np.array(saved["gradient"]), losses)

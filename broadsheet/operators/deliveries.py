@@ -23,8 +23,3 @@ def by_time(rows: DataFrame, time: str, n_deliveries: int) -> list[DataFrame]:
     borders = _borders(rows, f"unix_micros({time})", n_deliveries)
     passed = ["true", *(f"{time} > timestamp_micros({border})" for border in borders), "false"]
     return [rows.where(f"{start} AND NOT {end}") for start, end in pairwise(passed)]
-
-
-def file_numbers(records: DataFrame) -> list[int]:
-    """The numbers of the export files that `records` came in, ascending."""
-    return sorted(row.file_no for row in records.select("file_no").distinct().collect())

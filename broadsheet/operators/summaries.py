@@ -39,6 +39,11 @@ def with_span(rows: DataFrame, value: str) -> DataFrame:
     return with_scalar(rows, "span", rows, ends)
 
 
+def checksum(columns: str) -> str:
+    """An aggregate that tells tables apart by these columns, whatever the order of their rows."""
+    return f"concat_ws(':', count(*), sum(cast(xxhash64({columns}) AS decimal(28))))"
+
+
 def element_counts(rows: DataFrame, items: str, name: str) -> DataFrame:
     """How often each element of the lists `items` occurs (n_entries) and in how many (n_lists).
 

@@ -1,9 +1,5 @@
 """The live feed of page views, in which a view may be delivered any number of times."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from broadsheet.functions.scores import is_finite
@@ -14,17 +10,18 @@ from broadsheet.operators.summaries import aggregate
 
 
 def once_each(feed: DataFrame) -> DataFrame:
-    """A stream of views without the copies of any view that it has passed on before.
+    """A stream of views without the copies of any that it has passed on; run it in update mode.
 
-    Streaming deduplication combines nothing before its shuffle. Copies within an Arrow batch are
-    dropped first, so that a view resent in a loop doesn't flood one task.
+    Unlike `dropDuplicates`, an aggregation combines before its shuffle, so a view that is resent
+    in a loop doesn't flood one task. A view passes in the batch in which it is first seen; in a
+    stream, current_timestamp is the time of the batch, and stays the same when that is retried.
     """
-
-    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch["view_id"], return_index=True)[1])
-
-    return feed.mapInArrow(thinned, feed.schema).dropDuplicates(["view_id"])
+    sightings = feed.selectExpr(
+        "view_id", "struct(* EXCEPT (view_id)) AS view", "current_timestamp() AS batch_time"
+    )
+    is_new = "min(batch_time) = max(batch_time) AS is_new"
+    known = aggregate(sightings, ["view_id"], "first(view) AS view", is_new)
+    return known.where("is_new").select("view_id", "view.*")
 
 
 def tidied(views: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ def upsert_articles(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Merge the article files into the current table, inserting new pages and replacing edits."""
     records = read_table(spark, data_dir, "articles")
     current = stores.CurrentArticles(spark, work_folder(spark, output_dir))
-    return current.merge_files(records, deliveries.file_numbers(records))
+    return current.merge(records)
 
 
 def upsert_user_histories(
@@ -27,7 +27,7 @@ def upsert_user_histories(
     """Merge the history files into one current history per user; the latest record wins."""
     records = read_table(spark, data_dir, "reading_histories")
     current = stores.CurrentHistories(spark, work_folder(spark, output_dir))
-    return current.merge_files(records, deliveries.file_numbers(records))
+    return current.merge(records)
 
 
 def merge_views_into_reads(
@@ -84,7 +84,7 @@ def refresh_cached_lists(
     """Cache the lists of frequent callers, and refresh only those that views have made stale."""
     service = Service(spark, data_dir, clock, model_dir)
     cache = stores.ListCache(spark, work_folder(spark, output_dir), SERVED_LIST_SIZE)
-    if not cache.table.exists():
-        cache.fill(service.personal_lists(min_calls=min_calls))
-    cache.refresh(service.ranker, service.reads, service.table("page_views"))
+    ranker, users, reads = service.together("ranker", "known_callers", "reads")
+    cache.extend(ranker, reads, users.where(f"n_calls >= {min_calls}"))
+    cache.refresh(ranker, reads, service.table("page_views"))
     return cache.read()

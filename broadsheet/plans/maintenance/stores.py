@@ -1,9 +1,11 @@
 """Stored tables that take in new data without being rebuilt.
 
-A merge writes only the keys that it changes, under the label of its delivery. So a delivery
-counts once however often it is offered, and a merge that stops halfway changes nothing.
+A merge reads only the partitions and writes only the keys that it touches. What is new in a
+delivery is stored under a label first, and then applied once under that label. So a row counts once
+however often it is offered, and a merge that stops halfway is finished by the next.
 """
 
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Iterable
 
@@ -15,7 +17,7 @@ from broadsheet.operators.ordering import as_lists, with_position
 from broadsheet.operators.ranking import PersonalRanker
 from broadsheet.operators.summaries import aggregate, stacked
 from broadsheet.session import concurrently, materialise
-from broadsheet.sources.versioned import VersionedTable
+from broadsheet.sources.versioned import VersionedTable, by_day, by_hash
 
 
 class LatestRecords(ABC):
@@ -27,8 +29,14 @@ class LatestRecords(ABC):
     tallies: tuple[str, ...] = ("sum(n_records) AS n_records",)
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = VersionedTable(spark, f"{folder}/current_{self.name}", key=[self.key])
-        self.rejects = VersionedTable(spark, f"{folder}/rejected_{self.name}")
+        def stored(role: str, **layout) -> VersionedTable:
+            return VersionedTable(spark, f"{folder}/{role}_{self.name}", **layout)
+
+        self.table = stored("current", key=[self.key], partition_by=by_hash(spark, self.key))
+        self.rejects = stored("rejected")
+        self.pending = stored("pending")
+        # The records of a file have neighbouring ids, and so fall in few buckets.
+        self.seen = stored("seen", partition_by=by_hash(spark, "record_id DIV 65536"))
 
     @abstractmethod
     def with_reason(self, records: DataFrame) -> DataFrame:
@@ -38,27 +46,41 @@ class LatestRecords(ABC):
     def as_stored(self, accepted: DataFrame) -> DataFrame:
         """Accepted records in the columns of the table."""
 
-    def merge(self, records: DataFrame, label: str) -> None:
-        """Take in the raw records of one file."""
+    def merge(self, records: DataFrame) -> DataFrame:
+        """Take in the raw records whose record_id is new, from any files, and return the table."""
+        self.catch_up()
+        if self.seen.exists():
+            records = records.join(self.seen.read(near=records), "record_id", "anti")
+        self.pending.replace(records, uuid.uuid4().hex)
+        self.catch_up()
+        return self.table.read()
+
+    def merge_files(self, records: DataFrame, file_numbers: Iterable[int]) -> DataFrame:
+        """Take in some files of `records`, one after the other, and return the table."""
+        for number in file_numbers:
+            self.merge(records.where(f"file_no = {number}"))
+        return self.table.read() if self.table.exists() else self.merge(records.limit(0))
+
+    def catch_up(self) -> None:
+        """Apply the pending records to each table that lacks them."""
+        label = self.pending.last_label()
+        if not label or all(table.has(label) for table in (self.table, self.rejects, self.seen)):
+            return
+        records = self.pending.read()
         checked = self.with_reason(records)
         rejected = checked.where("reason IS NOT NULL").select(*records.columns, "reason")
-        accepted = self.as_stored(checked.where("reason IS NULL"))
-        winner = f"max_by(struct({', '.join(self.fields)}), record_id) AS winner"
-        merged = aggregate(self.table.with_stored(accepted), [self.key], winner, *self.tallies)
-        changed = merged.selectExpr(self.key, "winner.*", f"* EXCEPT ({self.key}, winner)")
         concurrently(
             records.sparkSession,
+            lambda: self.table.add(self._changed(checked.where("reason IS NULL")), label),
             lambda: self.rejects.add(rejected, label),
-            lambda: self.table.add(changed, label),
+            lambda: self.seen.add(records.select("record_id"), label),
         )
 
-    def merge_files(self, records: DataFrame, file_numbers: Iterable[int]) -> DataFrame:
-        """Take in some files of `records`, one after the other, and return the table."""
-        for number in file_numbers:
-            self.merge(records.where(f"file_no = {number}"), f"file_{number}")
-        if not self.table.exists():
-            self.merge(records.limit(0), "start")
-        return self.table.read()
+    def _changed(self, accepted: DataFrame) -> DataFrame:
+        contenders = self.table.with_stored(self.as_stored(accepted))
+        winner = f"max_by(struct({', '.join(self.fields)}), record_id) AS winner"
+        merged = aggregate(contenders, [self.key], winner, *self.tallies)
+        return merged.selectExpr(self.key, "winner.*", f"* EXCEPT ({self.key}, winner)")
 
 
 class CurrentArticles(LatestRecords):
@@ -101,8 +123,9 @@ class LiveReads:
     """What each user has read, from their history and from the views merged since."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = VersionedTable(spark, f"{folder}/live_reads", key=["user_id", "page"])
-        self.counted = VersionedTable(spark, f"{folder}/counted_views")
+        pair, by_user = ["user_id", "page"], by_hash(spark, "user_id")
+        self.table = VersionedTable(spark, f"{folder}/live_reads", pair, by_user)
+        self.counted = VersionedTable(spark, f"{folder}/counted_views", (), by_day("received_at"))
 
     def start(self, reads: DataFrame) -> None:
         """Store the read sets, unless that has been done before."""
@@ -114,34 +137,33 @@ class LiveReads:
 
         New views first go into a ledger, and every ledger entry is then applied exactly once.
         """
+        self.catch_up()
         fresh = (
             views.attributed(delivery)
             .join(catalogue, "page", "semi")
             .select("view_id", "received_at", "user_id", "page", "viewed_at")
             .distinct()
         )
-        n_entries = len(self.counted.versions())
-        if n_entries:
-            # Copies share their received_at, so older parts of the ledger needn't be read.
-            (earliest,) = delivery.selectExpr("coalesce(min(unix_micros(received_at)), 0)").first()
-            recent = self.counted.read().where(f"received_at >= timestamp_micros({earliest})")
-            fresh = fresh.join(recent, "view_id", "anti")
-        self.counted.add(fresh, f"entry_{n_entries + 1}")
+        if self.counted.exists():
+            # Copies share their received_at, so other days of the ledger needn't be read.
+            fresh = fresh.join(self.counted.read(near=delivery), "view_id", "anti")
+        self.counted.add(fresh, uuid.uuid4().hex)
         self.catch_up()
 
     def catch_up(self) -> None:
-        """Apply the ledger entries that the table lacks, such as one cut off by a stop."""
-        applied = {version.label for version in self.table.versions()}
-        for label in [v.label for v in self.counted.versions() if v.label not in applied]:
-            totals = views.pair_totals(self.counted.read_label(label))
-            merged = aggregate(
-                self.table.with_stored(totals.selectExpr("*", "false AS in_history")),
-                self.table.key,
-                "any(in_history) AS in_history",
-                "sum(n_views) AS n_views",
-                "max(last_viewed_at) AS last_viewed_at",
-            )
-            self.table.add(merged, label)
+        """Apply the latest ledger entry if the table lacks it, as it may after a stop."""
+        label = self.counted.last_label()
+        if not label or self.table.has(label):
+            return
+        totals = views.pair_totals(self.counted.read_label(label))
+        merged = aggregate(
+            self.table.with_stored(totals.selectExpr("*", "false AS in_history")),
+            self.table.key,
+            "any(in_history) AS in_history",
+            "sum(n_views) AS n_views",
+            "max(last_viewed_at) AS last_viewed_at",
+        )
+        self.table.add(merged, label)
 
 
 class GrowingUserIndex:
@@ -177,10 +199,12 @@ class ListCache:
         self.table = VersionedTable(spark, f"{folder}/cached_lists", key=["user_id"])
         self.k = k
 
-    def fill(self, ranked: DataFrame) -> None:
-        """Replace the whole cache."""
-        lists = as_lists(ranked, "user_id", pages="page", scores="score")
-        self.table.replace(lists.selectExpr("*", "false AS refreshed"))
+    def extend(self, ranker: PersonalRanker, reads: DataFrame, users: DataFrame) -> None:
+        """Rank and store those of `users` who have no list yet."""
+        if self.table.exists():
+            users = users.join(self.table.read(), "user_id", "anti")
+        lists = as_lists(ranker.top(users, self.k, reads), "user_id", pages="page", scores="score")
+        self.table.add(lists.selectExpr("*", "false AS refreshed"))
 
     def refresh(self, ranker: PersonalRanker, reads: DataFrame, page_views: DataFrame) -> None:
         """Rank again, without all they have seen, the users who viewed a page on their list."""

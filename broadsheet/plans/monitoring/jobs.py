@@ -39,27 +39,22 @@ def log_run_metrics(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Store the numeric metrics of training runs once each, and give every latest value."""
     folder = work_folder(spark, output_dir)
     values = materialise(run_metrics.with_value(read_table(spark, data_dir, "run_metrics")))
-    latest = run_metrics.latest_values(values)
 
     def append_new_values() -> None:
         stored = VersionedTable(spark, f"{folder}/metrics")
         fresh = values.where("value IS NOT NULL")
         if stored.exists():
             fresh = fresh.join(stored.read(), list(run_metrics.LOGGED_COLUMNS), "anti")
-        stored.add(fresh)
+        of_all_runs = run_metrics.by_run(run_metrics.latest_values(stored.add(fresh).read()))
+        publish(of_all_runs, f"{folder}/latest_metrics", file_format="json")
 
     def report_skipped() -> None:
         skipped = values.where("value IS NULL").drop("value")
         if n_skipped := publish(skipped, f"{folder}/skipped_metrics").count():
             log.warning("Skipped %d metric values that aren't numbers, see %s", n_skipped, folder)
 
-    concurrently(
-        spark,
-        append_new_values,
-        report_skipped,
-        lambda: publish(run_metrics.by_run(latest), f"{folder}/latest_metrics", file_format="json"),
-    )
-    return latest
+    concurrently(spark, append_new_values, report_skipped)
+    return run_metrics.latest_values(values)
 
 
 def early_stopping_review(spark: SparkSession, data_dir: str, patience: int = 2) -> DataFrame:

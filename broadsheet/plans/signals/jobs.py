@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from broadsheet.operators import articles, histories, readers, signals
 from broadsheet.plans.corpus import Corpus
 from broadsheet.plans.preparation import dataset
+from broadsheet.plans.preparation.jobs import export_tables
 from broadsheet.session import work_folder
 from broadsheet.settings import DEFAULT_CLOCK
+from broadsheet.sources.bundles import UnusableBundle
 from broadsheet.sources.tables import read_table
 from broadsheet.sources.versioned import publish
 
@@ -54,12 +56,19 @@ def publish_serving_signals(
 ) -> DataFrame:
     """Publish every page's publication time, popularity and recency for serving.
 
-    The two processed tables are read from `dataset_dir`, or else derived from the raw ones.
+    The two processed tables are read from `dataset_dir`, by default `<output_dir>/dataset`. If
+    they aren't there, or are damaged, they are prepared first.
     """
-    processed = dataset.load(spark, dataset_dir).tables if dataset_dir else {}
-    corpus = Corpus(spark, data_dir, **processed)
+    folder = work_folder(spark, output_dir)
+    dataset_dir = dataset_dir or f"{folder}/dataset"
+    try:
+        stored = dataset.load(spark, dataset_dir)
+    except UnusableBundle:
+        patterns = export_tables(spark, ["reading_histories", "articles"], data_dir)
+        stored = dataset.build(spark, *patterns, dataset_dir)
+    corpus = Corpus(spark, **stored.tables)
     table = signals.serving_signals(articles.catalogue(corpus.articles), corpus.popularity, clock)
-    return publish(table, f"{work_folder(spark, output_dir)}/serving_signals")
+    return publish(table, f"{folder}/serving_signals")
 
 
 def popularity_by_period(spark: SparkSession, data_dir: str) -> DataFrame:

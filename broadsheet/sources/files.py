@@ -28,15 +28,15 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(_java(spark, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0"))
 
 
-def is_committed(spark: SparkSession, folder: str) -> bool:
-    """Whether the Spark write into `folder` ran to its end."""
-    file_system, marker = _locate(spark, f"{folder}/_SUCCESS")
-    return file_system.exists(marker)
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at `path`."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
 
 
 def committed_size(spark: SparkSession, folder: str) -> int | None:
     """The bytes in `folder`, or None unless the write into it was committed."""
-    if not is_committed(spark, folder):
+    if not exists(spark, f"{folder}/_SUCCESS"):
         return None
     file_system, location = _locate(spark, folder)
     return file_system.getContentSummary(location).getLength()

@@ -1,36 +1,61 @@
 """Tables that change by adding numbered folders, never by overwriting one.
 
-A folder counts once Spark has committed it, so a job that stops halfway leaves the table as it
-was. Superseded folders stay until the storage's retention rules remove them. Each table has one
-writer at a time.
+A write counts once a small manifest lists its folder among the live ones, so a job that stops
+halfway leaves the table as it was, and opening a table lists nothing. Superseded folders stay until
+the storage's retention rules remove them. Each table has one writer at a time.
 """
 
 import re
-from collections.abc import Iterator, Sequence
+import uuid
+from collections.abc import Collection, Sequence
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from broadsheet.session import task_slots
 from broadsheet.sources import files
 
-_FOLDER = re.compile(r"/version=(\d+)-(whole|part)-([\w.-]*)$")
+# The name of the only partition of a table that isn't partitioned.
+_EVERYTHING = ""
+
+
+def by_day(time: str) -> str:
+    """Partition a table by the UTC day of a timestamp."""
+    return f"unix_date(date({time}))"
+
+
+def by_hash(spark: SparkSession, key: str) -> str:
+    """Partition a table by a hash of `key`, into as many buckets as its first job has tasks."""
+    return f"pmod(xxhash64({key}), {task_slots(spark)})"
 
 
 class Version(NamedTuple):
-    """One folder of a table: all of its rows (`whole`), or rows added to the earlier ones."""
+    """One folder of a table: all of its rows (`whole`), or rows added to the earlier ones.
+
+    `merges` names its live partitions, with how many times their rows have been merged.
+    """
 
-    number: int
-    whole: bool
-    label: str
     path: str
+    whole: bool
+    merges: dict[str, int]
+
+    def within(self, partitions: Collection[str]) -> "Version":
+        """This version with only some of its partitions."""
+        return self._replace(merges={p: n for p, n in self.merges.items() if p in partitions})
 
 
 class VersionedTable:
     """A table that can be replaced, appended to or, given a key, upserted into.
 
-    With a key, added rows replace all stored rows of their keys. An upsert writes only the
-    changed rows; after `max_parts` of them the table is rewritten as a whole, to keep reads short.
-    A write with a label happens only once, which makes retries safe.
+    With a key, added rows replace all stored rows of their keys. A write with a label happens only
+    once, which makes retries safe.
+
+    `partition_by` is an expression with some thousands of whole values at most, which depends on
+    the key alone if there is one. The first write fixes it. A merge then reads only the partitions
+    that its rows fall in. When over `max_parts` like-sized folders have piled up in a partition,
+    they are merged into one, so that reads and rewrites both grow with the log of the writes.
     """
 
     def __init__(
@@ -38,53 +63,56 @@ class VersionedTable:
         spark: SparkSession,
         path: str,
         key: Sequence[str] = (),
+        partition_by: str | None = None,
         file_format: str = "parquet",
-        max_parts: int = 32,
+        max_parts: int = 16,
     ):
         self.spark = spark
         self.path = path
         self.key = list(key)
         self.file_format = file_format
         self.max_parts = max_parts
-        self._schema = None
+        self._known = {"number": 0, "partition_by": partition_by, "label": "", "versions": []}
 
     def versions(self) -> list[Version]:
-        """The committed versions, oldest first."""
-        return self._matching("*/_SUCCESS")
+        """The live versions, oldest first."""
+        return [self._located(entry) for entry in self._manifest()["versions"]]
 
     def exists(self) -> bool:
         """Whether any write has been committed."""
-        return any(self._live())
+        return self._manifest()["number"] > 0
+
+    def last_label(self) -> str:
+        """The label of the latest write that had one, or else ''."""
+        return self._manifest()["label"]
 
     def has(self, label: str) -> bool:
         """Whether a write with this label has been committed."""
-        return bool(label and self._labelled(label))
+        return bool(label) and (label == self.last_label() or self._is_filed(label))
 
     def replace(self, rows: DataFrame, label: str = "") -> "VersionedTable":
         """Make `rows` the whole table."""
         if not self.has(label):
-            self._write(rows, "whole", label)
+            self._commit(rows, [], label)
         return self
 
     def add(self, rows: DataFrame, label: str = "") -> "VersionedTable":
         """Append or upsert `rows`."""
         if not self.has(label):
-            number = self._write(rows, "part", label)
-            if self.key and number > self.max_parts and len(list(self._live())) > self.max_parts:
-                self.replace(self.read())
+            self._commit(rows, self.versions(), label)
+            while self._compact():
+                pass
         return self
 
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those whose key occurs in `keys`."""
-        live = list(self._live())
-        rows = self._scan(live)
-        if keys is not None:
-            wanted = keys.select(*self.key).distinct()
-            rows = rows.join(wanted, self.key, "semi").select(*rows.columns)
-        if self.key and len(live) > 1:
-            newest = f"rank() OVER (PARTITION BY {', '.join(self.key)} ORDER BY version DESC)"
-            rows = rows.selectExpr("*", f"{newest} AS _age").where("_age = 1")
-        return rows.drop("version", "_age")
+    def read(self, keys: DataFrame | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The current rows: all, those of some `keys`, or the partitions of the rows `near`."""
+        if not self.exists():
+            raise FileNotFoundError(f"No complete table in {self.path}")
+        live, near = self.versions(), near if keys is None else keys
+        if near is not None and (partition := self._partition()):
+            touched = {str(row[0]) for row in near.selectExpr(partition).distinct().collect()}
+            live = [version.within(touched) for version in live]
+        return self._current(live, keys)
 
     def with_stored(self, rows: DataFrame) -> DataFrame:
         """`rows` followed by the stored rows of the same keys, ready to be merged and added."""
@@ -94,40 +122,105 @@ class VersionedTable:
 
     def read_label(self, label: str) -> DataFrame:
         """The rows that were written under one label."""
-        return self._scan(self._labelled(label)[-1:]).drop("version")
-
-    def _matching(self, pattern: str) -> list[Version]:
-        paths = files.matching(self.spark, f"{self.path}/version={pattern}")
-        found = (_FOLDER.search(path.removesuffix("/_SUCCESS")) for path in paths)
-        return sorted(Version(int(m[1]), m[2] == "whole", m[3], m.string) for m in found if m)
-
-    def _labelled(self, label: str) -> list[Version]:
-        return [v for v in self._matching(f"*-{label}/_SUCCESS") if v.label == label]
-
-    def _live(self) -> Iterator[Version]:
-        """The committed versions from the newest back to the latest whole one."""
-        for version in reversed(self._matching("*")):
-            if files.is_committed(self.spark, version.path):
-                yield version
-                if version.whole:
-                    return
-
-    def _scan(self, versions: list[Version]) -> DataFrame:
+        manifest = self._manifest()
+        filed = manifest if label == manifest["label"] else self._document(f"_labels/{label}")
+        return self._current([self._located(filed["labelled"])])
+
+    def _manifest(self) -> dict:
+        """The latest manifest. They are numbered without gaps, so a few probes find it."""
+        number, stride = self._known["number"], 1
+        while stride:
+            if files.exists(self.spark, f"{self.path}/_manifests/{number + stride}"):
+                number, stride = number + stride, stride * 2
+            else:
+                stride //= 2
+        if number > self._known["number"]:
+            self._known = self._document(f"_manifests/{number}")
+        return self._known
+
+    def _document(self, name: str) -> dict:
+        if (document := files.read_json(self.spark, f"{self.path}/{name}")) is None:
+            raise FileNotFoundError(f"{self.path}/{name} is missing or unreadable")
+        return document
+
+    def _is_filed(self, label: str) -> bool:
+        return files.exists(self.spark, f"{self.path}/_labels/{label}")
+
+    def _located(self, entry: list) -> Version:
+        return Version(f"{self.path}/{entry[0]}", *entry[1:])
+
+    def _partition(self) -> str | None:
+        expression = self._known["partition_by"]
+        return expression and f"coalesce(bigint({expression}), 0) AS _part"
+
+    def _current(self, versions: list[Version], keys: DataFrame | None = None) -> DataFrame:
+        """The rows of some versions, without those that a later one of them replaces."""
+        versions = [version for version in versions if version.merges]
+        schema = StructType.fromJson(self._known["schema"])
+        columns = list(schema.names)
         if not versions:
-            raise FileNotFoundError(f"No complete table in {self.path}")
-        reader = self.spark.read.option("basePath", self.path)
-        if self._schema is not None:
-            reader = reader.schema(self._schema)
-        return reader.load([version.path for version in versions], self.file_format)
-
-    def _write(self, rows: DataFrame, extent: str, label: str) -> int:
-        if not re.fullmatch(r"[\w.-]*", label):
+            return self.spark.createDataFrame([], schema)
+        paths = [f"{v.path}/_part={p}" if p else v.path for v in versions for p in v.merges]
+        reader = self.spark.read.schema(schema.add("version", "string"))
+        rows = reader.load(paths, self.file_format, basePath=self.path)
+        if keys is not None:
+            rows = rows.join(keys.select(*self.key).distinct(), self.key, "semi")
+        if self.key and len(versions) > 1:
+            newest = f"rank() OVER (PARTITION BY {', '.join(self.key)} ORDER BY version DESC)"
+            rows = rows.selectExpr("*", f"{newest} AS _age").where("_age = 1")
+        return rows.select(*columns)
+
+    def _compact(self) -> bool:
+        """Merge the newest folders of each partition that has too many of one rank; did any?"""
+        live, stacks = self.versions(), {}
+        for version in reversed(live):
+            for partition, n_merges in version.merges.items():
+                stacks.setdefault(partition, []).append((n_merges, version.path))
+        merged, ranks = {version.path: set() for version in live}, {}
+        for partition, stack in stacks.items():
+            alike = list(takewhile(lambda entry: entry[0] == stack[0][0], stack))
+            if len(alike) > self.max_parts:
+                ranks[partition] = stack[0][0] + 1
+                for _, path in alike:
+                    merged[path].add(partition)
+        if ranks:
+            rows = self._current([version.within(merged[version.path]) for version in live])
+            self._commit(rows, [v.within(v.merges.keys() - merged[v.path]) for v in live], "", ranks)
+        return bool(ranks)
+
+    def _commit(
+        self, rows: DataFrame, kept: list[Version], label: str, ranks: dict[str, int] | None = None
+    ) -> None:
+        """Write `rows` into a new folder, and make that and the `kept` versions the table."""
+        if not re.fullmatch(r"(\w[\w.-]*)?", label):
             raise ValueError(f"A label may hold only letters, digits and '_.-': {label!r}")
-        number = 1 + max((version.number for version in self._matching("*")), default=0)
-        folder = f"{self.path}/version={number:010d}-{extent}-{label}"
-        rows.write.save(folder, self.file_format)
-        self._schema = rows.schema
-        return number
+        before = self._manifest()
+        number = before["number"] + 1
+        folder = f"{self.path}/version={number:010d}-{uuid.uuid4().hex[:8]}"
+        merges = {name: (ranks or {}).get(name, 0) for name in self._write(rows, folder)}
+        kept = [version for version in kept if version.merges]
+        entries = [
+            [version.path.removeprefix(f"{self.path}/"), *version[1:]]
+            for version in (*kept, Version(folder, not kept, merges))
+        ]
+        after = before | {"number": number, "schema": rows.schema.jsonValue(), "versions": entries}
+        if label:
+            after |= {"label": label, "labelled": entries[-1]}
+            # A manifest remembers one label. The one it gives up is filed on its own first.
+            if before["label"] and not self._is_filed(before["label"]):
+                filed = {"labelled": before["labelled"]}
+                files.write_json(self.spark, f"{self.path}/_labels/{before['label']}", filed)
+        files.write_json(self.spark, f"{self.path}/_manifests/{number}", after)
+        self._known = after
+
+    def _write(self, rows: DataFrame, folder: str) -> list[str]:
+        """Write one version, and name the partitions that got rows."""
+        if not (partition := self._partition()):
+            rows.write.save(folder, self.file_format)
+            return [_EVERYTHING]
+        dealt = rows.selectExpr("*", partition).hint("rebalance", "_part")
+        dealt.write.save(folder, self.file_format, partitionBy="_part")
+        return [path.rpartition("=")[2] for path in files.matching(self.spark, f"{folder}/_part=*")]
 
 
 def publish(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:

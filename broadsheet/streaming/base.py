@@ -39,9 +39,11 @@ class StreamJob(ABC):
         self.folder = f"{folder}/{self.name}"
         self.open()
 
-    def stored(self, name: str, key: Sequence[str] = ()) -> VersionedTable:
+    def stored(
+        self, name: str, key: Sequence[str] = (), partition_by: str | None = None
+    ) -> VersionedTable:
         """One of the job's own tables."""
-        return VersionedTable(self.spark, f"{self.folder}/{name}", key)
+        return VersionedTable(self.spark, f"{self.folder}/{name}", key, partition_by)
 
     @abstractmethod
     def open(self) -> None:

@@ -9,6 +9,7 @@ from broadsheet.operators.tfidf import Vocabulary
 from broadsheet.session import concurrently, materialise
 from broadsheet.settings import SERVED_LIST_SIZE
 from broadsheet.sources import exports
+from broadsheet.sources.versioned import by_hash
 from broadsheet.streaming.base import StreamJob
 
 
@@ -99,7 +100,7 @@ class LastRead(StreamJob):
     feeds = ("page_views",)
 
     def open(self) -> None:
-        self.lists = self.stored("lists", key=["user_id"])
+        self.lists = self.stored("lists", ["user_id"], by_hash(self.spark, "user_id"))
 
     def transform(self, page_views: DataFrame) -> DataFrame:
         return views.dated(page_views).selectExpr("user_id", "page", "viewed_at AS last_viewed_at")

@@ -1,7 +1,7 @@
 """Popularity from the live feed of views.
 
 A copy of a view may come at any time, and no late view may be lost. A watermark would break one
-of the two, so the ids of all counted views stay in the state store, spread evenly by view_id.
+of the two, so all counted views stay in the state store, spread evenly by view_id.
 """
 
 from pyspark.sql import DataFrame
@@ -12,6 +12,7 @@ from broadsheet.operators import articles, ranking, signals, views
 from broadsheet.operators.summaries import aggregate, stacked, with_scalar
 from broadsheet.session import concurrently
 from broadsheet.settings import SERVED_LIST_SIZE
+from broadsheet.sources.versioned import by_day
 from broadsheet.streaming.base import StreamJob
 
 _TOTALS = ("sum(n_history) AS n_history", "sum(n_views) AS n_views")
@@ -32,10 +33,11 @@ class HourlyPopularity(StreamJob):
 
     name = "hourly_popularity"
     feeds = ("page_views",)
+    output_mode = "update"
     stateful = True
 
     def open(self) -> None:
-        self.counts = self.stored("counts", key=["hour_start", "page"])
+        self.counts = self.stored("counts", ["hour_start", "page"], by_day("hour_start"))
         self.set_aside = self.stored("set_aside")
 
     def transform(self, page_views: DataFrame) -> DataFrame:
@@ -71,6 +73,7 @@ class LivePopularity(StreamJob):
 
     name = "live_popularity"
     feeds = ("page_views",)
+    output_mode = "update"
     stateful = True
 
     def open(self) -> None:
@@ -100,6 +103,7 @@ class LiveColdStart(StreamJob):
 
     name = "live_cold_start"
     feeds = ("articles", "page_views")
+    output_mode = "update"
     stateful = True
 
     def open(self) -> None:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from broadsheet.operators import hits, requests
 from broadsheet.operators.summaries import aggregate, stacked
 from broadsheet.session import materialise
+from broadsheet.sources.versioned import by_day
 from broadsheet.streaming.base import StreamJob
 
 
@@ -34,7 +35,7 @@ class RequestMonitor(StreamJob):
     def open(self) -> None:
         self.known_users = materialise(self.service.users)
         self.audit = self.stored("audit")
-        self.hours = self.stored("hours", key=["hour_start", "outcome"])
+        self.hours = self.stored("hours", ["hour_start", "outcome"], by_day("hour_start"))
 
     def transform(self, api_requests: DataFrame) -> DataFrame:
         return requests.checked(api_requests)
@@ -73,7 +74,7 @@ class ShortlistHits(StreamJob):
     feeds = ("rerank_requests", "page_views")
 
     def open(self) -> None:
-        self.events = self.stored("events")
+        self.events = self.stored("events", partition_by="floor(hour / 24)")
         self.table = self.stored("hits", key=["rerank_id"])
 
     def transform(self, rerank_requests: DataFrame, page_views: DataFrame) -> DataFrame:
@@ -81,8 +82,8 @@ class ShortlistHits(StreamJob):
 
     def write(self, batch: DataFrame, label: str) -> None:
         fresh = self.events.add(batch.distinct(), label).read_label(label)
-        first, last = fresh.selectExpr("coalesce(min(hour), 0)", "coalesce(max(hour), 0)").first()
-        nearby = self.events.read().where(f"hour >= {first - 1} AND hour <= {last + 1}")
+        hours = fresh.selectExpr("explode(array(hour - 1, hour, hour + 1)) AS hour")
+        nearby = self.events.read(near=hours)
         offers, views = nearby.where("rerank_id IS NOT NULL"), nearby.where("view_id IS NOT NULL")
         touched = stacked(
             fresh.where("rerank_id IS NOT NULL"),

@@ -8,6 +8,7 @@ import pytest
 
 from broadsheet import cli, session
 from broadsheet.model import tracking
+from broadsheet.model.network import Network
 from broadsheet.model.store import Recommender
 from broadsheet.operators import run_metrics, views
 from broadsheet.plans import deployment
@@ -16,6 +17,7 @@ from broadsheet.plans.examples import stage
 from broadsheet.plans.maintenance import stores
 from broadsheet.plans.preparation import dataset
 from broadsheet.plans.preparation.jobs import export_tables
+from broadsheet.plans.training import workflow
 from broadsheet.plans.training.jobs import train_then_recommend
 from broadsheet.sources import exports
 from broadsheet.sources.bundles import BundleStore, UnusableBundle
@@ -51,6 +53,31 @@ def test_upserts_apply_once_and_a_failed_write_changes_nothing(spark, tmp_path):
     assert tuples(reopened.read()) == [(1, "third"), (2, "second"), (3, "second")]
 
 
+def test_a_late_batch_reads_and_rewrites_only_its_own_partition(spark, tmp_path):
+    def counts(*days: int):
+        return spark.sql(f"SELECT explode(array({', '.join(map(str, days))})) AS day, 1L AS n")
+
+    table = VersionedTable(spark, str(tmp_path), ["day"], partition_by="day", max_parts=2)
+    table.add(counts(1, 2, 3)).add(counts(3).limit(0))
+    others = set(table.read(counts(1, 3)).inputFiles())
+    for _ in range(2):
+        merged = table.with_stored(counts(2))
+        assert {Path(file).parent.name for file in merged.inputFiles()} == {"_part=2"}
+        table.add(merged.groupBy("day").sum("n").toDF("day", "n"))
+    reopened = VersionedTable(spark, str(tmp_path), ["day"]).read()
+    assert tuples(reopened) == [(1, 1), (2, 3), (3, 1)]
+    assert others < set(reopened.inputFiles()) and len(reopened.inputFiles()) == 3
+
+
+def test_a_log_is_compacted_and_remembers_its_labels(spark, tmp_path):
+    log = VersionedTable(spark, str(tmp_path), max_parts=2)
+    for n in [*range(10), 0, 4, 9]:
+        log.add(spark.range(n, n + 1, numPartitions=1), f"batch_{n}")
+    reopened = VersionedTable(spark, str(tmp_path))
+    assert tuples(reopened.read()) == [(n,) for n in range(10)] and len(reopened.versions()) == 2
+    assert tuples(reopened.read_label("batch_4")) == [(4,)]
+
+
 def test_only_a_whole_bundle_is_published(spark, tmp_path):
     def refuse(tables):
         raise ValueError("not good enough")
@@ -97,6 +124,56 @@ def test_examples_are_reused_only_for_the_same_data_and_seed(spark, folders, tmp
     assert action(edited, seed=2) == "rebuilt"
 
 
+@pytest.mark.parametrize("damaged", ["pairs/part-*", "metadata.json"])
+def test_damaged_examples_are_drawn_again(spark, folders, tmp_path, damaged):
+    corpus = TextCorpus(spark, folders["odd"])
+    first = stage.reuse_or_rebuild(corpus, str(tmp_path)).bundle
+    wanted = first.tables["pairs"].toArrow()
+    next(Path(first.path).glob(damaged)).write_bytes(b"{")
+    action, second = stage.reuse_or_rebuild(corpus, str(tmp_path))
+    assert action == "rebuilt"
+    assert_same_rows(second.tables["pairs"].toArrow(), wanted)
+
+
+def test_training_resumes_only_from_a_sound_checkpoint_of_its_own(spark, tmp_path):
+    def losses(folder: str, last_step: int, label: str = "id % 2") -> list:
+        examples = spark.range(6, numPartitions=1).selectExpr(
+            f"{label} AS label",
+            "transform(sequence(1, 32), n -> sin(n * id)) AS embeddings",
+            "array(int(id)) AS slots",
+            "array(1D) AS weights",
+        )
+        start = Network.untrained(0)
+        return workflow.continue_training(examples, start, f"{tmp_path}/{folder}", last_step).losses
+
+    losses("stopped", 2)
+    max(tmp_path.glob("stopped/steps/*/0*.json")).write_text('{"weights": [0.1, ')
+    assert losses("stopped", 3) == losses("unbroken", 3)
+    assert len(list(tmp_path.glob("stopped/steps/*/0*.json"))) == 5
+    assert losses("stopped", 1, label="id DIV 3") == losses("fresh", 1, label="id DIV 3")
+
+
+def test_a_file_sent_again_adds_only_its_new_records(spark, tmp_path, monkeypatch):
+    sent = numbered([article("a", at()), article("b", None), article("a", at()), article("c", at())])
+    stopped = stores.CurrentArticles(spark, str(tmp_path))
+    monkeypatch.setattr(stopped.table, "add", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        stopped.merge(frame(spark, "articles", sent[:2]))
+    resumed = stores.CurrentArticles(spark, str(tmp_path))
+    merged = resumed.merge(frame(spark, "articles", sent))
+    assert tuples(merged.select("page", "record_id", "n_records")) == [("a", 3, 2), ("c", 4, 1)]
+    assert tuples(resumed.rejects.read().select("page")) == [("b",)]
+
+
+def test_a_caller_who_becomes_frequent_joins_the_cache(spark, folders, tmp_path):
+    refresh, tables = cli.TABLE_JOBS["refresh_cached_lists"], small_tables.odd_rows()
+    tables["api_requests"] = tables["api_requests"][:9]
+    early = refresh(spark, small_tables.write(tmp_path / "early", tables), f"{tmp_path}/out")
+    assert early.where("user_id = 'cut'").count() == 0
+    later = refresh(spark, folders["odd"], f"{tmp_path}/out")
+    assert later.where("user_id = 'cut'").count() == 5
+
+
 def test_files_merge_in_any_order_and_only_once(spark, tmp_path):
     edits = [article("a", at(), "first"), article(" a", at(), "edit"), article("a", None, "bad")]
     articles = stores.CurrentArticles(spark, str(tmp_path))
@@ -143,6 +220,15 @@ def test_metrics_are_stored_once(spark, folders, tmp_path, caplog):
     assert '{"run_id":"messy","metrics":{"loss":2.0}}' in lines
 
 
+def test_a_second_delivery_of_metrics_keeps_the_earlier_runs(spark, tmp_path):
+    for run_id in ("r1", "r2"):
+        logged = {"run_id": run_id, "logged_at": at(), "metric_name": "loss", "metric_text": "1"}
+        tables = small_tables.write(tmp_path / run_id, {"run_metrics": [logged]})
+        cli.TABLE_JOBS["log_run_metrics"](spark, tables, f"{tmp_path}/out")
+    latest = VersionedTable(spark, f"{tmp_path}/out/latest_metrics", file_format="json")
+    assert tuples(latest.read()) == [("r1", {"loss": 1.0}), ("r2", {"loss": 1.0})]
+
+
 def test_from_exported_views_to_recommendations(spark, folders, tmp_path, caplog):
     records = views.as_history_records(read_table(spark, folders["odd"], "page_views"))
     histories = exports.write_export(records, f"{tmp_path}/export")
