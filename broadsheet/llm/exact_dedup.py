@@ -106,7 +106,7 @@ def _number_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield (
             batch.select(["doc_id", "text_key", "text_sha256"])
             .append_column("run", pa.array(runs))
-            .append_column("border", pc.if_else(at_border, content, None))
+            .append_column("border", content.take(pa.array(np.arange(len(batch)), mask=~at_border)))
         )
         run, previous = runs[-1], content[-1].as_py()
 
