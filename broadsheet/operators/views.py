@@ -16,12 +16,10 @@ def once_each(feed: DataFrame) -> DataFrame:
     in a loop doesn't flood one task. A view passes in the batch in which it is first seen; in a
     stream, current_timestamp is the time of the batch, and stays the same when that is retried.
     """
-    sightings = feed.selectExpr(
-        "view_id", "struct(* EXCEPT (view_id)) AS view", "current_timestamp() AS batch_time"
-    )
+    sightings = feed.selectExpr("view_id", "struct(*) AS view", "current_timestamp() AS batch_time")
     is_new = "min(batch_time) = max(batch_time) AS is_new"
     known = aggregate(sightings, ["view_id"], "first(view) AS view", is_new)
-    return known.where("is_new").select("view_id", "view.*")
+    return known.where("is_new").select("view.*")
 
 
 def tidied(views: DataFrame) -> DataFrame:
