@@ -1,8 +1,8 @@
 """Approximate nearest neighbours among content vectors of length one.
 
 Spherical k-means cuts the articles into about sqrt(n) cells, and each article is compared only
-with the members of its nearest cells (the inverted file of Jégou, Douze and Schmid, 2011). How
-many cells that takes is measured on a random panel whose true neighbours are known.
+with the members of its nearest cells (the inverted file of Jégou, Douze and Schmid, 2011). Only
+the centres are broadcast: 80 MB of them for ten billion articles.
 """
 
 import math
@@ -21,12 +21,7 @@ from broadsheet.operators.ordering import best_per_group, first_rows
 from broadsheet.session import materialise
 from broadsheet.settings import DEFAULT_SEED
 
-# These two bound all that is fetched or broadcast, at a few megabytes.
-MAX_CELLS = 8192
-PANEL_SIZE = 512
-
 _REFINEMENTS = 2
-_PANEL_DEPTH = 32
 _ROWS_AT_ONCE = 1024
 _MOST_SIMILAR_FIRST = ("similarity DESC", "neighbour")
 
@@ -34,14 +29,14 @@ _MOST_SIMILAR_FIRST = ("similarity DESC", "neighbour")
 def similar_articles(
     articles: DataFrame,
     k: int,
-    tolerance: float = 0.02,
-    wanted_share: float = 0.95,
+    effort: float = 1.5,
     seed: int = DEFAULT_SEED,
     tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
     """`k` neighbours, with their true cosine, for each article whose `content` isn't all zeros.
 
-    On the panel, `wanted_share` of the rows lie within `tolerance` of the true value at their rank.
+    Each article looks in `effort` times the square root of the number of cells. More effort misses
+    fewer of the true neighbours, and takes longer in proportion.
     """
     vectors = materialise(articles.select("page", "content")).where("array_max(content) > 0")
     # A list can hold only k copies of one vector, so further copies needn't be candidates.
@@ -53,10 +48,10 @@ def similar_articles(
     if n_candidates == 0:
         return vectors.selectExpr("page", "1 AS rank", "page AS neighbour", "0D AS similarity")
 
-    n_cells = min(math.isqrt(n_candidates), MAX_CELLS)
-    centres, sizes = _cells(candidates, as_matrix(_sample(candidates, n_cells, seed)["content"]))
-    panel = _sample(vectors, PANEL_SIZE, seed + 1)
-    n_probes = _probes_needed(candidates, centres, panel, k, tolerance, wanted_share)
+    n_cells = math.isqrt(n_candidates)
+    drawn = first_rows(candidates, n_cells, [f"xxhash64({seed}L, page)"]).toArrow()
+    centres, sizes = _cells(candidates, as_matrix(drawn["content"]))
+    n_probes = math.ceil(effort * math.sqrt(n_cells))
 
     @F.arrow_udf("int")
     def home(content: pa.Array) -> pa.Array:
@@ -77,7 +72,7 @@ def similar_articles(
         queries.selectExpr("page", "content", "explode(cells) AS bucket"),
         materialise(candidates.withColumn("bucket", home("content"))),
         ("page", "page"),
-        lambda asking, members: _best_matches(asking, members, k).drop_columns("member"),
+        lambda asking, members: _best_matches(asking, members, k),
         "page string, neighbour string, similarity double",
         tile_rows,
     )
@@ -85,10 +80,6 @@ def similar_articles(
     return ranked.select("page", "rank", "neighbour", "similarity")
 
 
-def _sample(vectors: DataFrame, size: int, seed: int) -> pa.Table:
-    return first_rows(vectors, size, [f"xxhash64({seed}L, page)"]).toArrow()
-
-
 def _pieces(matrix: np.ndarray) -> list[np.ndarray]:
     return np.split(matrix, range(_ROWS_AT_ONCE, len(matrix), _ROWS_AT_ONCE))
 
@@ -123,7 +114,7 @@ def _cell_totals(candidates: DataFrame, centres: Broadcast) -> np.ndarray:
 
 
 def _best_matches(asking: pa.Table, members: pa.Table, k: int) -> pa.Table:
-    """The `k` most similar other `members` of each asking page, with their row as `member`."""
+    """The `k` most similar other `members` of each asking page."""
     k = min(k, members.num_rows)
     own_row = pc.index_in(asking["page"], value_set=members["page"].combine_chunks())
     own_row, others = np.asarray(own_row.fill_null(-1)), as_matrix(members["content"])
@@ -138,46 +129,5 @@ def _best_matches(asking: pa.Table, members: pa.Table, k: int) -> pa.Table:
         "page": asking["page"].take(np.repeat(np.arange(asking.num_rows), k)),
         "neighbour": members["page"].take(member),
         "similarity": np.minimum(similarity, 1.0),
-        "member": member,
     }
     return pa.table(matches).filter(np.isfinite(similarity))
-
-
-def _probes_needed(
-    candidates: DataFrame,
-    centres: Broadcast,
-    panel: pa.Table,
-    k: int,
-    tolerance: float,
-    wanted_share: float,
-) -> int:
-    """The fewest cells per article with which the panel's lists are good enough."""
-    depth = max(_PANEL_DEPTH, k)
-
-    def exact_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            matches = _best_matches(panel, pa.table(batch), depth)
-            cells = _nearest(as_matrix(batch["content"]), centres.value)[matches["member"]]
-            yield from matches.set_column(3, "cell", pa.array(cells)).to_batches()
-
-    matches = candidates.mapInArrow(
-        exact_matches, "page string, neighbour string, similarity double, cell bigint"
-    )
-    truth = best_per_group(matches, "page", depth, _MOST_SIMILAR_FIRST).toArrow()
-    if truth.num_rows == 0:
-        return 1
-    rows = np.asarray(pc.index_in(truth["page"], value_set=panel["page"].combine_chunks()))
-    ranks = np.asarray(truth["rank"]) - 1
-    order = np.argsort(-as_matrix(panel["content"]) @ centres.value.T, axis=1, kind="stable")
-    cosines = np.full((panel.num_rows, depth), np.nan)
-    cosines[rows, ranks] = truth["similarity"]
-    probes = np.zeros(cosines.shape)
-    probes[rows, ranks] = np.argsort(order, axis=1)[rows, np.asarray(truth["cell"])] + 1
-
-    # Rank r is good once r neighbours that come close enough to its true value have been found.
-    needs = [
-        np.sort(np.where(cosines >= cosines[:, [r]] - tolerance, probes, np.inf))[:, r]
-        for r in range(k)
-    ]
-    needs = np.concatenate(needs)
-    return int(np.quantile(needs[np.isfinite(needs)], wanted_share, method="higher"))
