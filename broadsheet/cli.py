@@ -63,6 +63,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     described = {"default": parameter.default, "help": f"default: {parameter.default}"}
     if kind is bool:
         command.add_argument(flag, action=argparse.BooleanOptionalAction, **described)
+    elif typing.get_origin(parameter.annotation) is Sequence:
+        command.add_argument(flag, type=kind, nargs="+", **described)
     else:
         parse = datetime.fromisoformat if kind is datetime else kind
         command.add_argument(flag, type=parse, **described)

@@ -1,11 +1,12 @@
 """The arithmetic of the 132-32-16-1 scoring network, for use on batches inside tasks.
 
-Its input is a user embedding, an article embedding and the article's content vector. It has
-4,897 parameters whatever the size of the data, so every task can be handed a copy.
+Its input is a user embedding, an article embedding and the article's content vector, so another
+size of vocabulary changes its width. It has a few thousand parameters whatever the size of the
+data, so every task can be handed a copy.
 """
 
 import math
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
@@ -24,9 +25,13 @@ LAYERS = {
 }
 NORM_EPSILON = 0.001
 
-_SHAPES = [shape for weights in LAYERS.values() for shape in (weights, weights[-1:])]
-_ENDS = np.cumsum([math.prod(shape) for shape in _SHAPES])
-N_PARAMETERS = int(_ENDS[-1])
+N_PARAMETERS = sum(math.prod(weights) + weights[-1] for weights in LAYERS.values())
+_FIRST_WIDTH = LAYERS["dense_1"][1]
+
+
+def layer_shapes(n_inputs: int) -> dict[str, tuple[int, ...]]:
+    """`LAYERS` for a network with another number of inputs."""
+    return LAYERS | {"dense_1": (n_inputs, _FIRST_WIDTH)}
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -41,7 +46,10 @@ def log_loss_sum(logits: np.ndarray, labels: np.ndarray) -> float:
 
 def _tensors(values: np.ndarray) -> list[np.ndarray]:
     """Views of a flat parameter vector: weights, then bias, of each layer in turn."""
-    return [part.reshape(shape) for part, shape in zip(np.split(values, _ENDS[:-1]), _SHAPES)]
+    layers = layer_shapes(INPUT_SIZE + (len(values) - N_PARAMETERS) // _FIRST_WIDTH)
+    shapes = [shape for weights in layers.values() for shape in (weights, weights[-1:])]
+    ends = np.cumsum([math.prod(shape) for shape in shapes])
+    return [part.reshape(shape) for part, shape in zip(np.split(values, ends[:-1]), shapes)]
 
 
 def _standardised(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -59,9 +67,10 @@ class Network:
     values: np.ndarray
 
     @classmethod
-    def untrained(cls, seed: int) -> "Network":
+    def untrained(cls, seed: int, vocabulary_size: int = VOCABULARY_SIZE) -> "Network":
         """Glorot-uniform weights, unit gains and zero biases."""
-        random, network = np.random.default_rng(seed), cls(np.zeros(N_PARAMETERS))
+        n_parameters = N_PARAMETERS + (vocabulary_size - VOCABULARY_SIZE) * _FIRST_WIDTH
+        random, network = np.random.default_rng(seed), cls(np.zeros(n_parameters))
         for weights, _ in network.layers.values():
             limit = math.sqrt(6 / sum(weights.shape))
             weights[...] = random.uniform(-limit, limit, weights.shape) if weights.ndim == 2 else 1
@@ -73,6 +82,16 @@ class Network:
         tensors = _tensors(self.values)
         return dict(zip(LAYERS, zip(tensors[::2], tensors[1::2])))
 
+    @property
+    def n_inputs(self) -> int:
+        """The width of the input: both embeddings and the content vector."""
+        return len(self.layers["dense_1"][0])
+
+    @property
+    def vocabulary_size(self) -> int:
+        """The length of the content vectors that this network takes."""
+        return self.n_inputs - 2 * EMBEDDING_SIZE
+
     def first_sums(self, inputs: np.ndarray) -> np.ndarray:
         """The first layer's sums: user part plus article part."""
         weights, bias = self.layers["dense_1"]
@@ -156,7 +175,7 @@ class Network:
 
     def penalised(self) -> np.ndarray:
         """The parameter vector with all but the weights of the two hidden layers set to 0."""
-        kept = Network(np.zeros(N_PARAMETERS))
+        kept = Network(np.zeros_like(self.values))
         for name in ("dense_1", "dense_2"):
             kept.layers[name][0][...] = self.layers[name][0]
         return kept.values
@@ -169,21 +188,26 @@ def clipped(gradient: np.ndarray) -> np.ndarray:
 
 def clipped_by_tensor(gradient: np.ndarray) -> np.ndarray:
     """A flat gradient in which each weights or bias list is clipped on its own."""
-    return np.concatenate([clipped(part) for part in np.split(gradient, _ENDS[:-1])])
+    return np.concatenate([clipped(part).ravel() for part in _tensors(gradient)])
 
 
 @dataclass
 class Adam:
     """The state of the Adam optimiser (Kingma and Ba, 2015) for one array of parameters."""
 
-    mean: np.ndarray = field(default_factory=lambda: np.zeros(N_PARAMETERS))
-    square: np.ndarray = field(default_factory=lambda: np.zeros(N_PARAMETERS))
-    n_steps: int = 0
+    mean: np.ndarray
+    square: np.ndarray
+    n_steps: float = 0
+
+    @classmethod
+    def at_rest(cls, parameters: np.ndarray) -> "Adam":
+        """The state before the first step."""
+        return cls(np.zeros_like(parameters), np.zeros_like(parameters))
 
-    def step(self, gradient: np.ndarray, rate: float, rows=slice(None)) -> np.ndarray:
-        """Take in the gradient of some `rows` and return what to add to their parameters."""
+    def step(self, gradient: np.ndarray, rate: float) -> np.ndarray:
+        """Take in a gradient and return what to add to the parameters."""
         self.n_steps += 1
-        self.mean[rows] = mean = 0.9 * self.mean[rows] + 0.1 * gradient
-        self.square[rows] = square = 0.999 * self.square[rows] + 0.001 * gradient**2
-        unbiased_mean = mean / (1 - 0.9**self.n_steps)
-        return -rate * unbiased_mean / (np.sqrt(square / (1 - 0.999**self.n_steps)) + 1e-7)
+        self.mean = 0.9 * self.mean + 0.1 * gradient
+        self.square = 0.999 * self.square + 0.001 * gradient**2
+        unbiased_mean = self.mean / (1 - 0.9**self.n_steps)
+        return -rate * unbiased_mean / (np.sqrt(self.square / (1 - 0.999**self.n_steps)) + 1e-7)

@@ -8,18 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from broadsheet.functions.matrices import as_column, as_matrix
-from broadsheet.model.network import INPUT_SIZE, LAYERS, Network
+from broadsheet.model.network import LAYERS, Network, layer_shapes
 from broadsheet.session import materialise
 from broadsheet.settings import EMBEDDING_SIZE
 from broadsheet.sources.tables import SCHEMAS, read_table
 
-# The 132 network inputs of a pair in compact form: most content values are 0 and left out.
+# The network inputs of a pair in compact form: most content values are 0 and left out.
 INPUT_COLUMNS = ("embeddings", "slots", "weights")
 
 
-def input_matrix(embeddings: pa.Array, slots: pa.Array, weights: pa.Array) -> np.ndarray:
+def input_matrix(
+    network: Network, embeddings: pa.Array, slots: pa.Array, weights: pa.Array
+) -> np.ndarray:
     """The network inputs of a batch of rows with `INPUT_COLUMNS`."""
-    inputs, first_slot = np.zeros((len(embeddings), INPUT_SIZE)), 2 * EMBEDDING_SIZE
+    inputs, first_slot = np.zeros((len(embeddings), network.n_inputs)), 2 * EMBEDDING_SIZE
     inputs[:, :first_slot] = as_matrix(embeddings, first_slot)
     rows = np.asarray(slots.value_parent_indices())
     inputs[rows, first_slot + np.asarray(slots.flatten())] = np.asarray(weights.flatten())
@@ -31,7 +33,7 @@ def network_from_layers(layers: DataFrame) -> Network:
     saved = {row.layer_name: row for row in layers.head(len(LAYERS) + 1)}
     if saved.keys() != LAYERS.keys():
         raise ValueError(f"A saved network needs the layers {list(LAYERS)}, not {list(saved)}")
-    for name, shape in LAYERS.items():
+    for name, shape in layer_shapes(saved["dense_1"].n_in).items():
         if (len(saved[name].weights), len(saved[name].bias)) != (np.prod(shape), shape[-1]):
             raise ValueError(f"The saved layer {name} doesn't have the shape {shape}")
     return Network(np.concatenate([saved[name].weights + saved[name].bias for name in LAYERS]))
@@ -97,11 +99,11 @@ class HybridModel:
 
     def with_article_part(self, articles: DataFrame) -> DataFrame:
         """Replace `content` by `article_part`: most of the network's work, done once per page."""
-        network = self.network
+        network, width = self.network, self.network.n_inputs - EMBEDDING_SIZE
 
         @F.arrow_udf("array<double>")
         def article_part(inputs: pa.Array) -> pa.Array:
-            return as_column(network.article_part(as_matrix(inputs, INPUT_SIZE - EMBEDDING_SIZE)))
+            return as_column(network.article_part(as_matrix(inputs, width)))
 
         embedded = self._with_article_embedding(articles)
         parts = embedded.withColumn("article_part", article_part(F.concat("_article", "content")))

@@ -5,10 +5,12 @@ from dataclasses import dataclass, fields
 from pyspark.sql import DataFrame, SparkSession
 
 from broadsheet.model.scoring import HybridModel, layers_of, network_from_layers
-from broadsheet.settings import EMBEDDING_SIZE, VOCABULARY_SIZE
+from broadsheet.settings import EMBEDDING_SIZE
 from broadsheet.sources.bundles import BundleStore, UnusableBundle
 
-_SIZES = {"embedding_size": EMBEDDING_SIZE, "vocabulary_size": VOCABULARY_SIZE}
+
+def _sizes(model: HybridModel) -> dict[str, int]:
+    return {"embedding_size": EMBEDDING_SIZE, "vocabulary_size": model.network.vocabulary_size}
 
 
 def tables_of(model: HybridModel) -> dict[str, DataFrame]:
@@ -39,7 +41,7 @@ class Recommender:
         """Publish this as the current version in `path`, archiving the earlier ones."""
         tables = tables_of(self.model) | {name: getattr(self, name) for name in self._table_names()}
         store = BundleStore(self.catalogue.sparkSession, path)
-        return store.save(tables, _SIZES | details).metadata["version"]
+        return store.save(tables, _sizes(self.model) | details).metadata["version"]
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, version: int | None = None) -> "Recommender":
@@ -49,8 +51,8 @@ class Recommender:
         lacking = {"layers", "user_vectors", "article_vectors", *cls._table_names()} - tables.keys()
         if lacking:
             raise UnusableBundle(f"{bundle.path} lacks the tables {sorted(lacking)}")
-        if any(bundle.metadata.get(name) != size for name, size in _SIZES.items()):
-            raise UnusableBundle(f"{bundle.path} was not saved with the sizes {_SIZES}")
         network = network_from_layers(tables["layers"])
         model = HybridModel(network, tables["user_vectors"], tables["article_vectors"])
+        if not _sizes(model).items() <= bundle.metadata.items():
+            raise UnusableBundle(f"{bundle.path} was not saved with the sizes {_sizes(model)}")
         return cls(model, *(tables[name] for name in cls._table_names()))

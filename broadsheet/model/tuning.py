@@ -4,7 +4,7 @@ Every step uses all examples: tasks sum their gradients, and only the total come
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -12,14 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.functions.matrices import as_column, as_matrix
-from broadsheet.model.network import (
-    N_PARAMETERS,
-    Adam,
-    Network,
-    clipped_by_tensor,
-    log_loss_sum,
-    sigmoid,
-)
+from broadsheet.model.network import Adam, Network, clipped_by_tensor, log_loss_sum, sigmoid
 from broadsheet.model.scoring import INPUT_COLUMNS, input_matrix
 from broadsheet.operators.blocks import summed
 from broadsheet.session import materialise
@@ -46,11 +39,11 @@ class Progress:
     @classmethod
     def start(cls, examples: DataFrame, network: Network) -> "Progress":
         """Step 0: measure `network` on labelled examples with their inputs."""
-        return cls._measured(examples, network, Adam(), [])
+        return cls._measured(examples, network, Adam.at_rest(network.values), [])
 
     def advanced(self, examples: DataFrame) -> "Progress":
         """The state after one more clipped Adam step."""
-        adam = Adam(self.adam.mean.copy(), self.adam.square.copy(), self.adam.n_steps)
+        adam = replace(self.adam)
         change = adam.step(clipped_by_tensor(self.gradient), ADAM_RATE)
         return self._measured(examples, Network(self.network.values + change), adam, self.losses)
 
@@ -58,11 +51,11 @@ class Progress:
     def _measured(cls, examples: DataFrame, network: Network, adam: Adam, earlier: list):
         def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
             for batch in batches:
-                inputs = input_matrix(*batch.select(INPUT_COLUMNS).columns)
+                inputs = input_matrix(network, *batch.select(INPUT_COLUMNS).columns)
                 loss, gradient, _ = network.gradients(inputs, np.asarray(batch["label"]))
                 yield np.append(gradient, [loss, batch.num_rows])
 
-        sums = summed(examples, terms, N_PARAMETERS + 2)
+        sums = summed(examples, terms, len(network.values) + 2)
         means, penalised = sums / sums[-1], network.penalised()
         losses = (float(means[-2]), float(means[-2] + L2 * penalised @ penalised))
         return cls(network, adam, means[:-2] + 2 * L2 * penalised, [*earlier, losses])
@@ -105,7 +98,7 @@ def refit_last_layer(examples: DataFrame, network: Network, error: float = 1e-6)
 
     @F.arrow_udf("array<double>")
     def features(*inputs: pa.Array) -> pa.Array:
-        hidden = network.features(network.first_sums(input_matrix(*inputs)))
+        hidden = network.features(network.first_sums(input_matrix(network, *inputs)))
         return as_column(np.column_stack([hidden, np.ones(len(hidden))]))
 
     described = examples.withColumn("features", features(*INPUT_COLUMNS))

@@ -11,9 +11,8 @@ from broadsheet.model.network import Network
 from broadsheet.model.scoring import HybridModel
 from broadsheet.operators import signals
 from broadsheet.operators.blocks import TILE_ROWS
-from broadsheet.operators.ordering import BEST_FIRST, best_rows, with_position
+from broadsheet.operators.ordering import BEST_FIRST, best_rows, first_rows, with_position
 from broadsheet.operators.search import ArticleSearch
-from broadsheet.operators.summaries import side_by_side
 from broadsheet.session import materialise
 from broadsheet.settings import COLD_START, DEFAULT_SEED, HYBRID, Blend
 
@@ -122,32 +121,35 @@ def nearly_best_lists(
     users: DataFrame,
     excluded: DataFrame,
     k: int,
-    max_loss: float = 0.05,
-    max_mean_loss: float = 0.01,
+    max_loss: float = 0.01,
     panel_size: int = 256,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Lists for all `users`, each with a mean score at most `max_loss` below the true best.
 
-    Most lists draw on few articles. An exact search for a random panel finds those, and everyone
-    tries them first and looks further only while the bound allows a loss above `max_loss`. A
-    second panel measures the mean loss. Unless that is safely within `max_mean_loss`, the search
-    is run with that figure as its guarantee instead.
+    Most lists draw on few articles. A search for `panel_size` random users finds those, and
+    everyone tries them first. That only saves time: the guarantee holds whatever the panel finds.
     """
-    lot = [f"xxhash64({seed}L, user_id)", "user_id"]
-    drawn = best_rows(users, 2 * panel_size, lot)
-    panels = materialise(drawn.selectExpr("user_id", f"rank > {panel_size} AS control"))
-    true_lists = materialise(
-        PersonalRanker(model, articles).top(panels, k, excluded).join(panels, "user_id")
-    )
-    ranker = PersonalRanker(model, articles, favourites=true_lists.where("NOT control"))
-    lists = materialise(ranker.top(users, k, excluded, tolerance=max_loss))
-
-    measured = lists.join(panels.where("control"), "user_id", "semi")
-    means = side_by_side(
-        true_lists.where("control").selectExpr("coalesce(avg(score), 0D) AS best"),
-        measured.selectExpr("coalesce(avg(score), 0D) AS found"),
-    ).first()
-    if means.best - means.found <= max_mean_loss / 2:
-        return lists
-    return ranker.top(users, k, excluded, tolerance=max_mean_loss)
+    panel = materialise(first_rows(users, panel_size, [f"xxhash64({seed}L, user_id)", "user_id"]))
+    favourites = materialise(PersonalRanker(model, articles).top(panel, k, excluded))
+    return PersonalRanker(model, articles, favourites).top(users, k, excluded, k * max_loss)
+
+
+class SharedMeasure:
+    """A score that is the same for every user, and is the last value of an article's vector."""
+
+    def scores(self, users: np.ndarray, articles: np.ndarray) -> np.ndarray:
+        """Every user's row of the articles' scores."""
+        return np.tile(articles[:, -1], (len(users), 1))
+
+    def promise_needed(self, users: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        """An article's promise is its score."""
+        return scores
+
+
+def unread_cold_start(articles: DataFrame, users: DataFrame, k: int, reads: DataFrame) -> DataFrame:
+    """The `k` best `servable` articles of each user by the cold-start blend, outside `reads`."""
+    score = blended(COLD_START)
+    scored = articles.selectExpr("page", "record_id", f"array({score}) vector", f"{score} promise")
+    wanted = users.selectExpr("user_id", f"{k} AS k", "array(0F) AS embedding")
+    return ArticleSearch(scored, SharedMeasure()).top(wanted, reads)

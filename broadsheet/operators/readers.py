@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 
 from broadsheet.functions.lists import distinct_pages
-from broadsheet.operators.ordering import best_per_group, with_position
+from broadsheet.functions.text import trimmed
+from broadsheet.operators.ordering import as_lists, best_per_group, with_position
 from broadsheet.operators.summaries import aggregate, stacked, with_scalar
 
 
@@ -82,6 +83,18 @@ def last_read(visits: DataFrame, catalogue: DataFrame, k: int) -> DataFrame:
     return ranked.select("user_id", "rank", "page", "visit.visited_at")
 
 
+def last_of_several(visits: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """The `page` read last by each user who has read at least two catalogue articles."""
+    latest = as_lists(last_read(visits, catalogue, 2), "user_id", pages="page")
+    return latest.where("size(pages) = 2").selectExpr("user_id", "pages[0] AS page")
+
+
+def without_pages(histories: DataFrame, hidden: DataFrame) -> DataFrame:
+    """The `pages` of all records, without any entry of the one `page` hidden for their user."""
+    remaining = f"filter(pages, entry -> ({trimmed('entry')} = page) IS NOT TRUE) AS pages"
+    return histories.join(hidden, "user_id", "left").selectExpr("record_id", "user_id", remaining)
+
+
 def candidate_counts(users: DataFrame, histories: DataFrame, pool: DataFrame) -> DataFrame:
     """How many pages of `pool` (page, rankable) each user hasn't read, found by subtraction."""
     read = aggregate(

@@ -12,6 +12,7 @@ from broadsheet.settings import (
     MODEL_KIND,
     NEW_USER,
     NEW_USER_PREFIX,
+    SERVED_LIST_SIZE,
 )
 
 STOCK_NEW_USERS = 5
@@ -30,31 +31,34 @@ def _both_kinds(personal: DataFrame, cold: DataFrame) -> DataFrame:
     )
 
 
-def _with_lists(rows: DataFrame, personal: DataFrame, cold: DataFrame) -> DataFrame:
-    """Add the `recommendations` of each row's user, best first and empty if there are none.
+def _with_lists(rows: DataFrame, personal: DataFrame, cold: DataFrame, n: str) -> DataFrame:
+    """Add the first `n` `recommendations` of each row's user, or an empty list if there are none.
 
-    All new users share one list, filed under the bare prefix of their ids.
+    All new users share one list, filed under the bare prefix of their ids. A list is cut once for
+    each length that is wanted of it, so a long one isn't copied to the rows that want little.
     """
     shared = cold.selectExpr("*", f"{_ALL_NEW_USERS} AS user_id")
     records = _both_kinds(personal, shared).selectExpr(
         "user_id AS owner", "rank", f"struct({', '.join(_RECORD)}, published_on) AS record"
     )
-    lists = materialise(as_lists(records, "owner", records="record"))
-    owned = rows.selectExpr("*", f"if({is_new_user()}, {_ALL_NEW_USERS}, user_id) AS owner")
-    listed = owned.join(lists, "owner", "left")
+    owner = f"if({is_new_user()}, {_ALL_NEW_USERS}, user_id) AS owner"
+    owned, cut = rows.selectExpr("*", owner, f"{n} AS length"), ["owner", "length"]
+    lengths = owned.select(*cut).distinct().join(as_lists(records, "owner", whole="record"), "owner")
+    lists = materialise(lengths.selectExpr(*cut, "slice(whole, 1, length) AS records"))
+    listed = owned.join(lists, cut, "left")
     return listed.selectExpr(*rows.columns, "coalesce(records, array()) AS recommendations")
 
 
 def responses(checked: DataFrame, personal: DataFrame, cold: DataFrame) -> DataFrame:
     """One row per request with its HTTP status and the start of its user's list."""
-    listed = _with_lists(checked.select("request_id", "valid", "user_id", "n"), personal, cold)
+    listed = _with_lists(checked.select("request_id", "valid", "user_id", "n"), personal, cold, "n")
     return listed.selectExpr(
         "request_id",
         "if(NOT valid, 400, if(size(recommendations) = 0, 404, 200)) AS status",
         "user_id",
         f"{user_kind()} AS user_kind",
-        "if(valid, least(n, size(recommendations)), NULL) AS n_returned",
-        "slice(recommendations, 1, n) AS recommendations",
+        "if(valid, size(recommendations), NULL) AS n_returned",
+        "if(valid, recommendations, NULL) AS recommendations",
     )
 
 
@@ -64,7 +68,8 @@ def lookups(
     """One row per caller with their kind, history size, last read pages and recommendations."""
     sizes = reads.groupBy("user_id").count()
     pasts = as_lists(last_read, "user_id", last_pages="page").join(sizes, "user_id")
-    listed = _with_lists(callers.where("user_id != ''").select("user_id"), personal, cold)
+    named = callers.where("user_id != ''").select("user_id")
+    listed = _with_lists(named, personal, cold, str(SERVED_LIST_SIZE))
     return listed.join(pasts, "user_id", "left").selectExpr(
         "user_id",
         f"{user_kind()} AS user_kind",

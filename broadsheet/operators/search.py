@@ -30,6 +30,7 @@ _MOST_PROMISING_FIRST = ("-promise", "record_id")
 
 # Scores this close may tie once rounded, so no bound may tell them apart.
 _TIE_MARGIN = 2 / RANK_SCALE
+_NO_SCORE = "double('-Infinity')"
 
 # Users and articles scored in one NumPy call: few enough to stay in the processor's cache.
 _USERS_AT_ONCE = 64
@@ -73,8 +74,8 @@ class ArticleSearch:
     ) -> DataFrame:
         """The `k` best articles of each of `users` (user_id, k, embedding), with rank and score.
 
-        `excluded` holds pairs of user_id and page to leave out. An article that could improve on
-        a list's last score by no more than `tolerance` may be skipped; 0 gives the true lists.
+        `excluded` holds pairs of user_id and page to leave out. The scores of each list add up to
+        no less than those of the true one minus `tolerance`; 0 gives the true lists.
         """
         users = users.select("user_id", "k", "embedding")
         if excluded is not None:
@@ -83,7 +84,10 @@ class ArticleSearch:
         if self._has_more_blocks:
             found = materialise(found)
             further = self._search_further_blocks(users, found, excluded, tolerance)
-            found = best_per_group(stacked(found, further).drop("rank"), "user_id", "k")
+            # Only a constant limit lets each task trim its users' rows before the shuffle.
+            (longest,) = users.selectExpr("coalesce(max(k), 0)").first()
+            merged = stacked(found, further).drop("rank")
+            found = best_per_group(merged, "user_id", longest).where("rank <= k")
         return found.drop("k")
 
     def _search_first_block(
@@ -99,7 +103,7 @@ class ArticleSearch:
                 if batch.num_rows and block.value.num_rows:
                     yield from _scan(pa.table(batch), block.value, measure, tolerance).to_batches()
 
-        spread = users.selectExpr("*", "double('-Infinity') AS to_beat")
+        spread = users.selectExpr("*", f"{_NO_SCORE} AS to_beat", f"{_NO_SCORE} AS negligible")
         return spread.repartition(task_slots(self.spark)).mapInArrow(search, self._schema)
 
     @cached_property
@@ -119,17 +123,28 @@ class ArticleSearch:
         measure = self.measure
 
         @F.arrow_udf("bigint")
-        def last_useful_block(embedding: pa.Array, to_beat: pa.Array) -> pa.Array:
-            target = np.asarray(to_beat) + tolerance - _TIE_MARGIN
+        def last_useful_block(embedding: pa.Array, negligible: pa.Array) -> pa.Array:
+            target = np.asarray(negligible) - _TIE_MARGIN
             needed = measure.promise_needed(as_matrix(embedding), target)
             n_passed = len(signposts) - np.searchsorted(signposts, needed)
             return pa.array(np.minimum(n_passed * stride - 1, last_block))
 
-        full_lists = found.where("rank = k").selectExpr("user_id", "score AS last_score")
+        # The same level as `_negligible_scores` finds inside a block.
+        from_last = "OVER (PARTITION BY user_id ORDER BY rank DESC)"
+        level = f"({tolerance}D + sum(score) {from_last}) / (k - rank + 1) AS level"
+        full_lists = aggregate(
+            found.selectExpr("*", level),
+            ["user_id"],
+            "if(any(rank = k), struct(min(score) AS score, min(level) AS level), NULL) AS last",
+        )
         unsettled = materialise(
             users.join(full_lists, "user_id", "left")
-            .selectExpr(*users.columns, "coalesce(last_score, double('-Infinity')) AS to_beat")
-            .withColumn("depth", last_useful_block("embedding", "to_beat"))
+            .selectExpr(
+                *users.columns,
+                f"coalesce(last.score, {_NO_SCORE}) AS to_beat",
+                f"coalesce(last.level, {_NO_SCORE}) AS negligible",
+            )
+            .withColumn("depth", last_useful_block("embedding", "negligible"))
         ).where("depth > 0")
         visits = unsettled.selectExpr("* EXCEPT (depth)", "explode(sequence(1L, depth)) AS bucket")
         if excluded is not None:
@@ -157,7 +172,7 @@ def _scan(users: pa.Table, block: pa.Table, measure: Measure, tolerance: float)
     vectors, promise = as_matrix(block["vector"]), np.asarray(block["promise"])
     record_ids = np.asarray(block["record_id"])
     embeddings, k = as_matrix(users["embedding"]), np.asarray(users["k"])
-    to_beat = np.asarray(users["to_beat"]).copy()
+    limits = np.array([users["to_beat"], users["negligible"]])
     barred_users, barred_articles = _barred_pairs(users, block)
 
     picks = []
@@ -167,7 +182,7 @@ def _scan(users: pa.Table, block: pa.Table, measure: Measure, tolerance: float)
         barred = slice(*np.searchsorted(barred_users, [some.start, some.stop]))
         allowed[barred_users[barred] - first, barred_articles[barred]] = False
         rows, columns, scores = _contenders(
-            embeddings[some], k[some], to_beat[some], allowed, vectors, promise, measure, tolerance
+            embeddings[some], k[some], limits[:, some], allowed, vectors, promise, measure, tolerance
         )
         order = np.lexsort((record_ids[columns], -np.floor(scores * RANK_SCALE + 0.5), rows))
         rows, columns, scores = rows[order] + first, columns[order], scores[order]
@@ -194,20 +209,21 @@ def _barred_pairs(users: pa.Table, block: pa.Table) -> tuple[np.ndarray, np.ndar
 def _contenders(
     users: np.ndarray,
     k: np.ndarray,
-    to_beat: np.ndarray,
+    limits: np.ndarray,
     allowed: np.ndarray,
     articles: np.ndarray,
     promise: np.ndarray,
     measure: Measure,
     tolerance: float,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Walk down the articles, raising `to_beat` in place, and return the pairs that reach it."""
+    """Walk down the articles while any may matter, and return the pairs that may enter a list."""
+    to_beat, negligible = limits.copy()
     scores = np.full(allowed.shape, -np.inf)
     depth = np.minimum(k, len(articles) + 1)
     leaders = np.full((len(users), depth.max()), -np.inf)
     for first in range(0, len(articles), _ARTICLES_AT_ONCE):
         strip = slice(first, first + _ARTICLES_AT_ONCE)
-        needed = measure.promise_needed(users, to_beat + tolerance - _TIE_MARGIN)
+        needed = measure.promise_needed(users, negligible - _TIE_MARGIN)
         active = np.flatnonzero(promise[first] >= needed)
         if not len(active):
             break
@@ -215,5 +231,18 @@ def _contenders(
         scores[active, strip] = fresh = np.where(allowed[active, strip], fresh, -np.inf)
         leaders[active] = np.sort(np.hstack([leaders[active], fresh]))[:, fresh.shape[1] :]
         to_beat[active] = np.maximum(to_beat[active], leaders[active, -depth[active]])
+        reached = _negligible_scores(leaders[active], depth[active], tolerance)
+        negligible[active] = np.maximum(negligible[active], reached)
     rows, columns = np.nonzero(scores[:, : strip.stop] > (to_beat - _TIE_MARGIN)[:, None])
     return rows, columns, scores[rows, columns]
+
+
+def _negligible_scores(leaders: np.ndarray, k: np.ndarray, tolerance: float) -> np.ndarray:
+    """The score up to which further articles can't add over `tolerance` to each list's total.
+
+    A list is the last `k` of a row of ascending `leaders`. At best, such articles replace its n
+    lowest scores, so the level may lie above the mean of those by tolerance / n, for every n.
+    """
+    n_lowest = np.arange(1, leaders.shape[1] + 1) - (leaders.shape[1] - k[:, None])
+    totals = np.cumsum(np.where(n_lowest > 0, leaders, 0), axis=1)
+    return np.where(n_lowest > 0, (totals + tolerance) / n_lowest.clip(1), np.inf).min(axis=1)

@@ -11,6 +11,7 @@ from broadsheet.model.store import Recommender
 from broadsheet.operators import articles, histories, readers, signals
 from broadsheet.operators.tfidf import Vocabulary
 from broadsheet.session import concurrently, materialise
+from broadsheet.settings import VOCABULARY_SIZE
 from broadsheet.sources.tables import read_table
 
 
@@ -113,6 +114,7 @@ class TextCorpus(Corpus):
     """A corpus whose catalogue carries the article text, for the jobs that look at content."""
 
     catalogue_columns = (*Corpus.catalogue_columns, "content_text")
+    vocabulary_size = VOCABULARY_SIZE
 
     @on_demand
     def stop_words(self) -> DataFrame:
@@ -122,7 +124,7 @@ class TextCorpus(Corpus):
     @on_demand
     def vocabulary(self) -> Vocabulary:
         """The TF-IDF vocabulary of the catalogue."""
-        return Vocabulary.fit(self.catalogue, self.stop_words)
+        return Vocabulary.fit(self.catalogue, self.stop_words, self.vocabulary_size)
 
     @on_demand
     def article_terms(self) -> DataFrame:

@@ -1,12 +1,13 @@
 """The commands that work on delivered files and live feeds, and that list what they made."""
 
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 
-from broadsheet.model import tracking, training
-from broadsheet.model.averaging import TrainingOptions
+from broadsheet.model import tracking
+from broadsheet.model.averaging import JointTrainer, NetworkTrainer, TrainingOptions
 from broadsheet.operators import quality
 from broadsheet.operators.summaries import report
 from broadsheet.plans.examples.stage import DrawOptions
@@ -14,8 +15,14 @@ from broadsheet.plans.preparation import dataset
 from broadsheet.plans.quality.jobs import profile_dataset
 from broadsheet.plans.serving.service import Service
 from broadsheet.plans.training import workflow
-from broadsheet.settings import DEFAULT_CLOCK, DEFAULT_SEED, SERVED_LIST_SIZE
-from broadsheet.sources import exports
+from broadsheet.settings import (
+    DEFAULT_CLOCK,
+    DEFAULT_SEED,
+    RERANKED_LIST_SIZE,
+    SERVED_LIST_SIZE,
+    VOCABULARY_SIZE,
+)
+from broadsheet.sources import exports, files
 from broadsheet.sources.bundles import BundleStore
 from broadsheet.sources.tables import SCHEMAS
 from broadsheet.streaming import feeds
@@ -55,6 +62,7 @@ def train(
     language: str = "portuguese",
     budget: int | None = None,
     joint: bool = False,
+    vocabulary_size: int = VOCABULARY_SIZE,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Train and publish a model. Run `prepare` first if the files changed since the last run.
@@ -68,21 +76,32 @@ def train(
         output_dir,
         TrainingOptions(seed=seed),
         DrawOptions(seed, budget=budget),
-        training.fit_jointly if joint else training.fit_in_two_stages,
+        JointTrainer if joint else NetworkTrainer,
+        vocabulary_size,
     )
     return models(spark, output_dir)
 
 
 def recommend(
     spark: SparkSession,
-    output_dir: str,
+    folder: str,
     user_id: str,
-    k: int = SERVED_LIST_SIZE,
-    clock: datetime = DEFAULT_CLOCK,
+    k: int | None = None,
+    clock: datetime | None = None,
+    candidates: Sequence[str] = (),
 ) -> DataFrame:
-    """Show one user's list from the current model."""
-    caller = report(spark, [(user_id,)], "user_id string")
-    return workflow.recommend(caller, output_dir, k, clock).orderBy("rank").limit(k)
+    """Show one user's list as of now, or of `clock`; with `candidates`, rank only those pages.
+
+    `folder` is the output of `train`, or a folder of input tables with a saved model.
+    """
+    caller, clock = report(spark, [(user_id,)], "user_id string"), clock or datetime.now(UTC)
+    if files.exists(spark, f"{folder}/saved_layers.parquet"):
+        service = Service(spark, folder, clock, callers=caller)
+    else:
+        service = workflow.published_service(caller, folder, clock)
+    k = k or (RERANKED_LIST_SIZE if candidates else SERVED_LIST_SIZE)
+    ranked = service.reranked(user_id, candidates, k) if candidates else service.recommendations(k)
+    return ranked.orderBy("rank").limit(k)
 
 
 def models(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -84,7 +84,7 @@ def refresh_cached_lists(
     """Cache the lists of frequent callers, and refresh only those that views have made stale."""
     service = Service(spark, data_dir, clock, model_dir)
     cache = stores.ListCache(spark, work_folder(spark, output_dir), SERVED_LIST_SIZE)
-    ranker, users, reads = service.together("ranker", "known_callers", "reads")
+    ranker, users, reads = service.together("ranker", "known_callers", "caller_reads")
     cache.extend(ranker, reads, users.where(f"n_calls >= {min_calls}"))
     cache.refresh(ranker, reads, service.table("page_views"))
     return cache.read()

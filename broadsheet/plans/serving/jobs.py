@@ -38,12 +38,13 @@ def _servable(spark: SparkSession, data_dir: str, clock: datetime) -> DataFrame:
     return ranking.servable(articles.catalogue(corpus.articles), corpus.popularity, clock)
 
 
-def _last_read(corpus: Corpus) -> DataFrame:
+def _last_read(corpus: Corpus, users: DataFrame | None = None) -> DataFrame:
     records = corpus.table("reading_histories")
     typed, catalogue = concurrently(
         corpus.spark, lambda: histories.typed_lists(records), lambda: corpus.catalogue
     )
-    return readers.last_read(histories.visits(typed), catalogue, SERVED_LIST_SIZE)
+    wanted = typed if users is None else typed.join(users, "user_id", "semi")
+    return readers.last_read(histories.visits(wanted), catalogue, SERVED_LIST_SIZE)
 
 
 def check_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -139,7 +140,7 @@ def recommend_with_fallback(
     user of whom it knows nothing.
     """
     service = Service(spark, data_dir, clock, model_dir)
-    ranker, callers, reads = service.together("ranker", "callers", "reads")
+    ranker, callers, reads = service.together("ranker", "callers", "caller_reads")
     known = materialise(requests.known_callers(callers, reads.select("user_id").distinct()))
     others = callers.where("user_id != ''").join(known, "user_id", "anti")
     cold = ranking.cold_start(service.servable, k)
@@ -155,10 +156,10 @@ def user_lookup(
     """Give each calling user's kind, history size, last read articles and recommendations."""
     service = Service(spark, data_dir, clock, model_dir)
     personal, last_read = concurrently(
-        spark, service.personal_lists, lambda: materialise(_last_read(service))
+        spark, service.personal_lists, lambda: materialise(_last_read(service, service.callers))
     )
     cold = ranking.cold_start(service.servable, SERVED_LIST_SIZE)
-    return responses.lookups(service.callers, service.reads, last_read, personal, cold)
+    return responses.lookups(service.callers, service.caller_reads, last_read, personal, cold)
 
 
 def rerank_candidates(

@@ -1,15 +1,18 @@
 """What the jobs around the model in service have in common."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from broadsheet.functions.text import is_new_user
 from broadsheet.model.scoring import HybridModel
 from broadsheet.model.store import Recommender
-from broadsheet.operators import ranking, requests
+from broadsheet.operators import ranking, requests, responses
 from broadsheet.operators.shortlists import Reranker
+from broadsheet.operators.summaries import report
 from broadsheet.operators.tfidf import Vocabulary
-from broadsheet.plans.corpus import TextCorpus, on_demand
+from broadsheet.plans.corpus import Corpus, TextCorpus, on_demand
 from broadsheet.session import materialise
 from broadsheet.settings import DEFAULT_CLOCK, SERVED_LIST_SIZE
 
@@ -26,17 +29,24 @@ class Service(TextCorpus):
     def __init__(
         self,
         spark: SparkSession,
-        data_dir: str,
+        data_dir: str | None,
         clock: datetime = DEFAULT_CLOCK,
         model_dir: str | None = None,
         **given,
     ):
         if model_dir is not None:
             saved = Recommender.load(spark, model_dir)
-            given |= {"model": saved.model, "vocabulary": Vocabulary.from_frame(saved.vocabulary)}
+            vocabulary = Vocabulary.from_frame(saved.vocabulary, saved.model.network.vocabulary_size)
+            given |= {"model": saved.model, "vocabulary": vocabulary}
         super().__init__(spark, data_dir, **given)
         self.clock = clock
 
+    def with_model(self, model: HybridModel) -> "Service":
+        """The same histories, catalogue and vocabulary, served by a model trained on them."""
+        names = ("histories", "catalogue", "vocabulary")
+        tables = dict(zip(names, self.together(*names)))
+        return Service(self.spark, self.data_dir, self.clock, model=model, **tables)
+
     @on_demand
     def model(self) -> HybridModel:
         """The model in service."""
@@ -52,6 +62,18 @@ class Service(TextCorpus):
         """One row per user with a valid request."""
         return materialise(requests.callers(self.checked_requests))
 
+    @on_demand
+    def of_callers(self) -> Corpus:
+        """The corpus of the callers alone: other users' records go before lists are exploded."""
+        records, callers, catalogue = self.together("histories", "callers", "catalogue")
+        theirs = records.join(callers, "user_id", "semi")
+        return Corpus(self.spark, histories=theirs, catalogue=catalogue)
+
+    @on_demand
+    def caller_reads(self) -> DataFrame:
+        """The read sets of the callers."""
+        return self.of_callers.reads
+
     @on_demand
     def known_callers(self) -> DataFrame:
         """The callers who get a personal list."""
@@ -62,7 +84,7 @@ class Service(TextCorpus):
         """The articles that can be served, ready for ranking."""
         model, vocabulary, popularity = self.together("model", "vocabulary", "popularity")
         articles = ranking.servable(self.catalogue, popularity, self.clock)
-        described = vocabulary.with_content(articles).select(*RANKING_COLUMNS)
+        described = vocabulary.with_content(articles).select(*RANKING_COLUMNS, "published_at")
         return materialise(model.with_article_part(described))
 
     @on_demand
@@ -77,10 +99,21 @@ class Service(TextCorpus):
         described = vocabulary.with_content(catalogue).select(*RANKING_COLUMNS, "effective_at")
         return Reranker(model, described, self.reads)
 
-    def personal_lists(self, k: int | str = SERVED_LIST_SIZE, min_calls: int = 1) -> DataFrame:
+    def personal_lists(self, k: int | str = SERVED_LIST_SIZE) -> DataFrame:
         """The best unread articles of the known callers; `k` may name a column of `callers`."""
-        ranker, users, reads = self.together("ranker", "known_callers", "reads")
-        return ranker.top(users.where(f"n_calls >= {min_calls}"), k, reads)
+        ranker, users, reads = self.together("ranker", "known_callers", "caller_reads")
+        return ranker.top(users, k, reads)
+
+    def recommendations(self, k: int = SERVED_LIST_SIZE) -> DataFrame:
+        """The `personal_lists`, and the cold-start list for each caller who is a new user."""
+        personal, cold = self.personal_lists(k), ranking.cold_start(self.servable, k)
+        return responses.recommendations(self.callers.where(is_new_user()), personal, cold, k)
+
+    def reranked(self, user_id: str, candidates: Sequence[str], k: int) -> DataFrame:
+        """One user's shortlist, ranked like a row of rerank_requests."""
+        schema = "rerank_id bigint, user_id string, candidates array<string>, top_k int"
+        request = report(self.spark, [(0, user_id, list(candidates), k)], schema)
+        return self.reranker.rank(request).drop("rerank_id")
 
     def shortlist_scores(self) -> DataFrame:
         """The model score of every user and catalogue article that share a shortlist."""

@@ -73,6 +73,13 @@ def stream_rerank(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replay(traffic.LiveRerank, Service(spark, data_dir))
 
 
+def stream_live_recommendations(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
+    """Answer a stream of API requests from the whole catalogue, each at the time that it came."""
+    return _replay(traffic.LiveRecommendations, Service(spark, data_dir, model_dir=model_dir))
+
+
 def stream_request_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the request log: hourly traffic and latency by rejection reason or kind of user."""
     return _replay(traffic.RequestMonitor, Service(spark, data_dir))

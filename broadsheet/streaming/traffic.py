@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from broadsheet.operators import hits, requests
+from broadsheet.operators.live_ranking import LiveRanker
 from broadsheet.operators.summaries import aggregate, stacked
 from broadsheet.session import materialise
 from broadsheet.sources.versioned import by_day
@@ -94,3 +95,24 @@ class ShortlistHits(StreamJob):
 
     def result(self) -> DataFrame:
         return self.table.read()
+
+
+class LiveRecommendations(StreamJob):
+    """Appends one answer per API request, ranked against the time at which it was received."""
+
+    name = "live_recommendations"
+    feeds = ("api_requests",)
+
+    def open(self) -> None:
+        model, articles, users, reads = self.service.together("model", "servable", "users", "reads")
+        self.ranker = LiveRanker(model, articles, materialise(users), reads)
+        self.responses = self.stored("responses")
+
+    def transform(self, api_requests: DataFrame) -> DataFrame:
+        return requests.checked(api_requests)
+
+    def write(self, batch: DataFrame, label: str) -> None:
+        self.responses.add(self.ranker.answers(batch), label)
+
+    def result(self) -> DataFrame:
+        return self.responses.read()

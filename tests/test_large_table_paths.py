@@ -76,6 +76,7 @@ def test_the_search_over_many_blocks_equals_brute_force(scattered, tolerance):
         listed = found[numbers(found.user_id) == n].sort_values("rank")
         assert list(listed["rank"]) == list(range(1, len(wanted) + 1))
         np.testing.assert_allclose(listed.score, scores[wanted], atol=tolerance + 1e-12, rtol=0)
+        assert listed.score.sum() >= scores[wanted].sum() - tolerance - 1e-9
         assert tolerance or list(numbers(listed.page)) == list(wanted)
 
 
@@ -95,12 +96,12 @@ def test_the_search_by_dot_product_equals_brute_force(scattered):
     np.testing.assert_allclose(found.affinity, wanted, atol=2e-9)
 
 
-def test_splitting_hot_articles_keeps_the_tastes_apart(spark):
+def test_an_article_that_all_blocks_read_keeps_the_tastes_apart(spark):
     random = np.random.default_rng(5)
     same_camp = np.add.outer(np.arange(200), np.arange(60)) % 2 == 0
     read = random.random(same_camp.shape) < np.where(same_camp, 0.4, 0.02)
     read[:, 0] = True
-    learned = embeddings.fit(pairs(spark, read), max_readers=60)
+    learned = embeddings.fit(pairs(spark, read), block_reads=300)
     users = np.stack(learned.users.toPandas().sort_values("user_id").embedding).astype(float)
     articles = np.stack(learned.articles.toPandas().sort_values("page").embedding)
     assert area_under_curve(same_camp[~read], (users @ articles.T)[~read]) > 0.9
@@ -109,6 +110,8 @@ def test_splitting_hot_articles_keeps_the_tastes_apart(spark):
     system = weight * users.T @ users + embeddings.RIDGE * len(users) * np.eye(16)
     wanted = np.linalg.solve(system, weight * users.sum(axis=0))
     np.testing.assert_allclose(articles[0], wanted, atol=1e-5)
+    in_one_block = embeddings.fit(pairs(spark, read)).articles.toPandas().sort_values("page")
+    np.testing.assert_allclose(np.stack(in_one_block.embedding), articles, atol=1e-5)
 
 
 def test_neighbours_among_many_copies_and_small_tiles(scattered):

@@ -113,7 +113,7 @@ def test_precomputed_lists_lose_little(found, data_dir):
     assert not found.duplicated(PAIR).any()
     np.testing.assert_allclose(found.score, cells(scores, found.user_id, found.page), atol=1e-9)
     loss = (best.mean(axis=1) - found.groupby("user_id").score.mean()).dropna()
-    assert loss.mean() <= 0.01 and loss.max() <= 0.05
+    assert loss.max() <= 0.01
 
 
 @runs("approx_similar_articles")
@@ -237,6 +237,31 @@ def test_training_generalises_to_held_out_examples(found):
     assert best.val_loss < 0.6 and best.val_accuracy >= 0.7
 
 
+@runs("choose_vocabulary_size", "sample")
+def test_every_vocabulary_size_is_tried_on_the_same_examples(found, rows):
+    assert list(found.vocabulary_size) == [25, 100, 400] == list(found.n_inputs - 32)
+    assert set(found.n_examples) == {rows("example_budget")[["n_positive", "n_negative"]].sum().sum()}
+    usual, quality = found.iloc[1], rows("content_feature_quality").iloc[0]
+    assert (usual.n_terms, usual.n_zero_vectors) == (100, quality.n_zero_vectors)
+    assert usual.covered_share == pytest.approx(quality.covered_share)
+    assert found.covered_share.is_monotonic_increasing
+    assert (found.val_loss < 0.6).all() and (found.val_accuracy >= 0.7).all()
+    assert list(found.index[found.is_best]) == [found.val_loss.idxmin()]
+
+
+@runs("evaluate_next_read", "planted", "sample")
+def test_lists_are_judged_on_the_hidden_last_read(found, rows):
+    read = rows("user_read_sets").groupby("user_id").page.agg(set)
+    last = rows("last_read_articles").query("rank == 1").set_index("user_id").page
+    assert dict(zip(found.user_id, found.held_out_page)) == dict(last[read.map(len) >= 2])
+    for row in found.itertuples():
+        assert list(row.scores.round(9)) == sorted(row.scores.round(9), reverse=True)
+        for pages, rank in ((row.pages, row.hit_rank), (row.baseline_pages, row.baseline_rank)):
+            assert len(set(pages)) == 5 and set(pages) & read[row.user_id] <= {row.held_out_page}
+            assert list(np.flatnonzero(pages == row.held_out_page) + 1) == [rank] * (rank == rank)
+    assert found.hit_rank.count() >= 0.7 * found.baseline_rank.count()
+
+
 def feedback(rows, data_dir: str) -> tuple[np.ndarray, np.ndarray]:
     pairs = rows("shortlisted_pages").query("user_id > ''").drop_duplicates(PAIR)
     users = brute_force.user_inputs(pairs.user_id, data_dir)

@@ -2,9 +2,14 @@
 
 import re
 
+import numpy as np
 import pytest
 
 from broadsheet.cli import TABLE_JOBS
+from broadsheet.operators import readers
+from broadsheet.plans.serving.service import Service
+from tests import brute_force, small_tables
+from tests.small_tables import article, at, history, numbered
 
 
 @pytest.fixture
@@ -32,3 +37,27 @@ def test_only_the_page_list_is_parsed_for_read_sets(plan_of):
 @pytest.mark.parametrize("job", ["sample_negatives", "hybrid_top_articles", "list_diversity"])
 def test_users_and_articles_are_never_cross_joined(plan_of, job):
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(job))
+
+
+def test_callers_are_picked_out_before_their_histories_are_exploded(scattered, folders, capsys):
+    theirs = Service(scattered, folders["odd"]).of_callers
+    readers.read_sets(theirs.histories, theirs.catalogue).explain()
+    plan = capsys.readouterr().out
+    assert plan.rindex("explode") < plan.index("LeftSemi")
+
+
+def test_a_catalogue_of_several_blocks_is_searched_exactly_and_trimmed_early(spark, tmp_path, capsys):
+    tables, random = small_tables.odd_rows(), np.random.default_rng(0)
+    pages = [f"page{n}" for n in range(9000)]
+    extra = [article(page, at(days=-(n % 200)), "gol de sol") for n, page in enumerate(pages)]
+    tables["articles"] = numbered(tables["articles"] + extra)
+    tables["reading_histories"] = numbered([*tables["reading_histories"], history("bia", pages[::2]), history("x", pages)])
+    embeddings = random.normal(size=(len(pages), 16)).tolist()
+    tables["saved_article_vectors"] = [{"page": p, "embedding": e} for p, e in zip(pages, embeddings)]
+    lists = TABLE_JOBS["hybrid_top_articles"](spark, small_tables.write(tmp_path, tables))
+    lists.explain("formatted")
+    assert re.search(r"row_number\(\), 5, Partial", capsys.readouterr().out)
+    scores, found = brute_force.hybrid_scores(str(tmp_path)), lists.toPandas().sort_values("rank")
+    assert set(found.user_id) == {"ana", "bia", "all", "cut"}
+    for user_id, listed in found.groupby("user_id"):
+        assert list(listed.page) == list(scores.loc[user_id].nlargest(5).index)

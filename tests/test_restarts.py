@@ -258,7 +258,7 @@ def test_from_exported_views_to_recommendations(spark, folders, tmp_path, caplog
     tables = small_tables.write(tmp_path / "tables", {"api_requests": [call]})
     deployment.import_exports(spark, histories, articles, tables)
     served = cli.TABLE_JOBS["recommend_with_fallback"](spark, tables, model_dir=f"{output}/models")
-    asked = deployment.recommend(spark, output, "ana").toArrow()
+    asked = deployment.recommend(spark, output, "ana", clock=at()).toArrow()
     assert set(asked["kind"].to_pylist()) == {"modelo"}
     assert_same_rows(served.toArrow(), asked)
 

@@ -23,6 +23,7 @@ JOBS = {
     "stream_live_popularity": popularity.LivePopularity,
     "stream_cold_start_top": popularity.LiveColdStart,
     "stream_rerank": traffic.LiveRerank,
+    "stream_live_recommendations": traffic.LiveRecommendations,
     "stream_request_monitor": traffic.RequestMonitor,
     "stream_shortlist_hits": traffic.ShortlistHits,
 }
