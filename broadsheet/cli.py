@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -26,7 +26,7 @@ from broadsheet.streaming import jobs as streaming
 Job = Callable[..., DataFrame]
 
 
-def _jobs_in(*modules) -> dict[str, Job]:
+def jobs_in(*modules) -> dict[str, Job]:
     """The public functions of `modules` that take a session and return a DataFrame."""
     return {
         name: member
@@ -38,7 +38,7 @@ def _jobs_in(*modules) -> dict[str, Job]:
     }
 
 
-TABLE_JOBS = _jobs_in(
+TABLE_JOBS = jobs_in(
     preparation,
     quality,
     features,
@@ -51,7 +51,7 @@ TABLE_JOBS = _jobs_in(
     maintenance,
     streaming,
 )
-COMMANDS = _jobs_in(deployment) | TABLE_JOBS
+COMMANDS = jobs_in(deployment) | TABLE_JOBS
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
@@ -70,12 +70,12 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, type=parse, **described)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all commands."""
-    parser = argparse.ArgumentParser(prog="broadsheet", description="Hybrid news recommendation.")
+def build_parser(jobs: Mapping[str, Job], program: str) -> argparse.ArgumentParser:
+    """The parser with a command for each of `jobs`."""
+    parser = argparse.ArgumentParser(prog=program)
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-    for name, job in COMMANDS.items():
+    for name, job in jobs.items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
@@ -84,13 +84,17 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None,
+    jobs: Mapping[str, Job] = COMMANDS,
+    program: str = "broadsheet",
+) -> None:
     """Run one command, then write its result or show the first rows."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs, program).parse_args(arguments))
     name, master, result_dir = (options.pop(key) for key in ("command", "master", "result"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("broadsheet").setLevel(logging.INFO)
-    result = COMMANDS[name](build_session(f"broadsheet {name}", master), **options)
+    result = jobs[name](build_session(f"{program} {name}", master), **options)
     if result_dir:
         result.write.parquet(result_dir)
     else:

@@ -43,7 +43,8 @@ def _with_lists(rows: DataFrame, personal: DataFrame, cold: DataFrame, n: str) -
     )
     owner = f"if({is_new_user()}, {_ALL_NEW_USERS}, user_id) AS owner"
     owned, cut = rows.selectExpr("*", owner, f"{n} AS length"), ["owner", "length"]
-    lengths = owned.select(*cut).distinct().join(as_lists(records, "owner", whole="record"), "owner")
+    whole = as_lists(records, "owner", whole="record")
+    lengths = owned.select(*cut).distinct().join(whole, "owner")
     lists = materialise(lengths.selectExpr(*cut, "slice(whole, 1, length) AS records"))
     listed = owned.join(lists, cut, "left")
     return listed.selectExpr(*rows.columns, "coalesce(records, array()) AS recommendations")

@@ -172,7 +172,7 @@ def _scan(users: pa.Table, block: pa.Table, measure: Measure, tolerance: float)
     vectors, promise = as_matrix(block["vector"]), np.asarray(block["promise"])
     record_ids = np.asarray(block["record_id"])
     embeddings, k = as_matrix(users["embedding"]), np.asarray(users["k"])
-    limits = np.array([users["to_beat"], users["negligible"]])
+    limits = np.column_stack([users["to_beat"], users["negligible"]])
     barred_users, barred_articles = _barred_pairs(users, block)
 
     picks = []
@@ -182,7 +182,7 @@ def _scan(users: pa.Table, block: pa.Table, measure: Measure, tolerance: float)
         barred = slice(*np.searchsorted(barred_users, [some.start, some.stop]))
         allowed[barred_users[barred] - first, barred_articles[barred]] = False
         rows, columns, scores = _contenders(
-            embeddings[some], k[some], limits[:, some], allowed, vectors, promise, measure, tolerance
+            embeddings[some], k[some], limits[some], allowed, vectors, promise, measure, tolerance
         )
         order = np.lexsort((record_ids[columns], -np.floor(scores * RANK_SCALE + 0.5), rows))
         rows, columns, scores = rows[order] + first, columns[order], scores[order]
@@ -217,7 +217,7 @@ def _contenders(
     tolerance: float,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Walk down the articles while any may matter, and return the pairs that may enter a list."""
-    to_beat, negligible = limits.copy()
+    to_beat, negligible = limits.T.copy()
     scores = np.full(allowed.shape, -np.inf)
     depth = np.minimum(k, len(articles) + 1)
     leaders = np.full((len(users), depth.max()), -np.inf)

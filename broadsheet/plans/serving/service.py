@@ -36,7 +36,9 @@ class Service(TextCorpus):
     ):
         if model_dir is not None:
             saved = Recommender.load(spark, model_dir)
-            vocabulary = Vocabulary.from_frame(saved.vocabulary, saved.model.network.vocabulary_size)
+            vocabulary = Vocabulary.from_frame(
+                saved.vocabulary, saved.model.network.vocabulary_size
+            )
             given |= {"model": saved.model, "vocabulary": vocabulary}
         super().__init__(spark, data_dir, **given)
         self.clock = clock

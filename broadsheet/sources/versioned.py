@@ -185,7 +185,8 @@ class VersionedTable:
                     merged[path].add(partition)
         if ranks:
             rows = self._current([version.within(merged[version.path]) for version in live])
-            self._commit(rows, [v.within(v.merges.keys() - merged[v.path]) for v in live], "", ranks)
+            unmerged = [v.within(v.merges.keys() - merged[v.path]) for v in live]
+            self._commit(rows, unmerged, "", ranks)
         return bool(ranks)
 
     def _commit(

@@ -21,7 +21,9 @@ def data_dir(tmp_path_factory) -> str:
     """Popularity is 1 for a and 0 for b and c. The network is all zeros, so it always says 0.5."""
     asked = [("novo_usuario_1", at()), ("novo_usuario_1", at(microseconds=1)), ("ana", at(days=-6))]
     logged = [("early", "epoch_1_val_loss", "0.2"), ("whole", "epoch_1_val_loss", "0.5")]
-    logged += [("whole", "epoch_2_val_loss", "0.3"), ("whole", "loss_final", "0.1"), ("none", "x", "?")]
+    logged += [
+        ("whole", "epoch_2_val_loss", "0.3"), ("whole", "loss_final", "0.1"), ("none", "x", "?")
+    ]
     tables = {
         "articles": numbered(
             [

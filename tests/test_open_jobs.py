@@ -240,7 +240,9 @@ def test_training_generalises_to_held_out_examples(found):
 @runs("choose_vocabulary_size", "sample")
 def test_every_vocabulary_size_is_tried_on_the_same_examples(found, rows):
     assert list(found.vocabulary_size) == [25, 100, 400] == list(found.n_inputs - 32)
-    assert set(found.n_examples) == {rows("example_budget")[["n_positive", "n_negative"]].sum().sum()}
+    assert set(found.n_examples) == {
+        rows("example_budget")[["n_positive", "n_negative"]].sum().sum()
+    }
     usual, quality = found.iloc[1], rows("content_feature_quality").iloc[0]
     assert (usual.n_terms, usual.n_zero_vectors) == (100, quality.n_zero_vectors)
     assert usual.covered_share == pytest.approx(quality.covered_share)

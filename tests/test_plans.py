@@ -46,14 +46,20 @@ def test_callers_are_picked_out_before_their_histories_are_exploded(scattered, f
     assert plan.rindex("explode") < plan.index("LeftSemi")
 
 
-def test_a_catalogue_of_several_blocks_is_searched_exactly_and_trimmed_early(spark, tmp_path, capsys):
+def test_a_catalogue_of_several_blocks_is_searched_exactly_and_trimmed_early(
+    spark, tmp_path, capsys
+):
     tables, random = small_tables.odd_rows(), np.random.default_rng(0)
     pages = [f"page{n}" for n in range(9000)]
     extra = [article(page, at(days=-(n % 200)), "gol de sol") for n, page in enumerate(pages)]
     tables["articles"] = numbered(tables["articles"] + extra)
-    tables["reading_histories"] = numbered([*tables["reading_histories"], history("bia", pages[::2]), history("x", pages)])
+    tables["reading_histories"] = numbered(
+        [*tables["reading_histories"], history("bia", pages[::2]), history("x", pages)]
+    )
     embeddings = random.normal(size=(len(pages), 16)).tolist()
-    tables["saved_article_vectors"] = [{"page": p, "embedding": e} for p, e in zip(pages, embeddings)]
+    tables["saved_article_vectors"] = [
+        {"page": p, "embedding": e} for p, e in zip(pages, embeddings)
+    ]
     lists = TABLE_JOBS["hybrid_top_articles"](spark, small_tables.write(tmp_path, tables))
     lists.explain("formatted")
     assert re.search(r"row_number\(\), 5, Partial", capsys.readouterr().out)

@@ -154,7 +154,9 @@ def test_training_resumes_only_from_a_sound_checkpoint_of_its_own(spark, tmp_pat
 
 
 def test_a_file_sent_again_adds_only_its_new_records(spark, tmp_path, monkeypatch):
-    sent = numbered([article("a", at()), article("b", None), article("a", at()), article("c", at())])
+    sent = numbered(
+        [article("a", at()), article("b", None), article("a", at()), article("c", at())]
+    )
     stopped = stores.CurrentArticles(spark, str(tmp_path))
     monkeypatch.setattr(stopped.table, "add", lambda *_: 1 / 0)
     with pytest.raises(ZeroDivisionError):
