@@ -68,7 +68,8 @@ class BlockMaxIndex:
                 break
             new_rows = blocks[active, None] * self._block_size + np.arange(self._block_size)
             new_products = self._score_blocks(queries.take(active), blocks[active])
-            all_rows, all_products = np.c_[rows[active], new_rows], np.c_[products[active], new_products]
+            all_rows = np.hstack([rows[active], new_rows])
+            all_products = np.hstack([products[active], new_products])
             best = np.lexsort((all_rows, -all_products))[:, :k]
             rows[active] = np.take_along_axis(all_rows, best, axis=1)
             products[active] = np.take_along_axis(all_products, best, axis=1)

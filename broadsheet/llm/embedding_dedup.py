@@ -2,7 +2,6 @@
 
 import math
 from collections.abc import Iterable, Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 from broadsheet.functions.matrices import as_matrix
 from broadsheet.llm.components import connected_components, smallest_reachable
 from broadsheet.operators.ordering import with_position
+from broadsheet.operators.summaries import aggregate
 from broadsheet.session import set_aside, task_slots
 
 # Bounds are loosened by this much, which is far more than rotating a unit vector can lose.
@@ -178,7 +178,7 @@ def _lead(axes: np.ndarray):
 
 def _tile_pairs(placed: DataFrame, reach: float) -> DataFrame:
     """Each tile with itself and with the later tiles that start within `reach` of its end."""
-    tiles = placed.groupBy("scope", "tile").agg(F.min("lead").alias("low"), F.max("lead").alias("high"))
+    tiles = aggregate(placed, ["scope", "tile"], "min(lead) AS low", "max(lead) AS high")
     marks = tiles.selectExpr(
         "scope", "tile", f"stack(2, low, false, high + {reach}D, true) AS (lead, is_limit)"
     )
@@ -210,7 +210,7 @@ def _compare(rows: pa.Table, axes: np.ndarray, threshold: float) -> pa.Table:
     rows = rows.sort_by("node")
     matrix = as_matrix(rows["vector"])
     tiles, nodes, copies = (rows[name].to_numpy() for name in ("tile", "node", "copies"))
-    left, right = (np.flatnonzero(tiles == rows[of][0].as_py()) for of in ("left_tile", "right_tile"))
+    left, right = np.flatnonzero(tiles == tiles.min()), np.flatnonzero(tiles == tiles.max())
     in_left, in_right = linked_pairs(matrix[left], matrix[right], axes, threshold)
     a, b = left[in_left], right[in_right]
     once = (a < b) | (tiles[a] != tiles[b])

@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from broadsheet.llm import documents
@@ -163,7 +163,8 @@ def _with_last_draws(budgets: DataFrame, sizes: DataFrame, seed: int) -> DataFra
         .withColumn("stretch", F.shiftright("draw", 64 - _STRETCH_BITS))
     )
     last_stretches = set_aside(_where_budget_ends(drawn, "stretch"))
-    last = _where_budget_ends(drawn.drop("wanted").join(last_stretches, ["path", "stretch"]), "draw")
+    in_last_stretch = drawn.drop("wanted").join(last_stretches, ["path", "stretch"])
+    last = _where_budget_ends(in_last_stretch, "draw")
     return plans.join(last.selectExpr("path", "draw AS last_draw"), "path", "left")
 
 

@@ -108,10 +108,9 @@ def _signed(texts: DataFrame, options: NearDuplicates) -> DataFrame:
 
 def _components(signed: DataFrame, options: NearDuplicates) -> DataFrame:
     tiled = _tiled(signed, options)
-    with_leaders = tiled.selectExpr(
-        "tile AS low", "tile AS high", "explode(array_union(leaders, array(node))) AS node", "tile"
-    )
-    first = connected_components(_verified(with_leaders.withColumn("label", F.col("node")), signed, options))
+    with_leaders = tiled.selectExpr("tile", "explode(array_union(leaders, array(node))) AS node")
+    at_home = with_leaders.selectExpr("tile AS low", "tile AS high", "*", "node AS label")
+    first = connected_components(_verified(at_home, signed, options))
     labelled = tiled.join(first, "node", "left").selectExpr(
         "node", "tile", "buckets", "coalesce(component, node) AS label"
     )

@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from broadsheet.llm.learning import fit_logistic, sigmoid, softened
+from broadsheet.llm.learning import fit_logistic, softened
 
 
 class Condition(NamedTuple):

@@ -68,8 +68,8 @@ def weigh(
     shingles, counts, offsets = _count_per_text(texts["words"], width)
     frequencies = _look_up(shingles, *_opened(parcels))
     weights = counts * inverse_frequency(frequencies, n_texts)
-    shared, total = (np.add.reduceat(of, offsets[:-1]) for of in (weights * (frequencies > 1), weights))
-    return WeightedSets(shingles, weights, offsets), shared / total
+    shared = np.add.reduceat(weights * (frequencies > 1), offsets[:-1])
+    return WeightedSets(shingles, weights, offsets), shared / np.add.reduceat(weights, offsets[:-1])
 
 
 def inverse_frequency(frequencies: np.ndarray, n_texts: int) -> np.ndarray:
@@ -136,9 +136,12 @@ def _reply_with_totals(parcels: pa.Table) -> pa.Table:
     totals[order] = np.repeat(np.add.reduceat(counts[order], runs[:-1]), np.diff(runs))
     shared = totals > 1
     offsets = offsets_of(shared)[offsets]
-    replies = parcels.select(["block", "range"])
-    replies = replies.append_column("shingles", pack(shingles[shared], offsets))
-    return replies.append_column("counts", pack(totals[shared], offsets)).filter(np.diff(offsets) > 0)
+    return (
+        parcels.select(["block", "range"])
+        .append_column("shingles", pack(shingles[shared], offsets))
+        .append_column("counts", pack(totals[shared], offsets))
+        .filter(np.diff(offsets) > 0)
+    )
 
 
 def _look_up(shingles: np.ndarray, listed: np.ndarray, totals: np.ndarray) -> np.ndarray:

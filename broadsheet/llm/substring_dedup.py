@@ -24,6 +24,7 @@ from broadsheet.llm.arrays import (
     scrambled,
     unpack,
 )
+from broadsheet.operators.summaries import aggregate
 from broadsheet.session import set_aside
 
 _CLEANED = (
@@ -102,7 +103,7 @@ def remove_repeated_passages(
             partial(_distinct_chunks, chunking=chunking), "owner bigint, variant int, digest bigint"
         )
     )
-    holders = chunks.groupBy("digest").agg(F.min("owner").alias("first"), F.max("owner").alias("last"))
+    holders = aggregate(chunks, ["digest"], "min(owner) AS first", "max(owner) AS last")
     shared = set_aside(holders.where("first < last").drop("last"))
     by_document = (
         chunks.join(shared, "digest")
@@ -188,11 +189,12 @@ def _clean(
         owners, starts, ends = removed = chunks.passages(copies, passage_bytes)
         removed_bytes = _bytes_per_text(removed, len(batch))
         remaining = np.delete(chunks.data, ranges(starts, ends - starts))
+        remaining_offsets = chunks.text_offsets - offsets_of(removed_bytes)
         spans = (removed[1:] - chunks.text_offsets[owners]).astype(np.int32)
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
-                "text": pack(remaining, chunks.text_offsets - offsets_of(removed_bytes)).view("utf8"),
+                "text": pack(remaining, remaining_offsets).view(pa.string()),
                 "removed_spans": as_lists(
                     pa.StructArray.from_arrays(list(spans), ["start", "end"]),
                     offsets_by_owner(owners, len(batch)),

@@ -91,11 +91,9 @@ def fit_toxicity(
     """
     sample = labelled_sample(docs, labels, options.max_examples, options.seed)
     marked = sample.mapInArrow(_with_least_shingle, f"{sample.schema.toDDL()}, shingle bigint")
-    examples = set_aside(
-        best_per_group(marked, "shingle, label", 1, ["doc_id"]).selectExpr(
-            "doc_id", "label", "text", f"pmod(xxhash64(doc_id, {options.seed}), 5) = 0 AS calibrates"
-        )
-    )
+    unlike = best_per_group(marked, "shingle, label", 1, ["doc_id"])
+    calibrates = f"pmod(xxhash64(doc_id, {options.seed}), 5) = 0 AS calibrates"
+    examples = set_aside(unlike.selectExpr("doc_id", "label", "text", calibrates))
     terms = _telling_terms(examples.where("NOT calibrates"), options.max_terms)
     idf = _inverse_frequencies(docs, terms)
     counted = examples.mapInArrow(
@@ -157,9 +155,8 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Array:
         for batch in rebatched(batches, "text"):
             terms, counts = count_terms(batch["text"])
             is_toxic = batch["label"].to_numpy()[owners_of(counts.offsets)] == 1
-            toxic, clean = (
-                np.bincount(counts.terms[side], minlength=len(terms)) for side in (is_toxic, ~is_toxic)
-            )
+            toxic = np.bincount(counts.terms[is_toxic], minlength=len(terms))
+            clean = np.bincount(counts.terms[~is_toxic], minlength=len(terms))
             yield pa.record_batch({"term": terms, "toxic": toxic, "clean": clean})
 
     def log_likelihood(toxic: str, clean: str) -> str:
@@ -203,7 +200,9 @@ def _inverse_frequencies(docs: DataFrame, terms: pa.Array) -> np.ndarray:
     return 1 + np.log((1 + totals[-1]) / (1 + totals[:-1]))
 
 
-def _with_term_counts(batches: Iterable[pa.RecordBatch], terms: pa.Array) -> Iterator[pa.RecordBatch]:
+def _with_term_counts(
+    batches: Iterable[pa.RecordBatch], terms: pa.Array
+) -> Iterator[pa.RecordBatch]:
     for batch in rebatched(batches, "text"):
         found, counts, offsets = count_terms(batch["text"], terms)[1]
         rows = batch.drop_columns("text").append_column("terms", pack(found.astype("i4"), offsets))

@@ -99,8 +99,10 @@ def judge_urls(pages: DataFrame, rules: Collection[Rule], default: str = "allow"
         for hosts, paths in batches:
             winners = list(map(match, hosts.to_pylist(), paths.to_pylist()))
             names = pa.array([rule and str(rule) for rule in winners], pa.string())
-            verdicts = pa.array([rule.verdict if rule else default for rule in winners], pa.string())
-            yield pa.StructArray.from_arrays([names, verdicts], ["rule", "verdict"])
+            verdicts = pa.array([rule and rule.verdict for rule in winners], pa.string())
+            yield pa.StructArray.from_arrays(
+                [names, verdicts.fill_null(default)], ["rule", "verdict"]
+            )
 
     url = F.coalesce(F.make_valid_utf8(F.col("url").cast("string")), F.lit(""))
     host = F.translate(F.regexp_extract(url, _HOST_AND_PATH, 1), ascii_uppercase, ascii_lowercase)

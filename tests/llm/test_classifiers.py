@@ -1,4 +1,4 @@
-"""Both classifiers on held-out rows, and their parts against brute force. The insults are made up."""
+"""Both classifiers on held-out rows with made-up insults, and their parts against brute force."""
 
 import math
 import random
@@ -25,7 +25,9 @@ INSULTS = ["Blorg", "snarf!", "GRÜX", "“wumpf”"]
 
 
 def sparse(matrix: np.ndarray) -> SparseVectors:
-    return SparseVectors(matrix.nonzero()[1], matrix[matrix > 0], offsets_of((matrix > 0).sum(axis=1)))
+    return SparseVectors(
+        matrix.nonzero()[1], matrix[matrix > 0], offsets_of((matrix > 0).sum(axis=1))
+    )
 
 
 def toxic_or_not(n: int) -> str:
@@ -136,7 +138,9 @@ def test_toxicity_is_right_on_held_out_and_odd_rows(spark):
         assert [cosines[voter.example_id] for voter in row.evidence] == pytest.approx(nearest)
 
 
-@pytest.mark.parametrize("fit, score", [(fit_quality, score_quality), (fit_toxicity, score_toxicity)])
+@pytest.mark.parametrize(
+    "fit, score", [(fit_quality, score_quality), (fit_toxicity, score_toxicity)]
+)
 def test_too_little_to_learn_from(spark, fit, score):
     docs, nothing = documents(spark, [(n, prose(n, 9)) for n in range(60)]), documents(spark, [])
     one_class = docs.selectExpr("doc_id", "1 AS label")

@@ -23,7 +23,9 @@ def cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 def test_stopping_early_loses_no_pair(seed, width, threshold):
     random = np.random.default_rng(seed)
     left = random.normal(size=(30, width))
-    right = left[random.integers(30, size=40)] + random.normal(size=(40, width)) * random.random((40, 1))
+    right = left[
+        random.integers(30, size=40)
+    ] + random.normal(size=(40, width)) * random.random((40, 1))
     axes = np.linalg.qr(random.normal(size=(width, width))).Q
     found = np.c_[linked_pairs(left, right, axes, threshold)]
     assert found.tolist() == np.argwhere(cosines(left, right) >= threshold).tolist()
@@ -36,14 +38,20 @@ def test_links_and_components_equal_brute_force(scattered, within, tile_size):
     vectors = centres[np.r_[[0] * 100, random.integers(60, size=160)]]
     vectors += random.normal(scale=0.25, size=vectors.shape)
     angles = np.linspace(0, 3, 30)
-    vectors = np.r_[vectors, vectors[:10], np.c_[np.cos(angles), np.sin(angles), np.zeros((30, 10))]]
+    vectors = np.r_[
+        vectors, vectors[:10], np.c_[np.cos(angles), np.sin(angles), np.zeros((30, 10))]
+    ]
     ids, labels = random.permutation(300), np.r_[random.integers(2, size=270), [0] * 30]
-    table = scattered.createDataFrame(list(zip(ids.tolist(), vectors.tolist(), labels.tolist())), SCHEMA)
+    table = scattered.createDataFrame(
+        list(zip(ids.tolist(), vectors.tolist(), labels.tolist())), SCHEMA
+    )
 
     linked = (cosines(vectors, vectors) >= 0.98) & ~np.eye(300, dtype=bool)
     linked &= (labels[:, None] == labels) | (within is None)
     least = smallest_linked(ids, ids[np.argwhere(linked)])
-    wanted = Counter((n, links, least[n], n == least[n]) for n, links in zip(ids, linked.sum(axis=1)))
+    wanted = Counter(
+        (n, links, least[n], n == least[n]) for n, links in zip(ids, linked.sum(axis=1))
+    )
     assert counted(find_embedding_duplicates(table, 0.98, within, tile_size)) == wanted
 
 
@@ -53,7 +61,9 @@ def test_odd_rows_have_their_stated_results(spark):
     rows += [(20, [1.0, 2.0], None), (21, [1.0, 2.0], None), (None, [1.0, 2.0], 1)]
     rows += [(31, [1.0, 2.0], 1), (31, [1.0, 2.0], 1), (30, [1e300, 2e300], 1), (32, [1.0, 2.0], 2)]
     rows += [(40, [1.0, 2.0, 0.0], 1), (41, [1e-300, 2e-300, 0.0], 1), (50, [1.0] * 20_000, 1)]
-    found = find_embedding_duplicates(with_clashes(spark.createDataFrame(rows, SCHEMA)), within="label")
+    found = find_embedding_duplicates(
+        with_clashes(spark.createDataFrame(rows, SCHEMA)), within="label"
+    )
     assert counted(found) == Counter(
         [(n, 0, n, True) for n in (*range(12), 20, 21, None, 32, 50)]
         + [(30, 2, 30, True), (31, 2, 30, False), (31, 2, 30, False)]

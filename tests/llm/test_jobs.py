@@ -16,7 +16,7 @@ from broadsheet.session import set_aside
 from broadsheet.sql_statements import load_statements
 from tests.brute_force import area_under_curve
 from tests.comparison import assert_same_rows
-from tests.llm.corpora import counted, with_clashes
+from tests.llm.corpora import with_clashes
 
 
 def table(folder: str, name: str) -> pa.Table:
@@ -29,7 +29,9 @@ def written(folder: Path, **tables: pa.Table) -> str:
     return str(folder)
 
 
-@pytest.mark.parametrize("job", [jobs.exact_duplicates, jobs.url_verdicts, jobs.embedding_duplicates])
+@pytest.mark.parametrize(
+    "job", [jobs.exact_duplicates, jobs.url_verdicts, jobs.embedding_duplicates]
+)
 def test_job_agrees_with_its_statement(spark, folders, job):
     with duckdb.connect() as connection:
         for name in SCHEMAS:
@@ -48,18 +50,24 @@ def test_held_out_labels_are_predicted_but_never_seen(
     labels = table(folders["sample"], "labels").to_pandas()
     scores = job(spark, folders["sample"]).select("doc_id", "held_out", "score", "predicted")
     found = scores.toPandas().merge(labels)
-    assert list(found.held_out) == [zlib.crc32(b"%d" % n) % n_folds == held_fold for n in found.doc_id]
+    assert list(found.held_out) == [
+        zlib.crc32(b"%d" % n) % n_folds == held_fold for n in found.doc_id
+    ]
     held = found[found.held_out]
     assert area_under_curve(held[label].to_numpy() == 1, held.score) >= least_area
 
     labels.loc[labels.doc_id.isin(held.doc_id), label] ^= 1
-    flipped = written(tmp_path, documents=table(folders["sample"], "documents"), labels=pa.table(labels))
+    flipped = written(
+        tmp_path, documents=table(folders["sample"], "documents"), labels=pa.table(labels)
+    )
     assert_same_rows(job(spark, flipped).select(scores.columns).toArrow(), scores.toArrow())
 
 
 def test_every_stage_of_the_pipeline_takes_effect(spark, folders):
     given = read_table(spark, folders["sample"], "documents")
-    labels = dict(read_table(spark, folders["sample"], "labels").select("doc_id", "quality").collect())
+    labels = dict(
+        read_table(spark, folders["sample"], "labels").select("doc_id", "quality").collect()
+    )
     good = next(row for row in given.collect() if labels.get(row.doc_id) and row.n_chars > 3000)
     planted = [(9001, good.text.replace("e", "E", 1)), (9002, good.text + " more"), (9003, None)]
     extra = [(*row, None, None, None) for row in [*planted, (None, good.text)]] + [tuple(good)]

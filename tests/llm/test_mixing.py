@@ -35,7 +35,9 @@ def test_shortages_go_to_siblings_before_ancestors(spark, total, max_epochs, bud
 
 
 def test_each_leaf_yields_the_prefix_of_its_seeded_epochs(scattered, capsys):
-    rows = [(n, "w " * (n % 23), "en" if n % 4 else "de", f"s{n % 3 and n % 7}") for n in range(9000)]
+    rows = [
+        (n, "w " * (n % 23), "en" if n % 4 else "de", f"s{n % 3 and n % 7}") for n in range(9000)
+    ]
     docs, levels = documents(scattered, rows, SCHEMA), [Level("lang"), Level("source", {"s1": 2.5})]
     mixed = mix(docs, levels, total_tokens=100_001, max_epochs=2.5, seed=7, details="mix")
     budgets = {tuple(row.leaf): row.leaf_budget for row in mixed.select("mix.*").collect()}
@@ -43,7 +45,8 @@ def test_each_leaf_yields_the_prefix_of_its_seeded_epochs(scattered, capsys):
 
     epochs = docs.selectExpr("*", "explode(sequence(0, 2)) AS epoch")
     wanted, spent = Counter(), Counter()
-    for row in epochs.orderBy("epoch", F.expr("xxhash64(7L, epoch, xxhash64(doc_id, text))")).collect():
+    draw = F.expr("xxhash64(7L, epoch, xxhash64(doc_id, text))")
+    for row in epochs.orderBy("epoch", draw).collect():
         if spent[row.lang, row.source] < budgets[row.lang, row.source]:
             spent[row.lang, row.source] += len(row.text.split())
             wanted[row.doc_id, row.epoch] += 1

@@ -25,7 +25,9 @@ def brute_force(texts: list[str]) -> dict[int, int]:
     sets = [Counter({s: n * idf[s] for s, n in distinct[text].items()}) for text in texts]
     pairs = combinations(range(len(texts)), 2)
     sharing = ((a, b) for a, b in pairs if not sets[a].keys().isdisjoint(sets[b]))
-    links = [(a, b) for a, b in sharing if (sets[a] & sets[b]).total() >= 0.8 * (sets[a] | sets[b]).total()]
+    links = [
+        (a, b) for a, b in sharing if (sets[a] & sets[b]).total() >= 0.8 * (sets[a] | sets[b]).total()
+    ]
     return smallest_linked(range(len(texts)), links)
 
 
@@ -64,7 +66,8 @@ def test_odd_rows_have_their_stated_results(spark):
     rows = [*enumerate([None, "", " \n", "Two words", "two  WORDS", "two", long, long + " more"])]
     rows += [(9, prose(4, 50))] * 2 + [(9, prose(5, 50)), (None, prose(5, 50) + " x"), (None, "z")]
     docs = with_clashes(documents(spark, rows))
-    assert counted(find_near_duplicates(docs), "doc_id", "class_id", "class_size", "kept") == Counter(
+    found = find_near_duplicates(docs)
+    assert counted(found, "doc_id", "class_id", "class_size", "kept") == Counter(
         [(0, 0, 3, True), (1, 0, 3, False), (2, 0, 3, False), (3, 3, 2, True), (4, 3, 2, False)]
         + [(5, 5, 1, True), (6, 6, 2, True), (7, 6, 2, False), *[(9, 9, 2, True)] * 3]
         + [(None, 9, 2, False), (None, None, 1, True)]

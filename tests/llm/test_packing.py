@@ -32,7 +32,9 @@ def encode(tokenizer):
 
 @pytest.fixture(scope="module")
 def plain(tokenizer) -> tiktoken.Encoding:
-    return tiktoken.Encoding("t", pat_str=PATTERN, mergeable_ranks=tokenizer.ranks, special_tokens={})
+    return tiktoken.Encoding(
+        "t", pat_str=PATTERN, mergeable_ranks=tokenizer.ranks, special_tokens={}
+    )
 
 
 AWKWARD = [" ", "  ", "\n", "\t", "\xa0", "\u2003", "\x85", "'s", "'", "é", "7", "<|", "|>", "word"]
@@ -42,7 +44,9 @@ AWKWARD = [" ", "  ", "\n", "\t", "\xa0", "\u2003", "\x85", "'s", "'", "é", "7"
 @given(st.lists(st.lists(st.sampled_from(AWKWARD) | st.text(max_size=3)).map("".join), min_size=1))
 def test_encoding_distinct_stretches_equals_encoding_whole_texts(encode, plain, texts):
     ids, offsets = encode(pa.array(texts))
-    assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == list(map(plain.encode_ordinary, texts))
+    assert [
+        part.tolist() for part in np.split(ids, offsets[1:-1])
+    ] == list(map(plain.encode_ordinary, texts))
 
 
 @settings(max_examples=200, deadline=None, database=None)
@@ -60,7 +64,9 @@ def test_the_successor_search_finds_the_tightest_compatible_bin(items):
         bins += [[]] * (number == len(bins))
         bins[number].append((size, source, cluster))
         wanted.append((number, -used))
-    pieces = (Piece(size, 1 << source, 1 << source, 1 << cluster) for size, source, cluster in items)
+    pieces = (
+        Piece(size, 1 << source, 1 << source, 1 << cluster) for size, source, cluster in items
+    )
     assert best_fit(pieces, 20) == wanted
 
 
@@ -118,7 +124,9 @@ def test_written_matrices_decode_to_the_documents(spark, tokenizer, plain, tmp_p
 
     layout = json.loads((tmp_path / "out" / token_matrices.LAYOUT_FILE).read_text())
     table = pq.read_table(tmp_path / "out")
-    ids, positions = (token_matrices.as_matrix(table, of, layout) for of in ("input_ids", "position_ids"))
+    ids, positions = (
+        token_matrices.as_matrix(table, of, layout) for of in ("input_ids", "position_ids")
+    )
     pieces = defaultdict(dict)
     for at, row in enumerate(table.drop_columns(["input_ids", "position_ids"]).to_pylist()):
         ends = row["cu_seqlens"]
@@ -149,5 +157,7 @@ def test_a_task_packs_one_bounded_matrix_after_another(spark, tokenizer, plain):
 
 def test_no_rows_give_no_rows(spark, tokenizer, tmp_path):
     assert pack_without_conflicts(documents(spark, [], SIZES)).collect() == []
-    written = token_matrices.write_token_matrices(documents(spark, []), tokenizer, f"{tmp_path}/out")
+    written = token_matrices.write_token_matrices(
+        documents(spark, []), tokenizer, f"{tmp_path}/out"
+    )
     assert written.collect() == []

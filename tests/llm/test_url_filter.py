@@ -13,7 +13,9 @@ PATHS = st.just("") | st.text("ab/", max_size=5).map("/{}".format)
 
 
 @settings(max_examples=500, deadline=None, database=None)
-@given(st.lists(st.builds(Rule, st.sampled_from(VERDICTS), HOSTS, PATHS), max_size=30), HOSTS, PATHS)
+@given(
+    st.lists(st.builds(Rule, st.sampled_from(VERDICTS), HOSTS, PATHS), max_size=30), HOSTS, PATHS
+)
 def test_the_trie_finds_the_longest_fitting_rule(rules, host, path):
     trie = RuleTrie()
     for rule in rules:
@@ -26,12 +28,16 @@ def test_the_trie_finds_the_longest_fitting_rule(rules, host, path):
 def test_odd_addresses_have_their_stated_results(spark):
     long = "/en/" + "x/" * 500_000
     cases = {
-        "https://WWW.Example.NET/en/1?a=/de/": ("www.example.net", "/en/1", "example.net/en/", "allow"),
+        "https://WWW.Example.NET/en/1?a=/de/": (
+            "www.example.net", "/en/1", "example.net/en/", "allow"
+        ),
         "http://example.net/EN/": ("example.net", "/EN/", "net/", "block"),
         "http://example.net/en": ("example.net", "/en", "net/", "block"),
         "http://myexample.net/en/": ("myexample.net", "/en/", "net/", "block"),
         "http://example.net?/en/": ("example.net", "", None, "allow"),
-        "://É.example.com/de/\n#x://org/fr/": ("É.example.com", "/de/\n", "example.com/de/", "block"),
+        "://É.example.com/de/\n#x://org/fr/": (
+            "É.example.com", "/de/\n", "example.com/de/", "block"
+        ),
         "ftp://org/fr/": ("org", "/fr/", "org/fr/", "allow"),
         "http://example.net:80/": ("example.net:80", "/", None, "allow"),
         f"http://example.net{long}": ("example.net", long, "example.net/en/", "allow"),
