@@ -19,6 +19,9 @@ from broadsheet.session import set_aside, task_slots
 _SLACK = 1e-9
 # The axes are accumulated in this many steps, with a test of the bound after each.
 _STEPS = 4
+# The rotation goes to every task, so it spans this many values at most (8 MB). Further values are
+# compared in their own order, which is just as exact.
+_MAX_AXES = 1024
 _USABLE = (
     "vec_id IS NOT NULL AND scope IS NOT NULL AND exists(vector, x -> x != 0)"
     " AND forall(vector, x -> x IS NOT NULL AND abs(x) < double('inf'))"
@@ -120,8 +123,11 @@ def _units(matrix: np.ndarray) -> np.ndarray:
 
 
 def _on_axes(matrix: np.ndarray, axes: np.ndarray) -> np.ndarray:
-    """Unit vectors in the basis `axes`; those of another length keep their own basis."""
-    return _units(matrix) @ axes if matrix.shape[1] == len(axes) else _units(matrix)
+    """Unit vectors with their leading values turned onto `axes`, if they have that many."""
+    units = _units(matrix)
+    if units.shape[1] >= len(axes):
+        units[:, : len(axes)] = units[:, : len(axes)] @ axes
+    return units
 
 
 def _keyed(vectors: DataFrame, within: str | None) -> DataFrame:
@@ -142,19 +148,20 @@ def _keyed(vectors: DataFrame, within: str | None) -> DataFrame:
 
 def _principal_axes(distinct: DataFrame) -> np.ndarray:
     """The principal axes of all unit vectors of the usual length, as columns, strongest first."""
-    width = distinct.selectExpr("mode(size(vector), true)").first()[0]
-    if width is None:
+    (length,) = distinct.selectExpr("mode(size(vector), true)").first()
+    if length is None:
         return np.empty((0, 0))
+    width = min(length, _MAX_AXES)
 
     def moments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((width, width))
         for batch in batches:
-            units = _units(as_matrix(batch["vector"], width))
+            units = _units(as_matrix(batch["vector"], length))[:, :width]
             total += units.T @ units
         cells = np.flatnonzero(total)
         yield pa.record_batch({"cell": cells, "moment": total.flat[cells]})
 
-    usual = distinct.select("vector").where(F.size("vector") == width)
+    usual = distinct.select("vector").where(F.size("vector") == length)
     parts = usual.mapInArrow(moments, "cell bigint, moment double")
     cells, sums = parts.groupBy("cell").sum("moment").toArrow().columns
     total = np.zeros((width, width))

@@ -26,7 +26,7 @@ def test_stopping_early_loses_no_pair(seed, width, threshold):
     right = left[
         random.integers(30, size=40)
     ] + random.normal(size=(40, width)) * random.random((40, 1))
-    axes = np.linalg.qr(random.normal(size=(width, width))).Q
+    axes = np.linalg.qr(random.normal(size=(12, 12))).Q
     found = np.c_[linked_pairs(left, right, axes, threshold)]
     assert found.tolist() == np.argwhere(cosines(left, right) >= threshold).tolist()
 

@@ -23,11 +23,12 @@ def brute_force(texts: list[str]) -> dict[int, int]:
     holders = Counter(shingle for counts in distinct.values() for shingle in counts)
     idf = {shingle: 1 + math.log((1 + len(distinct)) / (1 + n)) for shingle, n in holders.items()}
     sets = [Counter({s: n * idf[s] for s, n in distinct[text].items()}) for text in texts]
-    pairs = combinations(range(len(texts)), 2)
-    sharing = ((a, b) for a, b in pairs if not sets[a].keys().isdisjoint(sets[b]))
-    links = [
-        (a, b) for a, b in sharing if (sets[a] & sets[b]).total() >= 0.8 * (sets[a] | sets[b]).total()
-    ]
+
+    def are_similar(one: Counter, other: Counter) -> bool:
+        overlap = one.keys() & other.keys()
+        return bool(overlap) and (one & other).total() >= 0.8 * (one | other).total()
+
+    links = [(a, b) for a, b in combinations(range(len(texts)), 2) if are_similar(sets[a], sets[b])]
     return smallest_linked(range(len(texts)), links)
 
 

@@ -45,7 +45,8 @@ def test_long_passages_go_but_their_first_occurrence_and_short_lines_stay(scatte
     line, hot = prose(1, 12), prose(2, 55)
     passages = [(hot, prose(3000 + n // 9, 51), "")[n % 3] for n in range(270)]
     texts = [
-        f"{line}\n{prose(1000 + n, 30 + n)} {p} {prose(2000 + n, 40)}" for n, p in enumerate(passages)
+        f"{line}\n{prose(1000 + n, 30 + n)} {p} {prose(2000 + n, 40)}"
+        for n, p in enumerate(passages)
     ]
     for row in remove_repeated_passages(documents(scattered, enumerate(texts))).collect():
         passage, original = passages[row.doc_id], texts[row.doc_id].encode()
