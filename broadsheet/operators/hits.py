@@ -6,7 +6,8 @@ from broadsheet.functions.lists import distinct_pages
 from broadsheet.operators.summaries import aggregate, stacked
 from broadsheet.operators.views import attributed
 
-_HOUR = 3_600_000_000
+_SECOND = 1_000_000
+_HOUR = 3600 * _SECOND
 _CELL = ["user_id", "page", "hour"]
 
 
@@ -44,26 +45,26 @@ def count_hits(offers: DataFrame, views: DataFrame) -> DataFrame:
 
     Offers and views are never paired. The hour after an offer is the rest of its clock hour and
     the start of the next, so the offer is sorted in among the views of both hours and reads its
-    hits off running totals.
+    hits off running totals. It meets single views only within its own second, and the other seconds
+    as one total each, so even a crawler that loops on one page is spread over many tasks.
     """
-    probes = _probes(offers)
+    probes, second = _probes(offers), f"into_hour DIV {_SECOND}"
     sightings = views.join(probes, _CELL, "semi").select(*_CELL, "into_hour", "view_id").distinct()
-    hit = f"struct(hour * {_HOUR} + into_hour AS time, view_id, page)"
-    events = stacked(probes, sightings).selectExpr(
-        "*",
-        f"if(view_id IS NULL, NULL, {hit}) AS hit",
-        "if(page IS NULL, rerank_id, NULL) AS alone",
-    )
+    hit = f"struct(hour * {_HOUR} + into_hour AS time, view_id, page) AS hit"
+    single = sightings.selectExpr(*_CELL, f"{second} second", "into_hour place", "1L n", hit)
+    totals = aggregate(single, [*_CELL, "second AS place"], "sum(n) AS n", "min(hit) AS hit")
+    among_both = f"stack(2, {second}, into_hour, NULL, {second} + 1 - next) AS (second, place)"
+    events = stacked(probes.selectExpr("*", among_both), single, totals)
 
     def seen(measure: str) -> str:
         """`measure` over the views after a probe in its own hour, or before it in the next."""
-        cell = f"PARTITION BY {', '.join(_CELL)}, alone"
-        before = f"{cell} ORDER BY into_hour, view_id ROWS UNBOUNDED PRECEDING"
-        after = f"{cell} ORDER BY into_hour DESC, view_id DESC ROWS UNBOUNDED PRECEDING"
+        cell = f"PARTITION BY {', '.join(_CELL)}, second, alone"
+        before = f"{cell} ORDER BY place, n ROWS UNBOUNDED PRECEDING"
+        after = f"{cell} ORDER BY place DESC, n DESC ROWS UNBOUNDED PRECEDING"
         return f"if(next = 1, {measure} OVER ({before}), {measure} OVER ({after}))"
 
-    counted = events.selectExpr(
-        "rerank_id", f"{seen('count(hit)')} AS n", f"{seen('min(hit)')} AS earliest"
+    counted = events.selectExpr("*", "if(page IS NULL, rerank_id, NULL) AS alone").selectExpr(
+        "rerank_id", f"coalesce({seen('sum(n)')}, 0) AS n", f"{seen('min(hit)')} AS earliest"
     )
     requests = aggregate(
         counted.where("rerank_id IS NOT NULL"),
