@@ -17,6 +17,8 @@ from broadsheet.operators.summaries import stacked
 from broadsheet.session import concurrently, materialise
 from broadsheet.settings import COLD_START, HYBRID, RECENCY_STEPS, STALE_RECENCY, Blend
 
+_HOUR = MICROSECONDS_PER_DAY // 24
+
 
 @dataclass(frozen=True)
 class ClockedMeasure:
@@ -48,6 +50,7 @@ class LiveRanker:
         self.articles = articles.selectExpr(
             "page", "record_id", "popularity", "article_part", "unix_micros(published_at) published"
         )
+        self._searches: dict[int, list[ArticleSearch]] = {}
 
     def answers(self, checked: DataFrame) -> DataFrame:
         """One row per request, with its status and the true best articles at its `received_at`."""
@@ -56,12 +59,14 @@ class LiveRanker:
                 "request_id", "valid", "user_id", "n", "unix_micros(received_at) AS clock"
             )
         )
-        # Articles only age, so none scores higher than it does for the earliest request.
         (earliest,) = calls.selectExpr("coalesce(min(clock), 0)").first()
+        personal, cold = self._searches_from(earliest - earliest % _HOUR)
+        known = self.model.with_user_embedding(known_callers(calls, self.users))
+        read = calls.join(self.reads, "user_id").selectExpr("string(request_id) user_id", "page")
         routes = concurrently(
             calls.sparkSession,
-            lambda: self._personal(known_callers(calls, self.users), earliest),
-            lambda: self._cold(calls.where(is_new_user()), earliest),
+            lambda: personal.top(_searchers(known, "embedding"), read),
+            lambda: cold.top(_searchers(calls.where(is_new_user()), "array()")),
         )
         ranked = stacked(*routes).selectExpr("bigint(user_id) AS request_id", "* EXCEPT (user_id)")
         lists = as_lists(ranked, "request_id", pages="page", scores="score", times="published")
@@ -76,15 +81,21 @@ class LiveRanker:
             *(f"if(valid, coalesce({of}, array()), NULL) AS {name}" for name, of in listed.items()),
         )
 
-    def _personal(self, calls: DataFrame, earliest: int) -> DataFrame:
-        measure = HybridMeasure(self.model.network, self.model.network.highest_score())
-        search = self._search(measure, HYBRID, "article_part", earliest)
-        read = calls.join(self.reads, "user_id").selectExpr("string(request_id) user_id", "page")
-        return search.top(_searchers(self.model.with_user_embedding(calls), "embedding"), read)
-
-    def _cold(self, calls: DataFrame, earliest: int) -> DataFrame:
-        search = self._search(SharedMeasure(), COLD_START, "array()", earliest)
-        return search.top(_searchers(calls, "array()"))
+    def _searches_from(self, earliest: int) -> list[ArticleSearch]:
+        """The personal and the cold-start search for requests from this time on.
+
+        Articles only age, so none will score higher than it does at that time. The searches are
+        kept until a batch needs another time.
+        """
+        if earliest not in self._searches:
+            hybrid = HybridMeasure(self.model.network, self.model.network.highest_score())
+            both = concurrently(
+                self.articles.sparkSession,
+                lambda: self._search(hybrid, HYBRID, "article_part", earliest),
+                lambda: self._search(SharedMeasure(), COLD_START, "array()", earliest),
+            )
+            self._searches = {earliest: both}
+        return self._searches[earliest]
 
     def _search(self, timeless: Measure, blend: Blend, values: str, earliest: int) -> ArticleSearch:
         aged = self.articles.selectExpr("*", f"{_recency_at(f'{earliest}L')} AS recency")

@@ -11,10 +11,9 @@ from broadsheet.model.network import Network
 from broadsheet.model.scoring import HybridModel
 from broadsheet.operators import signals
 from broadsheet.operators.blocks import TILE_ROWS
-from broadsheet.operators.ordering import BEST_FIRST, best_rows, first_rows, with_position
+from broadsheet.operators.ordering import BEST_FIRST, best_rows, with_position
 from broadsheet.operators.search import ArticleSearch
-from broadsheet.session import materialise
-from broadsheet.settings import COLD_START, DEFAULT_SEED, HYBRID, Blend
+from broadsheet.settings import COLD_START, HYBRID, Blend
 
 # The part of the hybrid score that is the same for every user.
 _SHARED_SCORE = blended(Blend(popularity=HYBRID.popularity, recency=HYBRID.recency))
@@ -65,22 +64,10 @@ class HybridMeasure:
 class PersonalRanker:
     """Finds users' best articles by model score, popularity and recency.
 
-    `articles` need page, record_id, popularity, recency, published_on and article_part. The
-    pages in `favourites` are tried first for everyone.
+    `articles` need page, record_id, popularity, recency, published_on and article_part.
     """
 
-    def __init__(
-        self,
-        model: HybridModel,
-        articles: DataFrame,
-        favourites: DataFrame | None = None,
-        block_size: int = TILE_ROWS,
-    ):
-        promise = _SHARED_SCORE
-        if favourites is not None:
-            marks = favourites.selectExpr("page", "true AS favoured").distinct()
-            articles = articles.join(marks, "page", "left")
-            promise = f"if(favoured, double('Infinity'), {_SHARED_SCORE})"
+    def __init__(self, model: HybridModel, articles: DataFrame, block_size: int = TILE_ROWS):
         searchable = articles.selectExpr(
             "page",
             "record_id",
@@ -88,7 +75,7 @@ class PersonalRanker:
             "recency",
             "published_on",
             f"array_append(article_part, {_SHARED_SCORE}) AS vector",
-            f"{promise} AS promise",
+            f"{_SHARED_SCORE} AS promise",
         )
         measure = HybridMeasure(model.network, model.network.highest_score())
         self.model = model
@@ -101,7 +88,11 @@ class PersonalRanker:
         excluded: DataFrame | None = None,
         tolerance: float = 0.0,
     ) -> DataFrame:
-        """The best `k` (a number or a column) articles of distinct users, outside `excluded`."""
+        """The best `k` (a number or a column) articles of distinct users, outside `excluded`.
+
+        A list's scores may add up to `tolerance` less than the true best, which ends the search
+        after far fewer articles.
+        """
         wanted = self.model.with_user_embedding(users.selectExpr("user_id", f"int({k}) AS k"))
         return self._search.top(wanted, excluded, tolerance).selectExpr(
             "user_id",
@@ -115,26 +106,6 @@ class PersonalRanker:
         )
 
 
-def nearly_best_lists(
-    model: HybridModel,
-    articles: DataFrame,
-    users: DataFrame,
-    excluded: DataFrame,
-    k: int,
-    max_loss: float = 0.01,
-    panel_size: int = 256,
-    seed: int = DEFAULT_SEED,
-) -> DataFrame:
-    """Lists for all `users`, each with a mean score at most `max_loss` below the true best.
-
-    Most lists draw on few articles. A search for `panel_size` random users finds those, and
-    everyone tries them first. That only saves time: the guarantee holds whatever the panel finds.
-    """
-    panel = materialise(first_rows(users, panel_size, [f"xxhash64({seed}L, user_id)", "user_id"]))
-    favourites = materialise(PersonalRanker(model, articles).top(panel, k, excluded))
-    return PersonalRanker(model, articles, favourites).top(users, k, excluded, k * max_loss)
-
-
 class SharedMeasure:
     """A score that is the same for every user, and is the last value of an article's vector."""
 

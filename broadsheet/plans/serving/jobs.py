@@ -21,7 +21,7 @@ from broadsheet.operators import (
 )
 from broadsheet.plans.corpus import Corpus, TextCorpus
 from broadsheet.plans.serving.service import Service
-from broadsheet.session import concurrently, materialise, work_folder
+from broadsheet.session import concurrently, materialise, set_aside, work_folder
 from broadsheet.settings import (
     COLD_START,
     DEFAULT_CLOCK,
@@ -49,7 +49,7 @@ def _last_read(corpus: Corpus, users: DataFrame | None = None) -> DataFrame:
 
 def check_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Decode the good recommendation requests, and set the bad ones aside with their reason."""
-    checked = materialise(requests.checked(read_table(spark, data_dir, "api_requests")))
+    checked = set_aside(requests.checked(read_table(spark, data_dir, "api_requests")))
     publish(requests.rejected(checked), f"{work_folder(spark, output_dir)}/rejected_requests")
     return checked.select("request_id", "valid", "reason", "user_id", "n")
 
@@ -100,7 +100,7 @@ def serve_recommendations(
 ) -> DataFrame:
     """Answer every logged request and write the responses as JSON. Each user is ranked once."""
     folder = work_folder(spark, output_dir)
-    checked = materialise(requests.checked(read_table(spark, data_dir, "api_requests")))
+    checked = set_aside(requests.checked(read_table(spark, data_dir, "api_requests")))
     service = Service(spark, data_dir, clock, model_dir, checked_requests=checked)
 
     def cold_list() -> DataFrame:
@@ -232,16 +232,15 @@ def approx_recommend_all_users(
     output_dir: str | None = None,
     clock: datetime = DEFAULT_CLOCK,
     model_dir: str | None = None,
+    max_loss: float = 0.01,
 ) -> DataFrame:
-    """Precompute five articles for every known user, within a bounded loss of the true best."""
-    service = Service(spark, data_dir, clock, model_dir)
-    pool, users, reads = concurrently(
-        spark,
-        lambda: service.servable,
-        lambda: materialise(service.users),
-        lambda: service.reads,
-    )
-    lists = ranking.nearly_best_lists(service.model, pool, users, reads, SERVED_LIST_SIZE)
+    """Precompute five articles for every known user, within a bounded loss of the true best.
+
+    No user's list has a mean score more than `max_loss` below that of their true best five.
+    """
+    service, k = Service(spark, data_dir, clock, model_dir), SERVED_LIST_SIZE
+    ranker, users, reads = service.together("ranker", "users", "reads")
+    lists = ranker.top(users, k, reads, tolerance=k * max_loss)
     path = f"{work_folder(spark, output_dir)}/precomputed_lists"
     return publish(lists.select("user_id", "rank", "page", "score"), path)
 
