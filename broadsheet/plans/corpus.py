@@ -10,7 +10,7 @@ from broadsheet.model.scoring import HybridModel
 from broadsheet.model.store import Recommender
 from broadsheet.operators import articles, histories, readers, signals
 from broadsheet.operators.tfidf import Vocabulary
-from broadsheet.session import concurrently, materialise
+from broadsheet.session import concurrently, materialise, set_aside
 from broadsheet.settings import VOCABULARY_SIZE
 from broadsheet.sources.tables import read_table
 
@@ -33,7 +33,7 @@ class Corpus:
     """Processed histories and articles, and what follows from them.
 
     Nothing is read until it is asked for. Tables that several branches of a job share are
-    materialised, so that histories aren't parsed again for each.
+    stored, so that histories aren't parsed again for each.
     """
 
     catalogue_columns = ("page", "record_id", "published_at")
@@ -65,7 +65,7 @@ class Corpus:
     @on_demand
     def catalogue(self) -> DataFrame:
         """The recommendable articles."""
-        return materialise(articles.catalogue(self.articles).select(*self.catalogue_columns))
+        return set_aside(articles.catalogue(self.articles).select(*self.catalogue_columns))
 
     @on_demand
     def indexed_catalogue(self) -> DataFrame:
@@ -86,7 +86,7 @@ class Corpus:
     def reads(self) -> DataFrame:
         """The read sets, as user_id, page and the history's record_id."""
         records, catalogue = self.together("histories", "catalogue")
-        return materialise(readers.read_sets(records, catalogue.select("page")))
+        return set_aside(readers.read_sets(records, catalogue.select("page")))
 
     @on_demand
     def indexed_reads(self) -> DataFrame:
@@ -142,7 +142,7 @@ class TextCorpus(Corpus):
         """The dense content vectors with article_idx."""
         vocabulary, catalogue = self.together("vocabulary", "indexed_catalogue")
         described = vocabulary.with_content(catalogue)
-        return materialise(described.select("page", "article_idx", "content"))
+        return set_aside(described.select("page", "article_idx", "content"))
 
     def recommender(self, model: HybridModel) -> Recommender:
         """`model` with the tables that it must be saved with."""

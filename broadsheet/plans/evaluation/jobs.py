@@ -8,7 +8,7 @@ from broadsheet.functions.times import instant
 from broadsheet.operators import articles, evaluation, ranking, requests, signals, views
 from broadsheet.plans.corpus import Corpus
 from broadsheet.plans.serving.service import Service
-from broadsheet.session import concurrently, materialise
+from broadsheet.session import concurrently, materialise, set_aside
 from broadsheet.settings import DEFAULT_CLOCK, SERVED_LIST_SIZE
 from broadsheet.sources.tables import read_table
 
@@ -83,7 +83,7 @@ def signal_ablation(spark: SparkSession, data_dir: str, model_dir: str | None =
     shortlists = service.table("rerank_requests")
     viewed = views.viewed_pairs(service.table("page_views"))
     pairs = requests.shortlisted_pairs(shortlists).join(viewed, ["user_id", "page"])
-    reranker, relevant = concurrently(spark, lambda: service.reranker, lambda: materialise(pairs))
+    reranker, relevant = concurrently(spark, lambda: service.reranker, lambda: set_aside(pairs))
     contenders = reranker.contenders(reranker.routed(shortlists))
     return evaluation.ablation(views.with_label(contenders, relevant))
 

@@ -16,7 +16,7 @@ from broadsheet.operators import articles, histories, views
 from broadsheet.operators.ordering import as_lists, with_position
 from broadsheet.operators.ranking import PersonalRanker
 from broadsheet.operators.summaries import aggregate, stacked
-from broadsheet.session import concurrently, materialise
+from broadsheet.session import concurrently, materialise, set_aside
 from broadsheet.sources.versioned import VersionedTable, by_day, by_hash
 
 
@@ -209,7 +209,7 @@ class ListCache:
     def refresh(self, ranker: PersonalRanker, reads: DataFrame, page_views: DataFrame) -> None:
         """Rank again, without all they have seen, the users who viewed a page on their list."""
         cached = materialise(self.read().select("user_id", "page"))
-        viewed = materialise(views.viewed_pairs(page_views.join(cached, "user_id", "semi")))
+        viewed = set_aside(views.viewed_pairs(page_views.join(cached, "user_id", "semi")))
         stale = materialise(cached.join(viewed, ["user_id", "page"]).select("user_id").distinct())
         ranked = ranker.top(stale, self.k, stacked(reads.select("user_id", "page"), viewed))
         lists = as_lists(ranked, "user_id", pages="page", scores="score")
