@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -90,6 +91,17 @@ def shortlist(rerank_id: int, user_id, candidates, top_k=None, requested_at=None
     return request | {"user_id": user_id, "candidates": candidates, "top_k": top_k}
 
 
+def vectors(spark, key: str, values: np.ndarray, column="embedding array<float>") -> DataFrame:
+    """The rows of a matrix under ids such as page007."""
+    rows = [(f"{key}{n:03d}", row) for n, row in enumerate(values.tolist())]
+    return spark.createDataFrame(rows, f"{key} string, {column}")
+
+
+def numbers(ids: pd.Series) -> np.ndarray:
+    """The row numbers in the ids of `vectors`."""
+    return ids.str[-3:].astype(int).to_numpy()
+
+
 def _articles() -> list[dict]:
     awkward = ' "quoted", back\\slash\r\nsecond line\t😀 '
     return [

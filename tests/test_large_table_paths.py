@@ -12,11 +12,7 @@ from broadsheet.operators.ranking import PersonalRanker
 from broadsheet.session import materialise
 from tests import brute_force
 from tests.brute_force import PAIR, area_under_curve, best_values, cells
-
-
-def vectors(spark, key: str, values: np.ndarray, column="embedding array<float>"):
-    rows = [(f"{key}{n:03d}", row) for n, row in enumerate(values.tolist())]
-    return spark.createDataFrame(rows, f"{key} string, {column}")
+from tests.small_tables import numbers, vectors
 
 
 def pairs(spark, chosen: np.ndarray):
@@ -25,10 +21,6 @@ def pairs(spark, chosen: np.ndarray):
     return spark.createDataFrame(rows, [*PAIR, "user_idx", "article_idx"])
 
 
-def numbers(ids: pd.Series) -> np.ndarray:
-    return ids.str[-3:].astype(int).to_numpy()
-
-
 def test_positions_and_totals_run_across_partitions(scattered):
     rows = scattered.range(500).selectExpr("id * 7 % 500 AS key", "id % 5 AS amount")
     numbered = ordering.with_position(rows, ["-key"], "place", start=1)
