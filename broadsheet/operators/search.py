@@ -5,7 +5,8 @@ visited from the most promising down, and a user stops as soon as nothing that i
 their list (the threshold idea of Fagin, Lotem and Naor, 2001).
 
 The most promising block has a fixed size and is broadcast. It settles most users and gives the
-others a score to beat; those are then shuffled to just the further blocks that might beat it.
+others a score to beat; those are then shuffled to just the further blocks that might beat it. That
+goes in growing waves, and each wave raises the score to beat for the next.
 """
 
 import math
@@ -38,6 +39,8 @@ _ARTICLES_AT_ONCE = 128
 
 # The promise of at most this many blocks is fetched to decide how far each user must go.
 _MAX_SIGNPOSTS = 4096
+# Each wave reaches this many times as far into the catalogue as the one before.
+_WAVE_GROWTH = 4
 
 
 class Measure(Protocol):
@@ -82,12 +85,7 @@ class ArticleSearch:
             excluded = excluded.select("user_id", "page")
         found = self._search_first_block(users, excluded, tolerance)
         if self._has_more_blocks:
-            found = materialise(found)
-            further = self._search_further_blocks(users, found, excluded, tolerance)
-            # Only a constant limit lets each task trim its users' rows before the shuffle.
-            (longest,) = users.selectExpr("coalesce(max(k), 0)").first()
-            merged = stacked(found, further).drop("rank")
-            found = best_per_group(merged, "user_id", longest).where("rank <= k")
+            found = self._search_further_blocks(users, found, excluded, tolerance)
         return found.drop("k")
 
     def _search_first_block(
@@ -119,7 +117,24 @@ class ArticleSearch:
     def _search_further_blocks(
         self, users: DataFrame, found: DataFrame, excluded: DataFrame | None, tolerance: float
     ) -> DataFrame:
-        blocks, last_block, stride, signposts = self._blocks
+        """Improve the lists `found` in the first block, wave by wave, until all are settled."""
+        # Only a constant limit lets each task trim its users' rows before the shuffle.
+        (longest,) = users.selectExpr("coalesce(max(k), 0)").first()
+        first, last_block = 1, self._blocks[1]
+        while first <= last_block:
+            found, last = materialise(found), first * _WAVE_GROWTH - 1
+            depths = materialise(self._with_depth(users, found, tolerance))
+            users = depths.where(f"depth >= {first}")
+            if users.isEmpty():
+                break
+            further = self._visit(users, first, last, excluded, tolerance)
+            merged = stacked(found, further).drop("rank")
+            found, first = best_per_group(merged, "user_id", longest).where("rank <= k"), last + 1
+        return found
+
+    def _with_depth(self, users: DataFrame, found: DataFrame, tolerance: float) -> DataFrame:
+        """Each user with the limits that their list sets, and the last block that may matter."""
+        _, last_block, stride, signposts = self._blocks
         measure = self.measure
 
         @F.arrow_udf("bigint")
@@ -137,19 +152,24 @@ class ArticleSearch:
             ["user_id"],
             "if(any(rank = k), struct(min(score) AS score, min(level) AS level), NULL) AS last",
         )
-        unsettled = materialise(
-            users.join(full_lists, "user_id", "left")
-            .selectExpr(
-                *users.columns,
-                f"coalesce(last.score, {_NO_SCORE}) AS to_beat",
-                f"coalesce(last.level, {_NO_SCORE}) AS negligible",
-            )
-            .withColumn("depth", last_useful_block("embedding", "negligible"))
-        ).where("depth > 0")
-        visits = unsettled.selectExpr("* EXCEPT (depth)", "explode(sequence(1L, depth)) AS bucket")
+        limited = users.join(full_lists, "user_id", "left").selectExpr(
+            "user_id",
+            "k",
+            "embedding",
+            f"coalesce(last.score, {_NO_SCORE}) AS to_beat",
+            f"coalesce(last.level, {_NO_SCORE}) AS negligible",
+        )
+        return limited.withColumn("depth", last_useful_block("embedding", "negligible"))
+
+    def _visit(
+        self, users: DataFrame, first: int, last: int, excluded: DataFrame | None, tolerance: float
+    ) -> DataFrame:
+        """What the blocks `first` to `last` add to each list, as far as its user's depth."""
+        blocks, measure, reach = self._blocks[0], self.measure, f"least(depth, {last})"
+        visits = users.selectExpr("*", f"explode(sequence({first}L, {reach})) AS bucket")
         if excluded is not None:
-            of_unsettled = excluded.join(unsettled.select("user_id", "depth"), "user_id")
-            located = of_unsettled.join(blocks, "page").where("bucket BETWEEN 1 AND depth")
+            of_users = excluded.join(users.select("user_id", "depth"), "user_id")
+            located = of_users.join(blocks, "page").where(f"bucket BETWEEN {first} AND {reach}")
             visits = _with_exclusions(visits, located, ["user_id", "bucket"])
         return in_tiles(
             visits,
