@@ -11,7 +11,7 @@ from broadsheet.functions.matrices import as_column
 from broadsheet.llm import documents
 from broadsheet.llm.arrays import offsets_of, pack, unpack
 from broadsheet.llm.components import connected_components
-from broadsheet.llm.shingle_weights import WeightedSets, distinct_texts, shared_shingles, weigh
+from broadsheet.llm.shingle_weights import DistinctTexts, WeightedSets, weigh
 from broadsheet.llm.weighted_minhash import Comparer, band_keys
 from broadsheet.operators.ordering import with_total_before
 from broadsheet.session import set_aside, task_slots
@@ -57,9 +57,9 @@ def find_near_duplicates(docs: DataFrame, options: NearDuplicates = NearDuplicat
     same id the one with the smaller key. Repeated rows each count and get the same verdict. Other
     columns are ignored, and no rows give no rows.
     """
-    texts = set_aside(distinct_texts(docs))
+    texts = DistinctTexts(docs)
     components = _components(set_aside(_signed(texts, options)), options)
-    groups = texts.join(components, "node", "left").selectExpr(
+    groups = texts.rows.join(components, "node", "left").selectExpr(
         "text_key", "coalesce(component, node) AS component"
     )
     keys = docs.select(documents.doc_id(), documents.text_key())
@@ -81,10 +81,9 @@ def drop_near_duplicates(docs: DataFrame, options: NearDuplicates = NearDuplicat
     return documents.keep_documents(docs, find_near_duplicates(docs, options).where("kept"))
 
 
-def _signed(texts: DataFrame, options: NearDuplicates) -> DataFrame:
+def _signed(texts: DistinctTexts, options: NearDuplicates) -> DataFrame:
     """The weighted shingles and the buckets of every text that could have a link."""
-    n_texts, most_shingles = texts.selectExpr("count(*)", "ifnull(sum(n_words + 1), 0)").first()
-    parcels = set_aside(shared_shingles(texts, most_shingles, options.shingle_words))
+    n_texts = texts.n_texts
 
     def sign(block: pa.Table, replies: pa.Table) -> pa.Table:
         sets, shared_part = weigh(block, replies, n_texts, options.shingle_words)
@@ -102,8 +101,7 @@ def _signed(texts: DataFrame, options: NearDuplicates) -> DataFrame:
         }
         return pa.table(signed)
 
-    blocks = texts.select("block", "node", "words").groupBy("block")
-    return blocks.cogroup(parcels.groupBy("block")).applyInArrow(sign, _SIGNED)
+    return texts.with_frequencies(options.shingle_words).applyInArrow(sign, _SIGNED)
 
 
 def _components(signed: DataFrame, options: NearDuplicates) -> DataFrame:

@@ -13,19 +13,21 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, PandasCogroupedOps, Window
 from pyspark.sql import functions as F
 
 from broadsheet.llm import documents
 from broadsheet.llm.arrays import offsets_of, owners_of, pack, rebatched, run_offsets, unpack
 from broadsheet.llm.words import shingle_hashes, word_hashes
-from broadsheet.session import task_slots
+from broadsheet.session import set_aside, task_slots
 
 # One range of hashes is counted in memory, and gets about this many shingles.
 RANGE_SHINGLES = 1 << 20
 
-_TEXTS = "doc_id bigint, text_key binary, node bigint, block bigint, n_words bigint, words binary"
-_PARCELS = "block bigint, range bigint, shingles binary, counts binary"
+# A node holds the number of its task above this many bits of row number.
+_ROW_BITS = 33
+_TEXTS = "text_key binary, node bigint, turn int, n_words bigint, words binary"
+_PARCELS = "block int, range int, shingles binary, counts binary"
 
 
 class WeightedSets(NamedTuple):
@@ -36,29 +38,41 @@ class WeightedSets(NamedTuple):
     offsets: np.ndarray
 
 
-def distinct_texts(docs: DataFrame) -> DataFrame:
-    """One row per distinct text: its least `doc_id`, `text_key`, and the hashes of its `words`.
+class DistinctTexts:
+    """The distinct texts of a corpus, stored as hashed words in blocks of bounded size.
 
-    Texts are numbered as `node` and cut into blocks of bounded size as they pass, so the result
-    must be stored before it is read twice.
+    `rows` hold each text's `text_key`, a number of its own as `node`, its `block` and its `words`.
     """
-    copies = Window.partitionBy("text_key").orderBy(F.asc_nulls_last("doc_id"))
-    texts = docs.select(documents.doc_id(), documents.text_key(), documents.text())
-    # Each task keeps only its first copy of a text before the shuffle.
-    firsts = texts.withColumn("copy", F.row_number().over(copies)).where("copy = 1").drop("copy")
-    return firsts.mapInArrow(_hash_words, _TEXTS)
 
-
-def shared_shingles(texts: DataFrame, n_shingles: int, width: int) -> DataFrame:
-    """Parcels for each `block`: its `shingles` that several texts have, and in how many."""
-    send = partial(_send_counts, width=width, n_ranges=n_shingles // RANGE_SHINGLES + 1)
-    return (
-        texts.select("block", "words")
-        .mapInArrow(send, _PARCELS)
-        .repartition(task_slots(texts.sparkSession), "range")
-        .groupBy("range")
-        .applyInArrow(_reply_with_totals, _PARCELS)
-    )
+    def __init__(self, docs: DataFrame):
+        texts = docs.select(documents.text_key(), documents.text())
+        # Each task keeps only one copy of a text before the shuffle.
+        copy = F.row_number().over(Window.partitionBy("text_key").orderBy("text_key"))
+        firsts = texts.withColumn("copy", copy).where("copy = 1").drop("copy")
+        stored = set_aside(firsts.mapInArrow(_hash_words, _TEXTS))
+        task = f"int(shiftright(node, {_ROW_BITS}))"
+        self.n_texts, self._most_shingles, n_tasks = stored.selectExpr(
+            "count(*)", "ifnull(sum(n_words + 1), 0)", f"ifnull(max({task}), 0) + 1"
+        ).first()
+        # Blocks that are numbered across the tasks can be dealt out evenly, in turn.
+        self.rows = stored.selectExpr("*", f"turn * {n_tasks} + {task} AS block")
+
+    def with_frequencies(self, width: int) -> PandasCogroupedOps:
+        """Each block with its parcels: the shingles that several texts have, and in how many."""
+        n_ranges = self._most_shingles // RANGE_SHINGLES + 1
+        n_tasks = task_slots(self.rows.sparkSession)
+        replies = set_aside(
+            self.rows.select("block", "words")
+            .mapInArrow(partial(_send_counts, width=width, n_ranges=n_ranges), _PARCELS)
+            .repartitionById(n_tasks, "range")
+            .groupBy("range")
+            .applyInArrow(_reply_with_totals, _PARCELS)
+        )
+        blocks, parcels = (
+            side.repartitionById(n_tasks, "block").groupBy("block")
+            for side in (self.rows.select("block", "node", "words"), replies)
+        )
+        return blocks.cogroup(parcels)
 
 
 def weigh(
@@ -78,15 +92,14 @@ def inverse_frequency(frequencies: np.ndarray, n_texts: int) -> np.ndarray:
 
 
 def _hash_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    node = TaskContext.get().partitionId() << 33
-    for batch in rebatched(batches, "text", 4 << 20):
+    node = TaskContext.get().partitionId() << _ROW_BITS
+    for turn, batch in enumerate(rebatched(batches, "text", 4 << 20)):
         words, offsets = word_hashes(batch["text"])
         yield pa.record_batch(
             {
-                "doc_id": batch["doc_id"],
                 "text_key": batch["text_key"],
                 "node": np.arange(node, node + len(batch)),
-                "block": np.full(len(batch), node),
+                "turn": np.full(len(batch), turn, np.int32),
                 "n_words": np.diff(offsets),
                 "words": pack(words, offsets),
             }
@@ -111,7 +124,7 @@ def _send_counts(
         for block in np.unique(blocks):
             of_texts = _count_per_text(batch["words"].filter(blocks == block), width)[0]
             shingles, counts = np.unique(of_texts, return_counts=True)
-            hash_ranges = ((shingles >> 32) * np.uint64(n_ranges) >> 32).astype(np.int64)
+            hash_ranges = ((shingles >> 32) * np.uint64(n_ranges) >> 32).astype(np.int32)
             offsets = run_offsets(hash_ranges)
             yield pa.record_batch(
                 {
