@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from broadsheet.llm import documents
 from broadsheet.session import set_aside
 
-# A leaf's order is summed in 2^12 stretches first, so no task sees more than one in detail.
-_STRETCH_BITS = 12
+# The end of a budget is found by this many leading bits of the draws in turn. Each step sums one
+# stretch of a leaf's order in 256 parts, so a task sees only 1 / 65,536 of a leaf in detail.
+_STRETCH_BITS = (8, 16, 64)
 
 
 @dataclass(frozen=True)
@@ -157,20 +158,18 @@ def _draw(identity: Column, epoch: Column, seed: int) -> Column:
 def _with_last_draws(budgets: DataFrame, sizes: DataFrame, seed: int) -> DataFrame:
     """Add each leaf's whole `epochs`, and the `last_draw` taken from the epoch after them."""
     plans = budgets.selectExpr("*", "int(budget DIV tokens) AS epochs", "budget % tokens AS wanted")
-    drawn = (
-        sizes.join(plans.select("path", "epochs", "wanted").where("wanted > 0"), "path")
-        .withColumn("draw", _draw(F.col("identity"), F.col("epochs"), seed))
-        .withColumn("stretch", F.shiftright("draw", 64 - _STRETCH_BITS))
-    )
-    last_stretches = set_aside(_where_budget_ends(drawn, "stretch"))
-    in_last_stretch = drawn.drop("wanted").join(last_stretches, ["path", "stretch"])
-    last = _where_budget_ends(in_last_stretch, "draw")
-    return plans.join(last.selectExpr("path", "draw AS last_draw"), "path", "left")
-
-
-def _where_budget_ends(drawn: DataFrame, place: str) -> DataFrame:
-    """Each leaf's `place` at which its tokens reach `wanted`, and how many are `wanted` there."""
-    totals = drawn.groupBy("path", "wanted", place).agg(F.sum("tokens").alias("tokens"))
-    before = f"sum(tokens) OVER (PARTITION BY path ORDER BY {place}) - tokens"
-    remaining = totals.selectExpr("path", place, "tokens", f"wanted - ({before}) AS wanted")
-    return remaining.where("wanted BETWEEN 1 AND tokens").drop("tokens")
+    ends = plans.where("wanted > 0").selectExpr("path", "epochs", "wanted", "0L AS stretch")
+    draw, stretch = _draw(F.col("identity"), F.col("epochs"), seed), F.lit(0)
+    for n_bits in _STRETCH_BITS:
+        within = sizes.join(ends, "path").where(F.col("stretch") == stretch)
+        stretch = F.shiftright(draw, 64 - n_bits)
+        ends = set_aside(_where_budget_ends(within.withColumn("stretch", stretch)))
+    return plans.join(ends.selectExpr("path", "stretch AS last_draw"), "path", "left")
+
+
+def _where_budget_ends(drawn: DataFrame) -> DataFrame:
+    """Each leaf's `stretch` in which its tokens reach `wanted`, and how many are `wanted` of it."""
+    totals = drawn.groupBy("path", "epochs", "wanted", "stretch").agg(F.sum("tokens").alias("n"))
+    before = "sum(n) OVER (PARTITION BY path ORDER BY stretch) - n"
+    remaining = totals.withColumn("wanted", F.expr(f"wanted - ({before})"))
+    return remaining.where("wanted BETWEEN 1 AND n").drop("n")
