@@ -1,6 +1,6 @@
 """Removal of repeated passages by content-defined chunking with a gear rolling hash."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -33,37 +33,44 @@ _CLEANED = (
 )
 # The gear hash has this many bits, so it has forgotten a byte after as many further bytes.
 _GEAR_BITS = 16
-# A removed span shrinks by up to this many bytes at either end, so as not to split a word.
+# Past this many bytes without white space, about every 8 bytes count as a word of their own.
 _MAX_WORD_BYTES = 24
+_SPLIT_BELOW = 1 << (_GEAR_BITS - 3)
+# The length of the UTF-8 character that each byte value begins; 0 for white space and inner bytes.
+_CHARACTER_BYTES = np.repeat([0, 1, 0, 2, 3, 4], [0x21, 0x5F, 0x40, 0x20, 0x10, 0x10])
+# The digests of a chain are the digits of a number in this odd base, modulo 2^64.
+_CHAIN_BASE = 0x9E3779B97F4A7C15
 _LAST_ID = (1 << 63) - 1
 
 
 @dataclass(frozen=True)
 class Chunking:
-    """Where chunks end. The defaults give chunks of about 44 bytes.
+    """Where chunks end: in every `max_words` consecutive words, after the one of least gear hash.
 
-    A byte is marked if the top `mask_bits` of the gear hash are zero after it. A chunk ends at a
-    mark that is at least `min_bytes` after the previous mark, or else after `max_bytes`. Counting
-    from the previous mark, not the previous cut, lets an insertion move only the cuts beside it.
+    Chunks have about half as many words on average. Unlike a cut at a bit pattern, a local minimum
+    is never far away (Schleimer, Wilkerson and Aiken, "Winnowing", 2003), so two occurrences of a
+    passage are cut alike but for `max_words` words at either end, whatever surrounds them.
     """
 
-    mask_bits: int = 4
-    min_bytes: int = 16
-    max_bytes: int = 512
-
-    def cuts(self, data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-        """The offsets of the chunks of texts that lie one after another in `data`."""
-        marks = np.flatnonzero(gear_hashes(data) < 1 << (_GEAR_BITS - self.mask_bits)) + 1
-        n_marks = np.diff(np.searchsorted(marks, text_offsets, "right"))
-        starts = np.repeat(text_offsets[:-1], n_marks)
-        # At the start of a text, the hash still holds bytes of the text before.
-        settled = marks - starts >= _GEAR_BITS
-        marks, starts = marks[settled], starts[settled]
-        gaps = np.minimum(np.diff(marks, prepend=0), marks - starts)
-        cuts = np.sort(np.concatenate([marks[gaps >= self.min_bytes], text_offsets]))
-        n_parts = -(-np.diff(cuts) // self.max_bytes)
-        parts = ranges(np.zeros_like(n_parts), n_parts) * self.max_bytes
-        return np.append(np.repeat(cuts[:-1], n_parts) + parts, len(data))
+    max_words: int = 10
+
+    def cuts(self, data: np.ndarray, text_offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The chunks of texts that lie one after another, as offsets in bytes and in words."""
+        states = np.insert(gear_hashes(data), 0, 0)
+        borders = _word_borders(data, text_offsets, states)
+        # The hash restarts with each word: what is left in it of earlier bytes is taken out.
+        at_borders = states[borders].astype(np.int64)
+        earlier = at_borders[:-1] << np.minimum(np.diff(borders), _GEAR_BITS)
+        hashes = (at_borders[1:] - earlier) % (1 << _GEAR_BITS)
+
+        first_words = np.searchsorted(borders, text_offsets)
+        least = hashes << 32 | np.arange(1, len(borders))
+        for _ in range(self.max_words - 1):
+            least = np.minimum(least[:-1], least[1:])
+        windows = ranges(first_words[:-1], (np.diff(first_words) - self.max_words + 1).clip(0))
+        is_cut = np.zeros(len(borders), bool)
+        is_cut[first_words] = is_cut[least[windows] & 0xFFFFFFFF] = True
+        return borders[is_cut], np.flatnonzero(is_cut)
 
 
 def gear_table() -> np.ndarray:
@@ -79,15 +86,28 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
     return hashes
 
 
+def _word_borders(data: np.ndarray, text_offsets: np.ndarray, states: np.ndarray) -> np.ndarray:
+    """The offsets of the words, each with the white space after it."""
+    is_border, is_space = np.zeros(len(data) + 1, bool), data <= 0x20
+    is_border[1:-1] = is_space[:-1] & ~is_space[1:]
+    is_border[text_offsets] = True
+    borders = np.flatnonzero(is_border)
+    excess = np.diff(borders) - _MAX_WORD_BYTES
+    inner = ranges(borders[:-1][excess > 0] + _MAX_WORD_BYTES, excess[excess > 0])
+    splits = inner[states[inner] < _SPLIT_BELOW * _CHARACTER_BYTES[data[inner]]]
+    return np.insert(borders, np.searchsorted(borders, splits), splits)
+
+
 def remove_repeated_passages(
-    docs: DataFrame, passage_bytes: int = 256, chunking: Chunking = Chunking()
+    docs: DataFrame, passage_words: int = 51, chunking: Chunking = Chunking()
 ) -> DataFrame:
-    """Cut out the later occurrences of repeated passages of about `passage_bytes` or more.
+    """Cut out the later occurrences of every repeated passage of `passage_words` or more.
 
-    A chunk is a copy if its digest occurs in a document with a smaller id, or earlier in its own.
-    A passage begins and ends inside chunks that differ, so a run of copies is removed if it fills
-    half of `passage_bytes`, and all of it together with the chunk on either side. Common phrases
-    therefore stay, and so do a few words at each end of a passage.
+    Such a passage holds a chain of whole chunks that is at most 2 × `max_words` words shorter. A
+    chunk is a copy if it lies in a chain whose digests occur, in that order, in a document with a
+    smaller id or earlier in its own. So no passage is missed, and nothing goes that is shorter than
+    a chain (31 words by default) or pieced together from common phrases. A few words stay at each
+    end of a passage, where the chunks differ.
 
     Returns one row per input row: `doc_id`, the remaining `text`, `removed_spans` as byte offsets
     into the original, `removed_bytes`, and `repeated_bytes`, which also counts the passages that
@@ -95,18 +115,22 @@ def remove_repeated_passages(
     take nothing from each other, so repeated rows get the same result. Other columns are ignored,
     and no rows give no rows.
     """
+    chain_words = passage_words - 2 * chunking.max_words
+    if chunking.max_words < 1 or chain_words < 1:
+        raise ValueError("max_words must be positive, and less than half of passage_words.")
+    chains_of = partial(_Chains, chunking=chunking, chain_words=chain_words)
     texts = docs.select(documents.doc_id(), documents.text()).withColumns(
         {"owner": F.coalesce("doc_id", F.lit(_LAST_ID)), "variant": F.hash("text")}
     )
-    chunks = set_aside(
+    chains = set_aside(
         texts.drop("doc_id").mapInArrow(
-            partial(_distinct_chunks, chunking=chunking), "owner bigint, variant int, digest bigint"
+            partial(_distinct_chains, chains_of), "owner bigint, variant int, digest bigint"
         )
     )
-    holders = aggregate(chunks, ["digest"], "min(owner) AS first", "max(owner) AS last")
+    holders = aggregate(chains, ["digest"], "min(owner) AS first", "max(owner) AS last")
     shared = set_aside(holders.where("first < last").drop("last"))
     by_document = (
-        chunks.join(shared, "digest")
+        chains.join(shared, "digest")
         .groupBy("owner", "variant")
         .agg(
             F.expr("collect_set(digest) FILTER (WHERE owner > first) AS taken"),
@@ -115,82 +139,88 @@ def remove_repeated_passages(
     )
     marked = texts.join(set_aside(by_document), ["owner", "variant"], "left")
     return marked.select("doc_id", "text", "taken", "given").mapInArrow(
-        partial(_clean, chunking=chunking, passage_bytes=passage_bytes), _CLEANED
+        partial(_clean, chains_of), _CLEANED
     )
 
 
-class _Chunks:
-    """The chunks of a batch of texts."""
+class _Chains:
+    """For each chunk of a batch of texts, the shortest chain from there that has enough words."""
 
-    def __init__(self, texts: pa.Array, chunking: Chunking):
+    def __init__(self, texts: pa.Array, chunking: Chunking, chain_words: int):
         self.data, self.text_offsets = unpack(texts)
-        self.cuts = chunking.cuts(self.data, self.text_offsets)
-        self.owners = owners_of(np.searchsorted(self.cuts, self.text_offsets))
-        raw, digest = self.data.tobytes(), xxhash.xxh3_64_intdigest
-        digests = [digest(raw[start:end]) for start, end in pairwise(self.cuts.tolist())]
-        self.digests = np.array(digests, np.uint64)
-        self._keys, firsts, self._key_of_chunk = np.unique(
+        self._cuts, word_cuts = chunking.cuts(self.data, self.text_offsets)
+        chunk_offsets = np.searchsorted(self._cuts, self.text_offsets)
+        self._chunk_owners = owners_of(chunk_offsets)
+
+        limits = chunk_offsets[self._chunk_owners + 1]
+        stops = np.searchsorted(word_cuts, word_cuts[:-1] + chain_words)
+        starts = np.flatnonzero(stops <= limits)
+        # A text's last chain is also taken up to its end, so that a whole copy goes entirely.
+        lasts = starts[run_offsets(limits[starts])[1:] - 1]
+        lasts = lasts[stops[lasts] < limits[lasts]]
+        self._starts, self._stops = np.r_[starts, lasts], np.r_[stops[starts], limits[lasts]]
+
+        self.owners, self.digests = self._chunk_owners[self._starts], self._digests()
+        self._keys, firsts, self._key_of_chain = np.unique(
             self._key(self.owners, self.digests), return_index=True, return_inverse=True
         )
-        self.is_first = np.zeros(len(digests), bool)
+        self.is_first = np.zeros(len(self.digests), bool)
         self.is_first[firsts] = True
 
+    def _digests(self) -> np.ndarray:
+        raw, digest = self.data.tobytes(), xxhash.xxh3_64_intdigest
+        of_chunks = [digest(raw[start:end]) for start, end in pairwise(self._cuts.tolist())]
+        powers, inverses = (
+            np.cumprod(np.full(len(of_chunks), pow(_CHAIN_BASE, sign, 1 << 64), np.uint64))
+            for sign in (1, -1)
+        )
+        sums = np.insert(np.cumsum(np.array(of_chunks, np.uint64) * powers), 0, 0)
+        return (sums[self._stops] - sums[self._starts]) * inverses[self._starts]
+
     @staticmethod
     def _key(owners: np.ndarray, digests: np.ndarray) -> np.ndarray:
         return digests.view(np.uint64) ^ scrambled(owners.astype(np.uint64))
 
     def listed_in(self, digests: pa.ListArray) -> np.ndarray:
-        """Whether each chunk is in the list of its text, which holds only that text's digests."""
+        """Whether each chain is in the list of its text, which holds only that text's digests."""
         owners = owners_of(offsets_of(digests.value_lengths().fill_null(0).to_numpy()))
         listed = np.zeros(len(self._keys), bool)
         listed[np.searchsorted(self._keys, self._key(owners, digests.flatten().to_numpy()))] = True
-        return listed[self._key_of_chunk]
-
-    def passages(self, chosen: np.ndarray, passage_bytes: int) -> np.ndarray:
-        """The texts, starts and ends of the runs of chosen chunks that make a passage."""
-        runs = run_offsets(self.owners, chosen)
-        first, after = runs[:-1][chosen[runs[:-1]]], runs[1:][chosen[runs[:-1]]]
-        owners, starts, ends = self.owners[first], self.cuts[first], self.cuts[after]
-        earliest = np.maximum(self.cuts.take(first - 1, mode="clip"), self.text_offsets[owners])
-        latest = np.minimum(self.cuts.take(after + 1, mode="clip"), self.text_offsets[owners + 1])
-        long = (2 * (ends - starts) >= passage_bytes) & (latest - earliest >= passage_bytes)
-        spans = [
-            (owner, self._word_border(owner, start, 1), self._word_border(owner, end, -1))
-            for owner, start, end in np.c_[owners, starts, ends][long].tolist()
-        ]
-        return np.array([span for span in spans if span[1] < span[2]], np.int64).reshape(-1, 3).T
-
-    def _word_border(self, owner: int, at: int, step: int) -> int:
-        """The nearest start of a word in the direction `step`, or failing that of a character."""
-        ends = self.text_offsets[owner : owner + 2].tolist()
-        near = range(at, at + step * _MAX_WORD_BYTES, step)
-        for place in near:
-            if place in ends or self.data[place - 1] <= 0x20:
-                return place
-        return next(place for place in near if self.data[place] & 0xC0 != 0x80)
-
-
-def _distinct_chunks(
-    batches: Iterable[pa.RecordBatch], chunking: Chunking
+        return listed[self._key_of_chain]
+
+    def passages(self, chosen: np.ndarray) -> np.ndarray:
+        """The texts, starts and ends of the stretches that the chosen chains cover."""
+        opened, closed = (
+            np.bincount(ends[chosen], minlength=len(self._cuts))
+            for ends in (self._starts, self._stops)
+        )
+        covered = np.cumsum(opened - closed)[:-1] > 0
+        runs = run_offsets(self._chunk_owners, covered)
+        first, after = runs[:-1][covered[runs[:-1]]], runs[1:][covered[runs[:-1]]]
+        return np.stack([self._chunk_owners[first], self._cuts[first], self._cuts[after]])
+
+
+def _distinct_chains(
+    chains_of: Callable[[pa.Array], _Chains], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in rebatched(batches, "text"):
-        chunks = _Chunks(batch["text"], chunking)
-        owners = batch.select(["owner", "variant"]).take(chunks.owners[chunks.is_first])
-        yield owners.append_column("digest", pa.array(chunks.digests[chunks.is_first].view("i8")))
+        chains = chains_of(batch["text"])
+        owners = batch.select(["owner", "variant"]).take(chains.owners[chains.is_first])
+        yield owners.append_column("digest", pa.array(chains.digests[chains.is_first].view("i8")))
 
 
 def _clean(
-    batches: Iterable[pa.RecordBatch], chunking: Chunking, passage_bytes: int
+    chains_of: Callable[[pa.Array], _Chains], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in rebatched(batches, "text"):
-        chunks = _Chunks(batch["text"], chunking)
-        copies = chunks.listed_in(batch["taken"]) | ~chunks.is_first
-        repeated = chunks.passages(copies | chunks.listed_in(batch["given"]), passage_bytes)
-        owners, starts, ends = removed = chunks.passages(copies, passage_bytes)
+        chains = chains_of(batch["text"])
+        copies = chains.listed_in(batch["taken"]) | ~chains.is_first
+        repeated = chains.passages(copies | chains.listed_in(batch["given"]))
+        owners, starts, ends = removed = chains.passages(copies)
         removed_bytes = _bytes_per_text(removed, len(batch))
-        remaining = np.delete(chunks.data, ranges(starts, ends - starts))
-        remaining_offsets = chunks.text_offsets - offsets_of(removed_bytes)
-        spans = (removed[1:] - chunks.text_offsets[owners]).astype(np.int32)
+        remaining = np.delete(chains.data, ranges(starts, ends - starts))
+        remaining_offsets = chains.text_offsets - offsets_of(removed_bytes)
+        spans = (removed[1:] - chains.text_offsets[owners]).astype(np.int32)
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],

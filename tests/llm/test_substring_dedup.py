@@ -1,6 +1,9 @@
 """Chunking against a byte-by-byte version, and the removal of planted passages."""
 
+import random
+
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -10,27 +13,32 @@ from tests.llm.corpora import documents, prose, with_clashes
 
 
 def chunks_byte_by_byte(data: bytes, chunking: Chunking) -> list[bytes]:
-    gear, state, last_mark, cuts = gear_table().tolist(), 0, 0, [0]
+    gear, state, start, words = gear_table().tolist(), 0, 0, []
     for end, byte in enumerate(data, 1):
         state = (2 * state + gear[byte]) % (1 << 16)
-        is_mark = end >= 16 and state >> (16 - chunking.mask_bits) == 0
-        is_cut = is_mark and end - last_mark >= chunking.min_bytes
-        if is_cut or end - cuts[-1] == chunking.max_bytes or end == len(data):
-            cuts.append(end)
-        last_mark = end if is_mark else last_mark
+        following = data[end] if end < len(data) else 0
+        width = (0x20 < following < 0x80) + 2 * (following >= 0xC0)
+        width += (following >= 0xE0) + (following >= 0xF0)
+        splits = end - start >= 24 and state >> 13 < width
+        if byte <= 0x20 < following or splits or end == len(data):
+            words.append((state, end))
+            state, start = 0, end
+    size = chunking.max_words
+    minima = (min(words[at : at + size])[1] for at in range(len(words) - size + 1))
+    cuts = sorted({0, *minima, len(data)})
     return [data[start:end] for start, end in zip(cuts, cuts[1:])]
 
 
 def chunks(texts: list[bytes], chunking: Chunking = Chunking()) -> list[bytes]:
     data = b"".join(texts)
-    cuts = chunking.cuts(np.frombuffer(data, np.uint8), offsets_of(list(map(len, texts))))
+    cuts, _ = chunking.cuts(np.frombuffer(data, np.uint8), offsets_of(list(map(len, texts))))
     return [data[start:end] for start, end in zip(cuts, cuts[1:])]
 
 
 @settings(max_examples=100, deadline=None, database=None)
 @given(st.lists(st.binary(max_size=400) | st.integers(0, 99).map(lambda n: prose(n, n).encode())))
 def test_a_batch_is_cut_like_each_text_alone(texts):
-    chunking = Chunking(max_bytes=70)
+    chunking = Chunking(max_words=6)
     assert chunks(texts, chunking) == [c for t in texts for c in chunks_byte_by_byte(t, chunking)]
 
 
@@ -60,6 +68,31 @@ def test_long_passages_go_but_their_first_occurrence_and_short_lines_stay(scatte
             assert row.removed_bytes == end - start > 100
 
 
+@pytest.mark.parametrize("longest_word", [1, 3, 12, 40])
+def test_no_passage_is_missed_however_short_or_long_its_words_are(spark, longest_word):
+    chance = random.Random(longest_word)
+
+    def words(n: int) -> str:
+        sizes = (chance.randint(1, longest_word) for _ in range(n))
+        return " ".join("".join(chance.choices("abcdefghijklmnopqrsé", k=size)) for size in sizes)
+
+    passages = [words(51) for _ in range(500)]
+    texts = [f"{words(n % 13)}\n{p} {words(n % 17)}".strip() for n, p in enumerate(passages * 2)]
+    for row in remove_repeated_passages(documents(spark, enumerate(texts))).collect():
+        assert row.repeated_bytes > 0
+        if row.doc_id < 500:
+            assert row.text == texts[row.doc_id]
+        else:
+            assert passages[row.doc_id - 500] not in row.text
+
+
+def test_a_text_pieced_together_from_shorter_repeats_stays(spark):
+    phrases = [prose(100 + n, 30) for n in range(20)]
+    texts = [*phrases, " ".join(phrases)]
+    found = remove_repeated_passages(documents(spark, enumerate(texts))).collect()
+    assert [(row.text, row.repeated_bytes) for row in sorted(found)] == [(t, 0) for t in texts]
+
+
 def test_odd_rows_have_their_stated_results(spark):
     long, passage = prose(4, 400_000), prose(5, 80)
     unspaced = "".join(chr(0x4E00 + n * n % 9973) for n in range(600))
