@@ -18,7 +18,10 @@ from broadsheet.session import set_aside, task_slots
 
 # A similarity this close below the threshold is taken to equal it.
 _ROUNDING = 1e-12
-_SIGNED = "node bigint, size bigint, buckets array<bigint>, shingles binary, weights binary"
+_SIGNED = (
+    "node bigint, size bigint, is_anchor boolean, buckets array<bigint>, "
+    "shingles binary, weights binary"
+)
 _LINKS = "node bigint, parent bigint"
 
 
@@ -49,7 +52,8 @@ def find_near_duplicates(docs: DataFrame, options: NearDuplicates = NearDuplicat
     The groups are those that verifying every pair of every bucket would give, but no bucket is
     gathered or expanded into pairs. Texts first meet their neighbours in a tile and the leaders of
     their buckets, which joins a group of any size in linear time. Only a text that then stands
-    outside the largest group of one of its buckets meets all of that bucket, tile by tile.
+    outside the largest group of one of its buckets meets all of that bucket, tile by tile. Two
+    texts that each have too much of their own to be linked, like pages of one template, never meet.
 
     Returns one row per input row: `doc_id`, `class_id` (the group's smallest id), `class_size`,
     `kept` and `text_key`. A text shorter than a shingle is one shingle, so null, empty and blank
@@ -82,19 +86,25 @@ def drop_near_duplicates(docs: DataFrame, options: NearDuplicates = NearDuplicat
 
 
 def _signed(texts: DistinctTexts, options: NearDuplicates) -> DataFrame:
-    """The weighted shingles and the buckets of every text that could have a link."""
+    """The weighted shingles and the buckets of every text that could have a link.
+
+    Every link has an anchor, a text with little weight of its own, at one end at least.
+    """
     n_texts = texts.n_texts
 
     def sign(block: pa.Table, replies: pa.Table) -> pa.Table:
         sets, shared_part = weigh(block, replies, n_texts, options.shingle_words)
         # A similarity can't exceed the part of a text's weight that any other text has.
         hopeful = shared_part >= options.threshold - _ROUNDING
+        # Of two linked texts, the lighter has at least this part in common with the other.
+        is_anchor = shared_part >= 2 * options.threshold / (1 + options.threshold) - 2 * _ROUNDING
         sizes = np.diff(sets.offsets)
         held = np.repeat(hopeful, sizes)
         sets = WeightedSets(sets.shingles[held], sets.weights[held], offsets_of(sizes[hopeful]))
         signed = {
             "node": block["node"].filter(hopeful),
             "size": sizes[hopeful],
+            "is_anchor": is_anchor[hopeful],
             "buckets": as_column(band_keys(sets, options.bands, options.rows, options.seed)),
             "shingles": pack(sets.shingles, sets.offsets),
             "weights": pack(sets.weights, sets.offsets),
@@ -110,45 +120,56 @@ def _components(signed: DataFrame, options: NearDuplicates) -> DataFrame:
     at_home = with_leaders.selectExpr("tile AS low", "tile AS high", "*", "node AS label")
     first = connected_components(_verified(at_home, signed, options))
     labelled = tiled.join(first, "node", "left").selectExpr(
-        "node", "tile", "buckets", "coalesce(component, node) AS label"
+        "node", "tile", "is_anchor", "buckets", "coalesce(component, node) AS label"
     )
-    entries = set_aside(labelled).selectExpr("node", "tile", "label", "explode(buckets) AS bucket")
+    entries = set_aside(labelled).selectExpr("* EXCEPT (buckets)", "explode(buckets) AS bucket")
     return connected_components(_verified(_open_cases(entries), signed, options).union(first))
 
 
 def _tiled(signed: DataFrame, options: NearDuplicates) -> DataFrame:
-    """The texts that share `buckets`, with those buckets' `leaders`, in tiles by first leader."""
-    entries = signed.selectExpr("node", "size", "explode(buckets) AS bucket")
-    buckets = entries.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("n"))
+    """The texts that share `buckets`, with the anchors that are their `leaders`, in tiles."""
+    entries = signed.selectExpr("node", "size", "is_anchor", "explode(buckets) AS bucket")
+    buckets = entries.groupBy("bucket").agg(
+        F.expr("min(node) FILTER (WHERE is_anchor) AS leader"), F.expr("count(*) AS n")
+    )
     candidates = (
-        entries.join(set_aside(buckets.where("n > 1").drop("n")), "bucket")
-        .groupBy("node", "size")
+        entries.join(set_aside(buckets.where("n > 1 AND leader IS NOT NULL").drop("n")), "bucket")
+        .groupBy("node", "size", "is_anchor")
         .agg(F.collect_list("bucket").alias("buckets"), F.collect_set("leader").alias("leaders"))
     )
     room = f"greatest(size, {options.tile_shingles // options.tile_texts})"
-    placed = with_total_before(candidates, ["array_min(leaders)", "node"], room, "before")
+    order = ["array_min(leaders)", "is_anchor", "node"]
+    placed = with_total_before(candidates, order, room, "before")
     return placed.selectExpr("*", f"before DIV {options.tile_shingles} AS tile")
 
 
 def _open_cases(entries: DataFrame) -> DataFrame:
-    """Call each outsider of a bucket, and the bucket's texts in each other tile, to one meeting."""
+    """Call to one meeting the texts of two tiles that may yet be linked through a bucket.
+
+    Such a pair has an anchor in it, and an outsider to the bucket's largest group.
+    """
     groups = entries.groupBy("bucket", "label").count()
     divided = groups.groupBy("bucket").agg(
         F.expr("max(struct(count, label)).label AS largest"), F.expr("count(*) AS n_groups")
     )
     involved = set_aside(
         entries.join(set_aside(divided.where("n_groups > 1")), "bucket").selectExpr(
-            "bucket", "node", "tile", "label", "label != largest AS is_outsider"
+            "bucket", "node", "tile", "label", "is_anchor", "label != largest AS is_outsider"
         )
     )
-    # An outsider visits all tiles of its bucket; the others, only the tiles that hold an outsider.
-    tiles = involved.groupBy("bucket", "tile").agg(F.bool_or("is_outsider").alias("has_outsider"))
-    hosts = tiles.selectExpr(
-        "bucket",
-        "tile AS host",
-        "explode(if(has_outsider, array(true, false), array(true))) AS is_outsider",
+    tiles = involved.groupBy("bucket", "tile").agg(
+        F.expr("bool_or(is_anchor) AS has_anchor"),
+        F.expr("bool_or(is_outsider) AS has_outsider"),
+        F.expr("bool_or(is_anchor AND is_outsider) AS has_both"),
     )
-    visits = involved.join(hosts, ["bucket", "is_outsider"]).where("tile != host")
+    # A text visits the tiles in which one text is whatever it isn't itself.
+    welcomes = """stack(4,
+        true, true, true,
+        true, false, has_outsider,
+        false, true, has_anchor,
+        false, false, has_both) AS (is_anchor, is_outsider, is_welcome)"""
+    hosts = tiles.selectExpr("bucket", "tile AS host", welcomes).where("is_welcome")
+    visits = involved.join(hosts, ["bucket", "is_anchor", "is_outsider"]).where("tile != host")
     return visits.selectExpr(
         "least(tile, host) AS low", "greatest(tile, host) AS high", "node", "tile", "label"
     )
@@ -172,9 +193,10 @@ def _meet(texts: pa.Table, threshold: float) -> pa.Table:
     buckets = texts["buckets"].combine_chunks().flatten().to_numpy().reshape(len(texts), -1)
     tiles, given = texts["tile"].to_numpy(), texts["label"].to_numpy()
     is_one_tile = texts["low"][0] == texts["high"][0]
-    labels = given.copy()
+    labels, is_anchor = given.copy(), texts["is_anchor"].to_numpy()
     for text in range(1, len(texts)):
         unmet = (labels[:text] != labels[text]) & (is_one_tile | (tiles[:text] != tiles[text]))
+        unmet &= is_anchor[:text] | is_anchor[text]
         others = np.flatnonzero(unmet & (buckets[:text] == buckets[text]).any(axis=1))
         # One link into a group is enough, so the candidates are tried in growing helpings.
         helping = 2

@@ -51,6 +51,21 @@ def test_groups_equal_those_of_all_pairs(scattered, tile_texts):
     assert counted(found, "doc_id", "class_id", "class_size", "kept") == wanted
 
 
+def template_pages(n_pages: int) -> list[str]:
+    return [f"{prose(0, 300)} {prose(n, 12)}" for n in range(1, n_pages + 1)]
+
+
+@pytest.mark.parametrize(
+    "additions, n_classes", [([], 40), ([template_pages(40)[-1] + " x"], 40), ([prose(0, 300)], 1)]
+)
+def test_pages_of_one_template_are_linked_only_through_other_texts(spark, additions, n_classes):
+    texts = template_pages(40) + additions
+    found = find_near_duplicates(documents(spark, enumerate(texts)), NearDuplicates(tile_texts=5))
+    classes = brute_force(texts)
+    assert len(set(classes.values())) == n_classes
+    assert counted(found, "doc_id", "class_id") == Counter(classes.items())
+
+
 def test_samples_agree_as_often_as_the_sets_are_similar():
     random = np.random.default_rng(0)
     shingles = scrambled(np.r_[0:30, 8:38].astype(np.uint64))
