@@ -22,6 +22,10 @@ _STEPS = 4
 # The rotation goes to every task, so it spans this many values at most (8 MB). Further values are
 # compared in their own order, which is just as exact.
 _MAX_AXES = 1024
+# A tile holds this many values at most (16 MB), so long vectors get smaller tiles.
+_TILE_VALUES = 1 << 21
+# Two tiles are compared this many rows of each at a time, which fits the processor's cache.
+_STRIP_ROWS = 512
 _USABLE = (
     "vec_id IS NOT NULL AND scope IS NOT NULL AND exists(vector, x -> x != 0)"
     " AND forall(vector, x -> x IS NOT NULL AND abs(x) < double('inf'))"
@@ -30,16 +34,16 @@ _FINDINGS = "place bigint, n_links bigint, node bigint, parent bigint"
 
 
 def find_embedding_duplicates(
-    vectors: DataFrame, threshold: float = 0.98, within: str | None = None, tile_size: int = 1024
+    vectors: DataFrame, threshold: float = 0.98, within: str | None = None, tile_size: int = 16_384
 ) -> DataFrame:
     """Link the rows (`vec_id`, `embedding`) whose cosine reaches `threshold`, and group them.
 
     With `within`, only rows that have the same non-null value in that column are compared. Copies
     of a vector are compared once. The rest are sorted along the first principal axis and cut into
-    tiles, and a tile meets only the tiles near enough on that axis; see `linked_pairs`. Tiles
-    report counts and a spanning forest, never pairs. No link is missed. Vectors that spread evenly
-    in all directions leave few tiles out of reach, so the work then grows with the square of the
-    largest `within` group.
+    tiles of up to `tile_size`, and a tile meets only the tiles near enough on that axis; see
+    `hopeful_strips` and `linked_pairs`. Tiles report counts and a spanning forest, never pairs. No
+    link is missed. Vectors that spread evenly in all directions leave few tiles out of reach, so
+    the work then grows with the square of the largest `within` group.
 
     Returns one row per input row: `vec_id`, `n_links` to other rows, `component_id`, the smallest
     id that links lead to, and `kept` if that is its own. Vectors that are null, empty or zero, or
@@ -60,7 +64,8 @@ def find_embedding_duplicates(
     axes = _principal_axes(distinct)
     led = distinct.withColumn("lead", _lead(axes)("vector"))
     placed = with_position(led, ["scope", "lead", "key"], "place")
-    placed = placed.selectExpr("*", f"place DIV {tile_size} AS tile")
+    tile_rows = f"least({tile_size}, greatest({_TILE_VALUES} DIV size(vector), 1))"
+    placed = placed.selectExpr("*", f"place DIV {tile_rows} AS tile")
     findings = set_aside(_compare_tiles(placed, axes, threshold))
 
     degrees = findings.groupBy("place").agg(F.sum("n_links").alias("n_links"))
@@ -79,6 +84,28 @@ def find_embedding_duplicates(
     )
 
 
+def hopeful_strips(
+    left: np.ndarray, right: np.ndarray, axes: np.ndarray, threshold: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each pair of strips of two matrices, the row numbers that the leading axes leave open.
+
+    With the norm of its remaining axes as one more value, a single product in single precision
+    bounds a cosine. Strips that are out of reach on the first axis aren't multiplied at all.
+    """
+    a, b = _outlines(left, axes), _outlines(right, axes)
+    rounding = (a.shape[1] + 2) * np.finfo(np.float32).eps
+    least, reach = threshold - rounding, _reach(threshold) + rounding
+    starts = np.arange(0, len(b), _STRIP_ROWS)
+    lows, highs = np.minimum.reduceat(b[:, 0], starts), np.maximum.reduceat(b[:, 0], starts)
+    for row in range(0, len(a), _STRIP_ROWS):
+        strip = a[row : row + _STRIP_ROWS]
+        near = (lows <= strip[:, 0].max() + reach) & (highs >= strip[:, 0].min() - reach)
+        for column in starts[near]:
+            hopeful = strip @ b[column : column + _STRIP_ROWS].T >= least
+            if hopeful.any():
+                yield row + np.flatnonzero(hopeful.any(1)), column + np.flatnonzero(hopeful.any(0))
+
+
 def linked_pairs(
     left: np.ndarray, right: np.ndarray, axes: np.ndarray, threshold: float
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -108,6 +135,17 @@ def linked_pairs(
     return rows[at_row], columns[at_column]
 
 
+def _reach(threshold: float) -> float:
+    """Unit vectors with this cosine are no further apart than that, on any axis."""
+    return math.sqrt(max(2 - 2 * threshold, 0) + _SLACK)
+
+
+def _outlines(matrix: np.ndarray, axes: np.ndarray) -> np.ndarray:
+    """Each unit vector's values on the leading axes, followed by the norm of the others."""
+    units, n_leading = _on_axes(matrix, axes), math.ceil(matrix.shape[1] / _STEPS)
+    return np.c_[units[:, :n_leading], _norms(units[:, n_leading:])].astype(np.float32)
+
+
 def _norms(matrix: np.ndarray) -> np.ndarray:
     return np.linalg.norm(matrix, axis=1)
 
@@ -197,10 +235,8 @@ def _tile_pairs(placed: DataFrame, reach: float) -> DataFrame:
 
 
 def _compare_tiles(placed: DataFrame, axes: np.ndarray, threshold: float) -> DataFrame:
-    # Unit vectors with that cosine are no further apart than this, on any axis.
-    reach = math.sqrt(max(2 - 2 * threshold, 0) + _SLACK)
     pair = ["scope", "left_tile", "right_tile"]
-    calls = _tile_pairs(placed, reach).selectExpr(
+    calls = _tile_pairs(placed, _reach(threshold)).selectExpr(
         *pair, "explode(array_distinct(array(left_tile, right_tile))) AS tile"
     )
     return (
@@ -217,16 +253,26 @@ def _compare(rows: pa.Table, axes: np.ndarray, threshold: float) -> pa.Table:
     rows = rows.sort_by("node")
     matrix = as_matrix(rows["vector"])
     tiles, nodes, copies = (rows[name].to_numpy() for name in ("tile", "node", "copies"))
-    left, right = np.flatnonzero(tiles == tiles.min()), np.flatnonzero(tiles == tiles.max())
-    in_left, in_right = linked_pairs(matrix[left], matrix[right], axes, threshold)
-    a, b = left[in_left], right[in_right]
-    once = (a < b) | (tiles[a] != tiles[b])
-    a, b = a[once], b[once]
-    n_links = np.bincount(a, copies[b], len(rows)) + np.bincount(b, copies[a], len(rows))
+    places = rows["place"].to_numpy()
+    along_axis = np.argsort(places)
+    left, right = (along_axis[tiles[along_axis] == tile] for tile in (tiles.min(), tiles.max()))
+
+    n_links, forests = np.zeros(len(rows), np.int64), [np.empty((2, 0), np.int64)]
+    for in_left, in_right in hopeful_strips(matrix[left], matrix[right], axes, threshold):
+        ones, others = left[in_left], right[in_right]
+        # Within one tile, a pair counts only from its earlier place.
+        if places[ones[0]] >= places[others[-1]]:
+            continue
+        at_one, at_other = linked_pairs(matrix[ones], matrix[others], axes, threshold)
+        once = places[ones[at_one]] < places[others[at_other]]
+        met, numbers = np.unique(np.r_[ones, others], return_inverse=True)
+        a, b = numbers[at_one[once]], numbers[len(ones) + at_other[once]]
+        np.add.at(n_links, met[np.r_[a, b]], copies[met[np.r_[b, a]]])
+        forests.append(np.stack([met, met[smallest_reachable(len(met), a, b)]]))
     findings = {
-        "place": rows["place"],
-        "n_links": n_links.astype(np.int64),
+        "place": places,
+        "n_links": n_links,
         "node": nodes,
-        "parent": nodes[smallest_reachable(len(rows), a, b)],
+        "parent": nodes[smallest_reachable(len(rows), *np.hstack(forests))],
     }
     return pa.table(findings).filter(n_links > 0)

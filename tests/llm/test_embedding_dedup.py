@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from broadsheet.llm.embedding_dedup import find_embedding_duplicates, linked_pairs
+from broadsheet.llm.embedding_dedup import find_embedding_duplicates, hopeful_strips, linked_pairs
 from tests.llm.corpora import counted, smallest_linked, with_clashes
 
 SCHEMA = "vec_id bigint, embedding array<double>, label int"
@@ -55,6 +55,27 @@ def test_links_and_components_equal_brute_force(scattered, within, tile_size):
     assert counted(find_embedding_duplicates(table, 0.98, within, tile_size)) == wanted
 
 
+def test_single_precision_rules_out_no_pair_at_the_threshold():
+    for angle in np.linspace(0, 6, 300):
+        one, other = (np.r_[math.cos(a), math.sin(a), [0] * 6][None] for a in (angle, angle + 0.2))
+        assert list(hopeful_strips(one, other, np.eye(8), cosines(one, other).item()))
+
+
+@pytest.mark.parametrize("tile_size", [1100, 16_384])
+def test_tiles_of_several_strips_equal_brute_force(spark, tile_size):
+    random = np.random.default_rng(2)
+    centres = random.normal(size=(900, 16))
+    vectors = centres[np.r_[[0] * 800, random.integers(900, size=1600)]]
+    vectors = random.permutation(vectors + random.normal(scale=0.13, size=vectors.shape))
+    table = spark.createDataFrame([(n, v, 0) for n, v in enumerate(vectors.tolist())], SCHEMA)
+
+    linked, least = cosines(vectors, vectors) >= 0.98, np.arange(2400)
+    while not np.array_equal(lower := np.where(linked, least, 2400).min(axis=1), least):
+        least = lower
+    wanted = zip(range(2400), linked.sum(axis=1) - 1, least, least == np.arange(2400))
+    assert counted(find_embedding_duplicates(table, tile_size=tile_size)) == Counter(wanted)
+
+
 def test_odd_rows_have_their_stated_results(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     rows = [(n, vector, 1) for n, vector in enumerate(unusable)]
