@@ -46,8 +46,9 @@ def find_near_duplicates(docs: DataFrame, options: NearDuplicates = NearDuplicat
     """Group documents that are linked, directly or through others, by similar texts.
 
     Words are split at white space and lower-cased. A shingle weighs its count in the text times its
-    `inverse_frequency` among all distinct texts. Texts that share a bucket of weighted samples are
-    linked if their exact weighted Jaccard similarity reaches the threshold.
+    `inverse_frequency` among all distinct texts, scaled as in `weigh` so that the number of near
+    copies doesn't lower their similarity. Texts that share a bucket of weighted samples are linked
+    if their exact weighted Jaccard similarity reaches the threshold.
 
     The groups are those that verifying every pair of every bucket would give, but no bucket is
     gathered or expanded into pairs. Texts first meet their neighbours in a tile and the leaders of

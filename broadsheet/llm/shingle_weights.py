@@ -78,10 +78,17 @@ class DistinctTexts:
 def weigh(
     texts: pa.Table, parcels: pa.Table, n_texts: int, width: int
 ) -> tuple[WeightedSets, np.ndarray]:
-    """The weighted shingles of one block, and the share of each text's weight that others have."""
+    """The weighted shingles of one block, and the share of each text's weight that others have.
+
+    IDF is taken relative to that of the text's median shingle, and counts as 1 at most. Near copies
+    make their common shingles frequent and leave their edits rare, so the plain IDF would push them
+    further apart the more of them there are. Boilerplate within a text still weighs less.
+    """
     shingles, counts, offsets = _count_per_text(texts["words"], width)
     frequencies = _look_up(shingles, *_opened(parcels))
-    weights = counts * inverse_frequency(frequencies, n_texts)
+    rarity = inverse_frequency(frequencies, n_texts)
+    usual = inverse_frequency(_medians(frequencies, offsets), n_texts)
+    weights = counts * np.minimum(rarity / np.repeat(usual, np.diff(offsets)), 1)
     shared = np.add.reduceat(weights * (frequencies > 1), offsets[:-1])
     return WeightedSets(shingles, weights, offsets), shared / np.add.reduceat(weights, offsets[:-1])
 
@@ -91,6 +98,14 @@ def inverse_frequency(frequencies: np.ndarray, n_texts: int) -> np.ndarray:
     return 1 + np.log((1 + n_texts) / (1 + frequencies))
 
 
+def _medians(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The lower median of each text's values."""
+    ordered = values.copy()
+    for of_text in np.split(ordered, offsets[1:-1]):
+        of_text.sort()
+    return ordered[(offsets[:-1] + offsets[1:] - 1) // 2]
+
+
 def _hash_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     node = TaskContext.get().partitionId() << _ROW_BITS
     for turn, batch in enumerate(rebatched(batches, "text", 4 << 20)):

@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 from itertools import combinations
+from statistics import median_high
 
 import numpy as np
 import pytest
@@ -22,7 +23,12 @@ def brute_force(texts: list[str]) -> dict[int, int]:
     distinct = {text: shingles(text) for text in texts}
     holders = Counter(shingle for counts in distinct.values() for shingle in counts)
     idf = {shingle: 1 + math.log((1 + len(distinct)) / (1 + n)) for shingle, n in holders.items()}
-    sets = [Counter({s: n * idf[s] for s, n in distinct[text].items()}) for text in texts]
+
+    def weighted(counts: Counter) -> Counter:
+        usual = median_high(idf[shingle] for shingle in counts)
+        return Counter({s: n * min(idf[s] / usual, 1) for s, n in counts.items()})
+
+    sets = [weighted(distinct[text]) for text in texts]
 
     def are_similar(one: Counter, other: Counter) -> bool:
         overlap = one.keys() & other.keys()
@@ -34,7 +40,7 @@ def brute_force(texts: list[str]) -> dict[int, int]:
 
 @pytest.mark.parametrize("tile_texts", [5, 512])
 def test_groups_equal_those_of_all_pairs(scattered, tile_texts):
-    # A large group around the threshold whose first member is far from the rest, and a chain.
+    # A large group whose first member is far from the rest, and a chain.
     hot = prose(0, 200)
     texts = [edited(hot, 9, 0), *(edited(hot, 1 + n % 3, n) for n in range(1, 70)), prose(1, 150)]
     for n in range(100, 125):
@@ -46,7 +52,7 @@ def test_groups_equal_those_of_all_pairs(scattered, tile_texts):
     found = find_near_duplicates(documents(scattered, enumerate(texts)), options)
     classes = brute_force(texts)
     sizes = Counter(classes.values())
-    assert 20 < max(sizes.values()) < 69
+    assert max(sizes.values()) == 69
     wanted = Counter((n, least, sizes[least], n == least) for n, least in classes.items())
     assert counted(found, "doc_id", "class_id", "class_size", "kept") == wanted
 
@@ -56,7 +62,7 @@ def template_pages(n_pages: int) -> list[str]:
 
 
 @pytest.mark.parametrize(
-    "additions, n_classes", [([], 40), ([template_pages(40)[-1] + " x"], 40), ([prose(0, 300)], 1)]
+    "additions, n_classes", [([], 1), ([template_pages(40)[-1] + " x"], 1), ([prose(0, 300)], 1)]
 )
 def test_pages_of_one_template_are_linked_only_through_other_texts(spark, additions, n_classes):
     texts = template_pages(40) + additions
@@ -66,6 +72,26 @@ def test_pages_of_one_template_are_linked_only_through_other_texts(spark, additi
     assert counted(found, "doc_id", "class_id") == Counter(classes.items())
 
 
+@pytest.mark.parametrize("additions, n_classes", [([], 40), ([prose(0, 300)], 1)])
+def test_pages_with_more_text_of_their_own_need_the_bare_template(spark, additions, n_classes):
+    texts = [f"{prose(0, 300)} {prose(n, 45)}" for n in range(1, 41)] + additions
+    found = find_near_duplicates(documents(spark, enumerate(texts)), NearDuplicates(tile_texts=5))
+    classes = brute_force(texts)
+    assert len(set(classes.values())) == n_classes
+    assert counted(found, "doc_id", "class_id") == Counter(classes.items())
+
+
+def test_near_copies_are_found_however_many_there_are(spark):
+    # Four edits leave a Jaccard similarity of at least 0.81; the further copies lie around 0.8.
+    original = prose(0, 200)
+    close = [original, *(edited(original, 4, n) for n in range(120))]
+    texts = close + [edited(original, 5 + n % 2, n) for n in range(200, 240)]
+    found = find_near_duplicates(documents(spark, enumerate(texts)), NearDuplicates(tile_texts=9))
+    classes = dict(found.select("doc_id", "class_id").collect())
+    assert {classes[n] for n in range(len(close))} == {0}
+    assert classes == brute_force(texts) and len(set(classes.values())) > 10
+
+
 def test_samples_agree_as_often_as_the_sets_are_similar():
     random = np.random.default_rng(0)
     shingles = scrambled(np.r_[0:30, 8:38].astype(np.uint64))
